@@ -78,6 +78,14 @@ def payload_shape(payload: Column) -> Column:
     return F.regexp_replace(payload, _UP_TO_FILLED_VALUE, "$1: 0 ")
 
 
+def json_as_payload(json_text: Column) -> Column:
+    """JSON text respelled as a Python literal, the way the raw log stores its payloads."""
+    for json_word, python_word in {"null": "None", "true": "True", "false": "False"}.items():
+        up_to_word = rf'\G((?:{_STRING}|(?!{json_word})[^"])*+){json_word}'
+        json_text = F.regexp_replace(json_text, up_to_word, f"$1{python_word}")
+    return json_text
+
+
 def _parse_any(payload: Column, read: Callable[[Column, Column], Column]) -> Column:
     """Pass the kind and the top-level entries of a payload of any depth to ``read``."""
 

@@ -88,7 +88,9 @@ class OrderStatistics:
 
         def interpolate(group: Group, position: float) -> float:
             below, above = values[group, math.floor(position)], values[group, math.ceil(position)]
-            return below + (above - below) * (position % 1)
+            span, part = above - below, position % 1
+            # Starting from the nearer value keeps the result from overshooting either.
+            return below + span * part if part < 0.5 else above - span * (1 - part)
 
         return {group: [interpolate(group, p) for p in at] for group, at in positions.items()}
 

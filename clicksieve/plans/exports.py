@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
+from clicksieve.functions.payload import json_as_payload
 from clicksieve.operators import paging
 from clicksieve.operators.subscribers import activity_for, eligible_ids, filter_status
 from clicksieve.plans.subscribers import SAMPLE, publish_sample
@@ -91,9 +92,13 @@ def publish_active_subscribers(responses: DataFrame, output: Output) -> DataFram
 def publish_activity(
     name: str, responses: DataFrame, subscribers: DataFrame, output: Output
 ) -> DataFrame:
-    """Save the given subscribers' log as a table and as CSV. Only their responses are parsed."""
+    """Save the given subscribers' log as a table and as CSV. Only their responses are parsed.
+
+    The CSV spells payloads as the raw log does, so it can serve as any job's ``activity_raw``.
+    """
     log = output.save_table(name, pages.ingest_activity_pages(activity_for(responses, subscribers)))
-    output.save_csv(name, log.select(*ACTIVITY.names))
+    raw = log.withColumn("properties", json_as_payload(F.col("properties")))
+    output.save_csv(name, raw.select(*ACTIVITY.names))
     return log
 
 

@@ -51,14 +51,17 @@ def build_subscriber_features(
     for a malformed payload.
     """
     output = Output(spark, output_dir)
-    payloads = Observation()
-    decoded = activity.decode_engagement(read_activity_log(spark, data_dir)).observe(
-        payloads,
+    decoded = activity.decode_engagement(read_activity_log(spark, data_dir))
+    counts = [
         F.count("*").alias("opens_and_clicks"),
         F.count_if(activity.is_malformed()).alias("malformed"),
-    )
-    filled = publish_features(SUBSCRIBER_FEATURES, activity.project_events(decoded), output)
-    output.report("payloads", payloads.get)
+    ]
+    in_passing = Observation()
+    events = activity.project_events(decoded.observe(in_passing, *counts))
+    filled = publish_features(SUBSCRIBER_FEATURES, events, output)
+    # Spark discards what it observed in a stage that turned out to have no output.
+    figures = decoded.agg(*counts).first().asDict() if filled.isEmpty() else in_passing.get
+    output.report("payloads", figures)
     return filled
 
 

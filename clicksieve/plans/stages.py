@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators.activity import project_events
@@ -29,14 +28,11 @@ def run_all_stages(
     subscriber_responses = read_subscriber_pages(spark, data_dir)
     activity_responses = read_activity_pages(spark, data_dir)
 
-    def saved(name: str, columns: StructType) -> DataFrame:
-        return output.table(name, columns).check().read()
-
     def active_list() -> DataFrame:
-        return saved(exports.ACTIVE_SUBSCRIBERS, SUBSCRIBERS)
+        return output.load_table(exports.ACTIVE_SUBSCRIBERS, SUBSCRIBERS)
 
     def events(log: str) -> DataFrame:
-        return project_events(saved(log, DECODED_ACTIVITY))
+        return project_events(output.load_table(log, DECODED_ACTIVITY))
 
     # The last stage, deployment, is the longest and so can be resumed half-way.
     stages: dict[str, Callable[[], object]] = {
@@ -45,7 +41,7 @@ def run_all_stages(
         "3-sample-log": lambda: exports.publish_activity(
             exports.SAMPLE_ACTIVITY,
             activity_responses,
-            saved(subscribers.SAMPLE, CLEAN_SUBSCRIBERS),
+            output.load_table(subscribers.SAMPLE, CLEAN_SUBSCRIBERS),
             output,
         ),
         "4-sample-features": lambda: features.publish_features(
@@ -68,4 +64,4 @@ def run_all_stages(
         logger.info("running stage %s", name)
         run()
         progress.write_text(name, "")
-    return saved(scoring.BOT_SCORES, SCORES)
+    return output.load_table(scoring.BOT_SCORES, SCORES)

@@ -1,8 +1,11 @@
 """CSV files in the common dialect: a header, inner quotes doubled, null as an empty field."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
+
+from clicksieve.functions.parsing import parse_value
+from clicksieve.schemas import TEXT, conform, schema
 
 _DIALECT = {
     "header": True,
@@ -21,7 +24,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     flat.write.mode("append").options(**_DIALECT, emptyValue="").csv(path)
 
 
-def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stage(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. A wrong header or an unfit value is an error."""
     options = {
         **_DIALECT,
@@ -31,4 +34,22 @@ def read_stage(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         "positiveInf": "inf",
         "negativeInf": "-inf",
     }
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(columns).options(**options).csv(path)
+
+
+def read_export(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Read a sound export with one record per line, binding its columns by name.
+
+    The files must share one header. A broken record or an unfit value stops the job; exports that
+    may be damaged belong in the validating loaders instead.
+    """
+    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        complaint = F.concat(F.lit(f"unfit {field.name} in {path}: "), text)
+        failure = F.when(text.isNotNull(), F.raise_error(complaint))
+        return F.coalesce(parse_value(text, field.dataType), failure)
+
+    present = conform(texts, schema(**dict.fromkeys(columns.names, TEXT)), path)
+    return present.withColumns({f.name: typed(f) for f in columns if f.dataType != TEXT})

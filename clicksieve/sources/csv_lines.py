@@ -36,24 +36,17 @@ def judge_lines(lines: DataFrame, columns: StructType, required: Sequence[str])
     problem = F.when(F.isnull("width"), BAD_HEADER).when(
         ~_is_well_quoted() | (F.size("fields") != F.col("width")), BAD_SHAPE
     )
-    bound = split.select(*lines.columns, problem.alias("problem"), F.struct(*texts).alias("text"))
+    bound = split.select(*lines.columns, problem.alias("_problem"), F.struct(*texts).alias("_text"))
 
-    text = F.col("text")
+    text = F.col("_text")
     typed = bound.withColumns({f.name: parse_value(text[f.name], f.dataType) for f in columns})
-    bad_column = F.coalesce(
-        *[
-            F.when(F.isnull(name) & (text[name].isNotNull() | (name in required)), name)
-            for name in columns.names
-        ]
-    )
-    return typed.withColumn("bad_column", F.when(F.isnull("problem"), bad_column)).select(
-        *lines.columns,
-        F.coalesce("problem", F.when(F.isnull("bad_column"), ACCEPTED), F.lit(BAD_VALUE)).alias(
-            "outcome"
-        ),
-        "bad_column",
-        *columns.names,
-    )
+    unfit = [
+        F.when(F.isnull(name) & (text[name].isNotNull() | (name in required)), name)
+        for name in columns.names
+    ]
+    checked = typed.withColumn("bad_column", F.when(F.isnull("_problem"), F.coalesce(*unfit)))
+    outcome = F.coalesce("_problem", F.when(F.isnull("bad_column"), ACCEPTED).otherwise(BAD_VALUE))
+    return checked.select(*lines.columns, outcome.alias("outcome"), "bad_column", *columns.names)
 
 
 def _layouts(lines: DataFrame, columns: StructType) -> DataFrame:

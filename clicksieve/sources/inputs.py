@@ -1,23 +1,47 @@
-"""The input tables, each stored as ``<name>.parquet`` in one data folder."""
+"""The input tables of a data folder.
+
+Each is looked for as ``<name>.parquet`` first, and then in the form in which a mail provider
+delivers it: CSV exports, or one JSON file per API response.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clicksieve import schemas
+from clicksieve.sources.csv_files import read_export
+from clicksieve.sources.folder import Folder
+from clicksieve.sources.raw_files import read_lines, read_responses
+
+
+class Input(NamedTuple):
+    """An input's columns, and where and how to read it if there is no Parquet table."""
+
+    columns: StructType
+    raw_name: str
+    read_raw: Callable[[SparkSession, str, StructType], DataFrame]
+
 
-INPUT_SCHEMAS = {
-    "subscribers_raw": schemas.SUBSCRIBERS,
-    "activity_raw": schemas.ACTIVITY,
-    "subscriber_pages": schemas.SUBSCRIBER_PAGES,
-    "activity_pages": schemas.ACTIVITY_PAGES,
-    "subscriber_csv_lines": schemas.CSV_LINES,
-    "activity_csv_lines": schemas.CSV_LINES,
+INPUTS = {
+    "subscribers_raw": Input(schemas.SUBSCRIBERS, "subscribers_raw.csv", read_export),
+    "activity_raw": Input(schemas.ACTIVITY, "activity_raw.csv", read_export),
+    "subscriber_pages": Input(schemas.SUBSCRIBER_PAGES, "subscriber_pages", read_responses),
+    "activity_pages": Input(schemas.ACTIVITY_PAGES, "activity_pages", read_responses),
+    "subscriber_csv_lines": Input(schemas.CSV_LINES, "subscriber_exports", read_lines),
+    "activity_csv_lines": Input(schemas.CSV_LINES, "activity_exports", read_lines),
 }
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table after checking its required columns and their types."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return schemas.conform(table, INPUT_SCHEMAS[name], name)
+    columns, raw_name, read_raw = INPUTS[name]
+    if (table := Folder(spark, f"{data_dir}/{name}.parquet")).exists():
+        return schemas.conform(spark.read.parquet(table.path), columns, name)
+    if (raw := Folder(spark, f"{data_dir}/{raw_name}")).exists():
+        return read_raw(spark, raw.path, columns)
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {raw_name}")
 
 
 def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clicksieve.schemas import conform
 from clicksieve.sources.csv_files import read_stage, write_csv
 from clicksieve.sources.folder import Folder
 from clicksieve.sources.scratch import fresh_path
@@ -38,6 +39,11 @@ class Output:
         table.replace(rows)
         return table.read()
 
+    def load_table(self, name: str, columns: StructType | None = None) -> DataFrame:
+        """Read what :meth:`save_table` saved last, checking that it has the given columns."""
+        rows = self.spark.read.parquet(Versions(self.folder / f"tables/{name}").latest().path)
+        return conform(rows, columns, name) if columns else rows
+
     def save_csv(self, name: str, rows: DataFrame) -> None:
         """Replace a CSV export."""
         with Versions(self.folder / f"csv/{name}").publish() as folder:

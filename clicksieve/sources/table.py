@@ -65,12 +65,6 @@ class Table:
             return small_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*map(self._path, versions))
 
-    def check(self) -> "Table":
-        """Raise ``SchemaError`` unless the stored files have the declared columns and types."""
-        for version in self.versions()[:1]:
-            conform(self.folder.spark.read.parquet(self._path(version)), self.schema, self.folder.path)
-        return self
-
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         replaced = self.versions()

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from clicksieve.sources.inputs import INPUT_SCHEMAS
+from clicksieve.sources.inputs import INPUTS
 
 _NESTED_TEXT_COLUMNS = {"properties", "fields", "groups"}
 
@@ -15,7 +15,7 @@ _NESTED_TEXT_COLUMNS = {"properties", "fields", "groups"}
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in INPUTS:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
