@@ -19,10 +19,14 @@ MISSING, MALFORMED, DICT, OTHER = "missing", "malformed", "dict", "other"
 # Repeated groups are possessive: Java matches those in a loop, so long texts need no deep stack.
 _HEX_ESCAPE = r"x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}"
 _ESCAPE = rf"\\(?:[0-7]{{1,3}}+|[^xuU]|{_HEX_ESCAPE})"
-_STRING = "|".join(rf"{q}[^{q}\\\n\r]*(?:{_ESCAPE}[^{q}\\\n\r]*)*+{q}" for q in "'\"")
+_STRING = "|".join(
+    rf"{quote}[^{quote}\\\n\r]*(?:{quote}|(?:{_ESCAPE}[^{quote}\\\n\r]*)++{quote})"
+    for quote in "'\""
+)
+_UNESCAPED = r"[^'\\\n\r]"
 _INTEGER = r"[-+]?(?:[1-9]\d*+|0++)"
 _FLOAT = r"[-+]?(?:(?:\d++\.\d*+|\.\d++)(?:[eE][-+]?\d++)?+|\d++[eE][-+]?\d++)"
-_SCALAR = rf"(?>{_STRING}|None|True|False|{_FLOAT}|{_INTEGER})"
+_SCALAR = rf"(?:{_STRING}|None|True|False|{_FLOAT}|{_INTEGER})"
 _VALUE = rf"(?:{_SCALAR}|\[\])"
 _FLAT_DICT = rf"\{{\s*+(?:{_SCALAR}\s*+:\s*+{_VALUE}\s*+(?:,\s*+|(?=\}})))*+\}}"
 _FLAT_LIST = rf"\[\s*+(?:{_VALUE}\s*+(?:,\s*+|(?=\])))*+\]"
@@ -43,12 +47,14 @@ _CONTROL_CHARACTERS = "\a\b\f\n\r\t\v"
 def plain_id(payload: Column, key: str) -> Column:
     """The id under a top-level key of a plain dict; empty text if it has none.
 
-    A dict is plain when it is spelled as Python prints it, its keys and the id are simple
-    words, and its values nest one level at most. Any other payload gives null and has to be
-    read with :func:`parse_properties`.
+    A dict is plain when it is spelled as Python prints it, its keys and the id need no escapes,
+    and its values nest one level at most. Any other payload gives null and has to be read with
+    :func:`parse_properties`.
     """
-    wanted = rf"'{key}': (?='\w+'|(?:[1-9]\d*|None)[,}}])(?:'|None)?+(\w*+)'?+"
-    unwanted = rf"'(?!{key}')\w*': (?:{_SCALAR}|{_FLAT})"
+    # One group captures a quoted id, a bare id, or nothing for None, so the last repeat wins.
+    quoted, bare = rf"(?<='){_UNESCAPED}+(?=')", r"(?<!')(?:[1-9]\d*+(?=[,}])|(?=None))"
+    wanted = rf"'{key}': '?+({quoted}|{bare})(?:'|None)?+"
+    unwanted = rf"'(?!{key}'){_UNESCAPED}*': (?:{_SCALAR}|{_FLAT})"
     plain = rf"\A\{{(?:(?:{wanted}|{unwanted})(?:, |(?=\}})))*+\}}\z"
     return F.get(F.regexp_extract_all(payload, F.lit(plain), 1), 0)
 

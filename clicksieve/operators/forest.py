@@ -106,8 +106,12 @@ def train_forest(features: DataFrame, fill: FillValues, label: str, settings: Se
     forest = RandomForestClassifier(
         numTrees=settings.trees, seed=settings.seed, weightCol="weight", **_TREE_SHAPE
     )
+    try:
+        fitted = forest.fit(examples.persist())
+    finally:
+        examples.unpersist()
     # The copy sheds the training summary, which holds the session and can't be sent to executors.
-    return Training(Detector(forest.fit(examples).copy(), fill), rows)
+    return Training(Detector(fitted.copy(), fill), rows)
 
 
 def evaluate(spark: SparkSession, trainings: dict[str, Training]) -> DataFrame:

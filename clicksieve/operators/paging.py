@@ -6,7 +6,7 @@ is paged by number and ends on a page that isn't full.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators.ranking import first_per_key
@@ -22,28 +22,27 @@ RETRIED_CLIENT_ERRORS = (400, 408, 429)
 def listing_completeness(responses: DataFrame) -> DataFrame:
     """Per listing: whether it reached its end and has a page for every cursor it points to."""
     slots = _page_slots(responses, ["export_id", "page_cursor"])
-    landed = F.isnotnull("record_count")
 
-    def mention(cursor, has_page, is_expected, is_own):
-        cells = {"cursor": cursor, "has_page": has_page, "expected": is_expected, "own": is_own}
-        return F.struct(*[F.lit(cell).alias(name) for name, cell in cells.items()])
+    def mention(cursor: Column, is_own: bool) -> Column:
+        return F.struct(cursor.alias("cursor"), F.lit(is_own).alias("is_own"))
 
-    # A slot vouches for its own cursor and expects the next one and the first. Meeting these
+    # A slot answers for its own cursor, and expects the next one and the first. Meeting these
     # mentions in a grouping does the work of a self-join in a single pass over the bodies.
     mentions = F.array(
-        mention(F.col("page_cursor"), landed, False, True),
-        mention(F.col("next_cursor"), False, True, False),
-        mention(F.lit(None).cast("string"), False, True, False),
+        mention(F.col("page_cursor"), True),
+        mention(F.col("next_cursor"), False),
+        mention(F.lit(None), False),
     )
-    own = F.col("own")
+    is_own = F.col("is_own")
+    has_page = is_own & F.isnotnull("record_count")
     cursors = (
         slots.select("*", F.inline(mentions))
         .groupBy("export_id", "cursor")
         .agg(
-            F.sum(F.when(own, F.col("responses"))).alias("responses"),
-            F.sum(F.when(own, F.col("record_count"))).alias("record_count"),
-            F.bool_or(F.col("has_page") & F.isnull("next_cursor")).alias("is_last"),
-            (F.bool_or("expected") & ~F.bool_or("has_page")).alias("is_missing"),
+            F.sum(F.when(is_own, F.col("responses"))).alias("responses"),
+            F.sum(F.when(is_own, F.col("record_count"))).alias("record_count"),
+            F.bool_or(has_page & F.isnull("next_cursor")).alias("is_last"),
+            (F.bool_or(~is_own) & ~F.bool_or(has_page)).alias("is_missing"),
         )
     )
     listings = cursors.groupBy("export_id").agg(
@@ -152,7 +151,7 @@ def _page_slots(responses: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _place(page_no, records_before):
+def _place(page_no: Column, records_before: Column) -> Column:
     return F.struct(
         page_no.cast("long").alias("page_no"), records_before.cast("long").alias("records_before")
     )
@@ -174,8 +173,11 @@ def _double_stride(pages: DataFrame, stride: int) -> DataFrame:
         F.col("ahead").alias("twice_ahead"),
         F.col("records_to_ahead").alias("more_records"),
     )
+    # A page with nothing ahead looks itself up, so that null keys don't pile up in one task.
+    ahead_or_itself = F.coalesce("ahead", "page_cursor")
     return (
         pages.join(offers, ["export_id", "page_cursor"], "left")
+        .withColumn("ahead", ahead_or_itself)
         .join(onward, ["export_id", "ahead"], "left")
         .select(
             "export_id",

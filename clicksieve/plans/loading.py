@@ -10,7 +10,6 @@ from clicksieve.schemas import ACTIVITY, SUBSCRIBERS
 from clicksieve.sources.csv_lines import ACCEPTED, OUTCOMES, judge_lines
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.output import Output
-from clicksieve.sources.scratch import materialize
 
 
 class ExportKind(NamedTuple):
@@ -63,13 +62,13 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, kind: ExportKind, output: Output) -> DataFrame:
-    """Save accepted records as ``loaded_<kind>`` and rejected lines as ``rejected_<kind>``."""
+    """Parse the lines once into the table ``loaded_<kind>``, and return the accepted records.
+
+    The table has a partition per outcome. ``accepted`` holds the typed records; the others are
+    the quarantine, where each rejected line lies with its file, its number and its text.
+    """
     is_accepted = F.col("outcome") == ACCEPTED
     judged = judge_lines(lines, kind.columns, kind.required)
-    judged = materialize(judged.withColumn("line", F.when(~is_accepted, F.col("line"))))
-    rejected = judged.where(~is_accepted).select(
-        "file_id", "line_no", F.col("outcome").alias("reason"), "bad_column", "line"
-    )
-    output.save_table(f"rejected_{kind.name}", rejected)
-    accepted = judged.where(is_accepted).select("file_id", "line_no", *kind.columns.names)
-    return output.save_table(f"loaded_{kind.name}", accepted)
+    judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
+    saved = output.save_table(f"loaded_{kind.name}", judged, partition_by=["outcome"])
+    return saved.where(is_accepted).select("file_id", "line_no", *kind.columns.names)

@@ -33,11 +33,11 @@ class Output:
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         return Table(self.folder / f"tables/{name}", schema, key)
 
-    def save_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def save_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table, and return its rows as read back."""
-        table = self.table(name, rows.schema)
-        table.replace(rows)
-        return table.read()
+        with Versions(self.folder / f"tables/{name}").publish() as folder:
+            rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+        return self.spark.read.schema(rows.schema).parquet(folder.path)
 
     def load_table(self, name: str, columns: StructType | None = None) -> DataFrame:
         """Read what :meth:`save_table` saved last, checking that it has the given columns."""

@@ -5,6 +5,7 @@ import contextlib
 import functools
 import re
 import tempfile
+import threading
 import uuid
 
 from py4j.protocol import Py4JError
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.sources.folder import Folder, OwnFolder
 
 _scratch_folders: dict[str, OwnFolder] = {}
+_creating = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,7 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     if re.fullmatch(r"local(\[.*\])?", context.master):
-        return _local_root().name
+        with _creating:
+            return _local_root().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -36,20 +39,20 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and joins are planned from the true size.
     """
-    spark = df.sparkSession
-    root = shared_root(spark)
-    if root not in _scratch_folders:
-        _scratch_folders[root] = made = Folder(spark, root).make(f"scratch-{uuid.uuid4().hex}")
-        atexit.register(_remove_if_reachable, made)
-    return write_and_read(df, f"{_scratch_folders[root].path}/{uuid.uuid4().hex}")
-
-
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a path that doesn't exist yet, and read it from there."""
+    path = f"{_scratch_folder(df.sparkSession).path}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    root = shared_root(spark)
+    with _creating:
+        if root not in _scratch_folders:
+            _scratch_folders[root] = Folder(spark, root).make(f"scratch-{uuid.uuid4().hex}")
+            atexit.register(_remove_if_reachable, _scratch_folders[root])
+        return _scratch_folders[root]
+
+
 @functools.cache
 def _local_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="clicksieve-", ignore_cleanup_errors=True)

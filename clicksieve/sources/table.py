@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ranking import first_per_key
 from clicksieve.schemas import conform
 from clicksieve.small import small_table
@@ -48,15 +49,22 @@ class Table:
         versions = self.versions()
         if not self.key or len(versions) < 2:
             return self.read_versions(versions)
-        base, *changes = versions
-        numbered = [self.read_versions([v]).withColumn("_number", F.lit(v.number)) for v in changes]
-        changed = reduce(DataFrame.union, numbered)
-        if len(changes) > 1:
-            changed = first_per_key(changed, self.key, [F.desc("_number")])
-        unchanged = self.read_versions([base]).join(
-            self.read_versions(changes), self.key, "left_anti"
-        )
-        return changed.drop("_number").unionByName(unchanged)
+        base, changes = versions[:1], versions[1:]
+        changed = self._latest(self._numbered(changes))
+        unchanged = self.read_versions(base).join(self.read_versions(changes), self.key, "left_anti")
+        return changed.unionByName(unchanged)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns.
+
+        With a key, those columns must be part of it. The other rows are dropped before versions
+        are merged.
+        """
+        versions = self.versions()
+        needs_merge = self.key and len(versions) > 1
+        rows = self._numbered(versions) if needs_merge else self.read_versions(versions)
+        matching = join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return self._latest(matching) if needs_merge else matching
 
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows written with the given versions."""
@@ -82,6 +90,13 @@ class Table:
         if len(self.versions()) > UPSERTS_PER_REWRITE:
             self.replace(self.read(), position)
 
+    def _numbered(self, versions: Sequence[Version]) -> DataFrame:
+        parts = [self.read_versions([v]).withColumn("_number", F.lit(v.number)) for v in versions]
+        return reduce(DataFrame.union, parts)
+
+    def _latest(self, numbered: DataFrame) -> DataFrame:
+        return first_per_key(numbered, self.key, [F.desc("_number")]).drop("_number")
+
     def _write(self, rows: DataFrame, kind: str, position: int | None) -> None:
         rows = conform(rows, self.schema, self.folder.path)
         with self._versions.publish(kind, position) as folder:

@@ -13,12 +13,10 @@ from clicksieve.config import DEFAULTS, Thresholds
 from clicksieve.operators.activity import campaign_events
 from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.forest import Detector
-from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.labels import FLAG_COLUMNS
 from clicksieve.operators.sessions import build_sessions
 from clicksieve.schemas import DOUBLE, EVENTS, FEATURES, INT, SESSION_KEY, SESSIONS, schema
 from clicksieve.sources.output import Output
-from clicksieve.sources.table import Table
 from clicksieve.streaming import queries
 
 _SUBSCRIBER_KEY = ["subscriber_id"]
@@ -54,7 +52,8 @@ class SessionTracker:
         return self._sessions.read()
 
     def _rebuild(self, arrived: DataFrame) -> None:
-        self._sessions.upsert(build_sessions(_touched(self._events, arrived, SESSION_KEY)))
+        history = self._events.read_matching(arrived.select(*SESSION_KEY))
+        self._sessions.upsert(build_sessions(history))
 
 
 class FeatureTracker(SessionTracker):
@@ -73,7 +72,7 @@ class FeatureTracker(SessionTracker):
 
     def _rebuild(self, arrived: DataFrame) -> None:
         super()._rebuild(arrived)
-        sessions = _touched(self._sessions, arrived, _SUBSCRIBER_KEY)
+        sessions = self._sessions.read_matching(arrived.select(*_SUBSCRIBER_KEY))
         self._subscribers.upsert(self._summarise(sessions))
 
     def _summarise(self, sessions: DataFrame) -> DataFrame:
@@ -110,7 +109,3 @@ class ScoreTracker(FeatureTracker):
 
     def _summarise(self, sessions: DataFrame) -> DataFrame:
         return self._detector.score(subscriber_features(sessions))
-
-
-def _touched(table: Table, arrived: DataFrame, key: list[str]) -> DataFrame:
-    return join_lookup(table.read(), arrived.select(*key).distinct(), key, "left_semi")

@@ -85,8 +85,9 @@ def test_files_are_loaded_and_rejects_are_set_aside(spark, tmp_path, output):
     (tmp_path / "activity_exports" / "december.csv").write_text("\r\n".join(lines))
     loaded = loading.load_activity_csv(spark, str(tmp_path), output.folder.path)
     assert_same_rows(loaded.select("line_no", "id", "subscriber_id"), [(2, 1, 7)])
+    rejected = output.load_table("loaded_activity").where("outcome != 'accepted'")
     assert_same_rows(
-        output.load_table("rejected_activity").drop("file_id"),
+        rejected.select("line_no", "outcome", "bad_column", "line"),
         [(4, "bad_value", "id", lines[3]), (5, "bad_shape", None, lines[4])],
     )
 

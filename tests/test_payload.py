@@ -55,6 +55,11 @@ HAND_PICKED = [
     "{'campaign_id': '7', 'x': null}",
     "{'campaign_id': '7', 'x': nan}",
     "{'campaign_id': 007}",
+    "{'campaign_id': 7'}",
+    "{'campaign_id': '7}",
+    "{'campaign_id': 7None}",
+    "{'campaign_id': None'}",
+    "{'campaign_id': }",
     "{'campaign_id': '7', 'x': [1, {'y': 2]}}",
     "{'campaign_id': '7',, 'x': 1}",
     r"{'campaign_id': '7', 'x': '\xZZ'}",
