@@ -68,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder for the result and whatever else the job saves")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    run.add_argument("--subscriber-id", type=int, help="whom activity_drill_down looks up")
+    run.add_argument("--subject-id", type=int, help="what activity_drill_down looks up")
+    run.add_argument("--positions", type=int, nargs="+", help="the rows of activity_preview")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser("stream", parents=[common], help="follow a landing folder")
@@ -89,8 +92,9 @@ def _list(_: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     spark, job = build_session(arguments.master), batch_jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
-    offered = {"output_dir": arguments.output, "settings": arguments.settings}
-    result = job(spark, arguments.data, **{k: v for k, v in offered.items() if k in accepted})
+    offered = {**vars(arguments), "output_dir": arguments.output}
+    options = {name: offered[name] for name in accepted if offered.get(name) is not None}
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         result = Output(spark, arguments.output).save_table(f"results/{arguments.job}", result)
     result.show(arguments.show, truncate=40)

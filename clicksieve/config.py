@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+TIERS = LOW, MID, HIGH = "low", "mid", "high"
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -32,7 +34,7 @@ class Settings:
 
     thresholds: Thresholds = Thresholds()
     ctor_cutoff: float = 65.0
-    quotas: Mapping[str, int] = field(default_factory=lambda: {"low": 300, "mid": 300, "high": 400})
+    quotas: Mapping[str, int] = field(default_factory=lambda: {LOW: 300, MID: 300, HIGH: 400})
     seed: int = 42
     test_share: float = 0.2
     kmeans_starts: int = 10
@@ -41,8 +43,10 @@ class Settings:
     trees: int = 100
 
     def __post_init__(self) -> None:
-        if not self.quotas or min(self.quotas.values()) < 0:
-            raise ValueError("quotas must name at least one tier and must not be negative")
+        if not self.quotas or not set(self.quotas) <= set(TIERS):
+            raise ValueError(f"quotas must name one or more of the tiers {', '.join(TIERS)}")
+        if min(self.quotas.values()) < 0:
+            raise ValueError("quotas must not be negative")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie strictly between 0 and 1")
         if min(self.kmeans_starts, self.kmeans_iterations, self.trees) < 1:

@@ -1 +1 @@
-"""Column expressions. Each works on one row and runs inside the JVM."""
+"""Column expressions, all made of built-in functions that run inside the JVM."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clicksieve.config import HIGH, LOW, MID
+
 
 def ctor(clicks: Column, opens: Column) -> Column:
     """One subscriber's clicks per hundred opens, uncapped.
@@ -23,7 +25,7 @@ def pooled_ctor(clicks: Column, opens: Column) -> Column:
 
 def ctor_tier(rate: Column, cutoff: float) -> Column:
     """``low`` at 0, ``high`` from the cutoff up and ``mid`` between; otherwise null."""
-    return F.when(rate == 0, "low").when(rate >= cutoff, "high").when(rate > 0, "mid")
+    return F.when(rate == 0, LOW).when(rate >= cutoff, HIGH).when(rate > 0, MID)
 
 
 def percent_text(part: Column, whole: Column) -> Column:

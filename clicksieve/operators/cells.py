@@ -56,13 +56,15 @@ def nearest_center(point: Column, centers: Column, dimensions: int) -> Column:
     return F.array_min(F.transform(centers, distance_and_index))["index"]
 
 
-def condense(points: DataFrame, layouts: Mapping[int, tuple[np.ndarray, float]]) -> dict[int, Cells]:
+def condense(
+    points: DataFrame, layouts: Mapping[int, tuple[np.ndarray, float]]
+) -> dict[int, Cells]:
     """Condense rows of ``point`` and ``weight`` around several sets of centres in one pass.
 
     Each layout is a set of centres with the points' approximate mean squared distance to them.
     """
     described = [
-        {"layout": key, "centers": centers.tolist(), "core": _CORE_RADIUS * math.sqrt(square) or 1.0}
+        {"layout": key, "centers": centers.tolist(), "core": _CORE_RADIUS * math.sqrt(square or 1)}
         for key, (centers, square) in layouts.items()
     ]
     layout_type = "array<struct<layout: int, centers: array<array<double>>, core: double>>"

@@ -103,11 +103,11 @@ class OrderStatistics:
             self._values.sparkSession,
             [(*group, n, bucket.low, bucket.high) for n, (group, bucket) in enumerate(parents)],
             schema(self._values.schema[:-1], _parent=INT, _low=number_type, _high=number_type),
-        )
+        ).withColumn("_coarse", _coarse_bucket(F.col("_low")))
         value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
         inside = (
             self._values.withColumn("_coarse", _coarse_bucket(value))
-            .join(F.broadcast(ranges.withColumn("_coarse", _coarse_bucket(low))), [*self._by, "_coarse"])
+            .join(F.broadcast(ranges), [*self._by, "_coarse"])
             .where(value.between(low, high))
         )
         part = F.floor((value - low) / (high - low) * _FAN_OUT)

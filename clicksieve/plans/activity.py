@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.aggregates import duplicate_count, mismatch_count, sum_if
 from clicksieve.operators import activity, profiling
 from clicksieve.operators.subscribers import activity_for, eligible_ids
 from clicksieve.sources.inputs import read_activity_log, read_input, read_subscribers
@@ -54,11 +55,11 @@ def event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the log's keys repeat, and whether its two timestamps ever differ."""
-    mismatches = profiling.mismatch_count("created_at", "updated_at")
+    mismatches = mismatch_count("created_at", "updated_at")
     return read_activity_log(spark, data_dir).agg(
         F.count("*").alias("row_count"),
-        profiling.duplicate_count("id").alias("repeated_ids"),
-        profiling.duplicate_count("subject_id").alias("repeated_subject_ids"),
+        duplicate_count("id").alias("repeated_ids"),
+        duplicate_count("subject_id").alias("repeated_subject_ids"),
         F.count_distinct("subscriber_id").alias("subscribers"),
         mismatches.alias("time_mismatches"),
         (mismatches == 0).alias("times_identical"),
@@ -92,11 +93,11 @@ def email_id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*EMAIL_IDS)
         .count()
         .agg(
-            _rows_where(F.lit(True)).alias("row_count"),
-            _rows_where(campaign.isNotNull()).alias("with_campaign"),
-            _rows_where(automation.isNotNull()).alias("with_automation"),
-            _rows_where(campaign.isNull() & automation.isNull()).alias("with_neither"),
-            _rows_where(campaign == automation).alias("ids_equal"),
+            sum_if(F.lit(True), "count").alias("row_count"),
+            sum_if(campaign.isNotNull(), "count").alias("with_campaign"),
+            sum_if(automation.isNotNull(), "count").alias("with_automation"),
+            sum_if(campaign.isNull() & automation.isNull(), "count").alias("with_neither"),
+            sum_if(campaign == automation, "count").alias("ids_equal"),
             F.count_distinct(campaign).alias("campaigns"),
             F.count_distinct(automation).alias("automations"),
         )
@@ -149,10 +150,10 @@ def activity_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             {
                 "step_no": number,
                 "step": step,
-                "row_count": _rows_where(is_left),
-                "open_rows": _rows_where(is_left & F.col("is_open")),
-                "click_rows": _rows_where(is_left & F.col("is_click")),
-                "malformed_rows": _rows_where(is_left & F.col("is_malformed")),
+                "row_count": sum_if(is_left, "count"),
+                "open_rows": sum_if(is_left & F.col("is_open"), "count"),
+                "click_rows": sum_if(is_left & F.col("is_click"), "count"),
+                "malformed_rows": sum_if(is_left & F.col("is_malformed"), "count"),
                 "subscribers": F.count_distinct(F.when(is_left, F.col("subscriber_id"))),
             }
             for number, (step, is_left) in enumerate(steps.items(), 1)
@@ -198,8 +199,3 @@ def clean_campaign_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.decode_engagement(read_activity_log(spark, data_dir), EMAIL_IDS)
-
-
-def _rows_where(condition: Column) -> Column:
-    """Aggregate over counted groups: the rows of those that meet the condition."""
-    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))

@@ -35,7 +35,9 @@ def kmeans_bot_clusters(
     return clustered.select("subscriber_id", "kmeans_label", "kmeans_bot")
 
 
-def cluster_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def cluster_profile(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Size and mean features of the scanner cluster and of the human cluster."""
     return clustering.profile_clusters(_two_clusters(spark, data_dir, settings), "kmeans_bot")
 
@@ -59,7 +61,11 @@ def choose_k_by_silhouette(
 
 
 def consensus_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Everyone's two labels: B from the rules, and A where the clustering agrees with them."""
     filled = everyones_features(spark, data_dir).filled()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
+from clicksieve.functions.aggregates import sum_if
 from clicksieve.functions.rates import pooled_ctor
 from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.joins import join_lookup
@@ -32,16 +33,16 @@ def ctor_before_after_bots(
     is_bot = F.isnotnull("rule_bot")
 
     def totals(population: str, is_member: Column) -> dict[str, object]:
-        sums = {
-            name: F.coalesce(F.sum(F.when(is_member, F.col(name))), F.lit(0))
-            for name in ("sent", "opens_count", "clicks_count")
+        sums = {name: sum_if(is_member, name) for name in ("sent", "opens_count", "clicks_count")}
+        return {
+            "population": population,
+            "subscribers": F.count_if(is_member),
+            **sums,
+            "ctor": pooled_ctor(sums["clicks_count"], sums["opens_count"]),
         }
-        rate = pooled_ctor(sums["clicks_count"], sums["opens_count"])
-        return {"population": population, "subscribers": F.count_if(is_member), **sums, "ctor": rate}
 
-    return aggregate_rows(
-        judged, [totals("all", F.lit(True)), totals("bots", is_bot), totals("without_bots", ~is_bot)]
-    )
+    rows = [totals("all", F.lit(True)), totals("bots", is_bot), totals("without_bots", ~is_bot)]
+    return aggregate_rows(judged, rows)
 
 
 def campaign_clean_engagement(
@@ -70,7 +71,11 @@ def campaign_clean_engagement(
 
 
 def remove_bot_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the campaign events of unflagged subscribers, as a clean base for analysis."""
     events = materialize(clean_campaign_events(spark, data_dir))

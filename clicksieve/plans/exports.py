@@ -63,7 +63,11 @@ def export_active_subscribers(
 
 
 def export_sample_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Draw and save the sample, then export the raw log of the subscribers in it."""
     output = Output(spark, output_dir)

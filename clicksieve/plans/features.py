@@ -29,7 +29,11 @@ SAMPLE_FEATURES = "sample_features"
 HISTOGRAM_BINS = 50
 REPORTED_PERCENTILES = [25, 50, 75, 97, 99]
 
-_MISSING_FLAGS = {"latency_missing": LATENCY, "gap_missing": CLICK_GAP, "clicks_missing": CLICK_COUNT}
+_MISSING_FLAGS = {
+    "latency_missing": LATENCY,
+    "gap_missing": CLICK_GAP,
+    "clicks_missing": CLICK_COUNT,
+}
 
 
 def everyones_features(spark: SparkSession, data_dir: str) -> FeatureSet:
@@ -66,7 +70,11 @@ def build_subscriber_features(
 
 
 def build_sample_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Draw the sample and export its features, filled from the sample's own percentiles."""
     output = Output(spark, output_dir)
@@ -148,7 +156,7 @@ def features_with_ctor(
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the percentiles used for filling and scaling, in one pass that stores nothing."""
+    """Estimates of the percentiles used for filling and scaling, from a single pass."""
     shares = [pct / 100 for pct in REPORTED_PERCENTILES]
     estimates = {name: F.percentile_approx(name, shares, SKETCH_ACCURACY) for name in FEATURE_NAMES}
     return profiling.aggregate_rows(

@@ -33,7 +33,9 @@ STORED_LOG = schema(DECODED_ACTIVITY, origin=TEXT)
 STORED_FEATURES = schema(FEATURES, touched=BOOLEAN)
 
 
-def upsert_subscribers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_subscribers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge newly listed records into the stored list, and remove who is no longer active.
 
     ``outcome`` says how a row relates to the list that the table began with: ``kept``,
@@ -65,7 +67,11 @@ def merge_refetched_activity(
 
 
 def refresh_features_incrementally(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Merge a later fetch, rebuild the features of the subscribers it ``touched``, and flag all.
 

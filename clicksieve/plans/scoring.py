@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from clicksieve.concurrency import run_concurrently
 from clicksieve.config import DEFAULTS, Settings
+from clicksieve.functions.aggregates import sum_if
 from clicksieve.functions.rates import percent_text, pooled_ctor
-from clicksieve.operators.features import FeatureSet
+from clicksieve.operators.features import FeatureSet, fill_features
+from clicksieve.operators.forest import Detector
+from clicksieve.operators.labels import apply_rules
 from clicksieve.operators.sampling import short_tiers, stratified_sample
 from clicksieve.operators.subscribers import attach_ctor, is_eligible
 from clicksieve.plans.activity import clean_campaign_events
@@ -28,7 +31,11 @@ BOT_SCORES = "bot_scores"
 
 
 def draw_training_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Draw each tier's quota from everyone's filled features, and report tiers that fall short."""
     listed = read_subscribers(spark, data_dir)
@@ -38,7 +45,11 @@ def draw_training_sample(
 
 
 def score_subscribers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build features from the full log, train on a tiered sample, and export everyone's score.
 
@@ -73,7 +84,9 @@ def publish_scores(
     return scores
 
 
-def bot_rate_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def bot_rate_report(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of scored subscribers that the forest flags, and what they do to the list's rate.
 
     ``reported_ctor`` is the eligible list's click-to-open rate; ``cleaned_ctor`` leaves the
@@ -85,8 +98,7 @@ def bot_rate_report(spark: SparkSession, data_dir: str, *, settings: Settings =
     both = scores.join(listed.where(is_eligible()), F.col("subscriber_id") == F.col("id"), "full")
 
     def rate(is_counted: Column) -> Column:
-        clicks, opens = (F.sum(F.when(is_counted, F.col(c))) for c in ("clicks_count", "opens_count"))
-        return pooled_ctor(clicks, opens)
+        return pooled_ctor(sum_if(is_counted, "clicks_count"), sum_if(is_counted, "opens_count"))
 
     return both.agg(
         *_bot_rate(),
@@ -96,7 +108,11 @@ def bot_rate_report(spark: SparkSession, data_dir: str, *, settings: Settings =
 
 
 def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Score everyone with both forests saved in the output folder, beside the rules' verdict.
 
@@ -105,7 +121,7 @@ def score_with_saved_models(
     """
     output = Output(spark, output_dir)
 
-    def saved_detectors() -> dict:
+    def saved_detectors() -> dict[str, Detector]:
         if not output.models(SAMPLE_DETECTORS).published():
             train_detectors(spark, data_dir, output.folder.path, settings=settings)
         return load_detectors(output.models(SAMPLE_DETECTORS))
@@ -118,7 +134,7 @@ def score_with_saved_models(
         names = {f"bot_{what}": f"{what}_{label_set.lower()}" for what in ("score", "probability")}
         scored = detector.score(scored).withColumnsRenamed(names)
         added += names.values()
-    flagged = FeatureSet(scored, features.fill).flagged(settings.thresholds)
+    flagged = apply_rules(fill_features(scored, features.fill), settings.thresholds)
     return flagged.select("subscriber_id", "rule_bot", *added)
 
 

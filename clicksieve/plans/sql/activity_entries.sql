@@ -5,7 +5,9 @@ WITH listed AS (
 ), members AS (
     SELECT *,
            CASE WHEN json_type(entry -> name) = 'VARCHAR' THEN entry ->> name END AS as_text,
-           nullif((entry -> name)::VARCHAR, 'null') AS as_json,
+           -- Spelled as Spark does: keys in order, and whole numbers without a fraction.
+           regexp_replace(nullif(json_normalize(entry -> name)::VARCHAR, 'null'),
+                          '("(?:[^"\\]|\\.)*")|\.0\b', '\1', 'g') AS as_json,
            try_cast(regexp_extract(entry ->> name, '^[-+]?\d+$') AS BIGINT) AS as_integer,
            try_cast(regexp_extract(entry ->> name, '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?$')
                AS TIMESTAMP) AS as_time

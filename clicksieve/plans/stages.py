@@ -16,7 +16,11 @@ logger = logging.getLogger(__name__)
 
 
 def run_all_stages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run the six stages from landed responses to scores, skipping those already finished.
 

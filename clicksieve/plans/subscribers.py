@@ -51,13 +51,11 @@ def subscriber_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "sent": F.count_if("kept.sent"),
         "defined_ctor": F.count_if("kept.eligible"),
     }
-    return profiling.aggregate_rows(
-        emails,
-        [
-            {"step_no": n, "step": step, "row_count": left[step], "dropped": left[last] - left[step]}
-            for n, (last, step) in enumerate(pairwise(["raw", *left]), 1)
-        ],
-    )
+    rows = [
+        {"step_no": n, "step": step, "row_count": left[step], "dropped": left[before] - left[step]}
+        for n, (before, step) in enumerate(pairwise(["raw", *left]), 1)
+    ]
+    return profiling.aggregate_rows(emails, rows)
 
 
 def high_ctor_subscribers(
@@ -112,7 +110,11 @@ def subscriber_histograms(
 
 
 def reload_saved_stage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Export the cleaned list as CSV, and return it as the next stage would read it."""
     output = Output(spark, output_dir)
@@ -121,7 +123,11 @@ def reload_saved_stage(
 
 
 def build_subscriber_sample(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Clean the list, draw each tier's quota and export the sample.
 
@@ -146,9 +152,9 @@ def _draw(listed: DataFrame, settings: Settings) -> DataFrame:
 
 def _describe_by_tier(cleaned: DataFrame) -> DataFrame:
     metrics = materialize(cleaned.select("tier", *METRICS))
-    tiers = metrics.withColumn("tier", F.explode(F.array("tier", F.lit("all")))).dropna(subset="tier")
+    tiers = metrics.withColumn("tier", F.explode(F.array("tier", F.lit("all"))))
     described = profiling.describe(
-        profiling.melt(tiers, METRICS, "variable", keep=["tier"]),
+        profiling.melt(tiers.dropna(subset="tier"), METRICS, "variable", keep=["tier"]),
         ["tier", "variable"],
         always=[("all", metric) for metric in METRICS],
     )

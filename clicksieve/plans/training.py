@@ -23,7 +23,9 @@ SAMPLE_DETECTORS = "sample_detectors"
 FULL_LIST_DETECTOR = "full_list_detector"
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each subscriber's rule label and side of the split; both sides keep the class shares."""
     flags = flag_bots_by_rules(spark, data_dir, settings=settings)
     rows = forest.training_frame(flags, "rule_bot", settings)
@@ -39,7 +41,11 @@ def balanced_class_weights(
 
 
 def train_forest_on_full_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train and save a forest on everyone's rule labels, and predict both sides of the split."""
     features = everyones_features(spark, data_dir)
@@ -51,7 +57,11 @@ def train_forest_on_full_list(
 
 
 def evaluate_full_list_forests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Compare the two label sets by the held-out metrics of forests trained on everyone."""
     output = Output(spark, output_dir)
@@ -61,7 +71,11 @@ def evaluate_full_list_forests(
 
 
 def train_detectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Build the sample's features, then train, save and evaluate a forest per label set."""
     output = Output(spark, output_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.concurrency import map_concurrently
-from clicksieve.config import DEFAULTS, Settings
+from clicksieve.config import DEFAULTS, HIGH, TIERS, Settings
 from clicksieve.operators import activity
 from clicksieve.operators.features import FeatureSet
 from clicksieve.operators.labels import FLAG_COLUMNS, RULE_NAMES, count_rule_hits
@@ -24,7 +24,9 @@ def flag_bots_by_rules(
     return everyones_features(spark, data_dir).flagged(settings.thresholds).select(*FLAG_COLUMNS)
 
 
-def rule_hit_counts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_hit_counts(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many subscribers each rule catches, and how many no other rule would."""
     return count_rule_hits(flag_bots_by_rules(spark, data_dir, settings=settings))
 
@@ -34,7 +36,7 @@ def single_signal_metrics(
 ) -> DataFrame:
     """How well each rule alone, or a high click-to-open rate alone, finds the flagged."""
     signals = {name: F.col(name) for name in RULE_NAMES}
-    signals["high_tier"] = F.col("tier").eqNullSafe("high")
+    signals["high_tier"] = F.col("tier").eqNullSafe(HIGH)
 
     def judge(name: str, signal: Column) -> dict[str, object]:
         cells = confusion_matrix(F.col("rule_bot"), signal.cast("int"))
@@ -50,22 +52,26 @@ def single_signal_metrics(
     return aggregate_rows(flags, [judge(name, signal) for name, signal in signals.items()])
 
 
-def bot_rate_by_tier(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def bot_rate_by_tier(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share flagged in each click-to-open tier, to check that the tiers track scanners."""
-    tiers = (
-        _flags_with_tier(spark, data_dir, settings)
-        .groupBy(F.coalesce("tier", F.lit("none")).alias("tier"))
-        .agg(
-            F.count("*").alias("scored"),
-            F.count_if("has_click_signal").alias("with_clicks"),
-            F.sum("rule_bot").alias("flagged"),
-            F.avg("rule_bot").alias("bot_rate"),
-        )
-    )
-    # There are four tiers at most.
-    together = tiers.agg(F.collect_list(F.struct("*")).alias("tiers"), F.sum("flagged").alias("bots"))
-    shared = together.select(F.inline("tiers"), "bots")
-    return shared.select(*tiers.columns, F.try_divide("flagged", "bots").alias("share_of_bots"))
+    is_flagged = F.col("rule_bot") == 1
+
+    def figures(tier: str | None) -> dict[str, object]:
+        in_tier = F.col("tier").eqNullSafe(tier)
+        scored, flagged = F.count_if(in_tier), F.count_if(in_tier & is_flagged)
+        return {
+            "tier": tier or "none",
+            "scored": scored,
+            "with_clicks": F.count_if(in_tier & F.col("has_click_signal")),
+            "flagged": flagged,
+            "bot_rate": F.try_divide(flagged, scored),
+            "share_of_bots": F.try_divide(flagged, F.count_if(is_flagged)),
+        }
+
+    flags = _flags_with_tier(spark, data_dir, settings)
+    return aggregate_rows(flags, map(figures, [*TIERS, None])).where("scored > 0")
 
 
 def bot_rate_by_source(

@@ -23,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", context.master):
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
         with _creating:
             return _local_root().name
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")

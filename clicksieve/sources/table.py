@@ -15,7 +15,7 @@ from clicksieve.sources.folder import Folder
 from clicksieve.sources.versions import FULL, Version, Versions
 
 CHANGES = "changes"
-UPSERTS_PER_REWRITE = 16
+MAX_VERSIONS = 16
 
 
 class Table:
@@ -40,19 +40,17 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def position(self) -> int:
-        """The input position recorded with the last write, or -1. Writers resume from it."""
-        return max((v.position for v in self.versions() if v.position is not None), default=-1)
+    def position(self) -> int | None:
+        """The furthest input position recorded with a write, if any. Writers resume from it."""
+        return max((v.position for v in self.versions() if v.position is not None), default=None)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         versions = self.versions()
         if not self.key or len(versions) < 2:
             return self.read_versions(versions)
-        base, changes = versions[:1], versions[1:]
-        changed = self._latest(self._numbered(changes))
-        unchanged = self.read_versions(base).join(self.read_versions(changes), self.key, "left_anti")
-        return changed.unionByName(unchanged)
+        base, changes = self.read_versions(versions[:1]), self._numbered(versions[1:])
+        return self._latest(changes).unionByName(base.join(changes, self.key, "left_anti"))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in its columns.
@@ -87,8 +85,12 @@ class Table:
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
         """Insert or replace by key. ``rows`` holds each key once."""
         self.append(rows, position)
-        if len(self.versions()) > UPSERTS_PER_REWRITE:
-            self.replace(self.read(), position)
+        self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as a single version, if many have piled up."""
+        if len(self.versions()) > MAX_VERSIONS:
+            self.replace(self.read(), self.position())
 
     def _numbered(self, versions: Sequence[Version]) -> DataFrame:
         parts = [self.read_versions([v]).withColumn("_number", F.lit(v.number)) for v in versions]

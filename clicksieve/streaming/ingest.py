@@ -74,4 +74,5 @@ class EventCleaner:
 
     def set_aside(self) -> DataFrame:
         """The events, of any type, whose payload is malformed, with that payload."""
-        return self._sink.read(_SET_ASIDE, schema(_IDENTIFIED_EVENTS, properties=TEXT)).drop("email_id")
+        rows = self._sink.read(_SET_ASIDE, schema(_IDENTIFIED_EVENTS, properties=TEXT))
+        return rows.drop("email_id")

@@ -43,7 +43,8 @@ class SessionTracker:
         Spark repeats the last batch after a stop. Its events are stored only the first time,
         and rebuilding from the stored events can be repeated freely.
         """
-        if self._events.position() < batch_id:
+        if self._events.position() != batch_id:
+            self._events.compact()
             self._events.append(events, batch_id)
         self._rebuild(self._events.read_versions(self._events.versions()[-1:]))
 

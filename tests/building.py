@@ -28,7 +28,9 @@ def at(seconds: float | None) -> datetime | None:
     return None if seconds is None else START + timedelta(seconds=seconds)
 
 
-def table(spark: SparkSession, columns: str | StructType, rows: Iterable[tuple | dict]) -> DataFrame:
+def table(
+    spark: SparkSession, columns: str | StructType, rows: Iterable[tuple | dict]
+) -> DataFrame:
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     tuples = [tuple(map(r.get, columns.names)) if isinstance(r, dict) else r for r in rows]
     return small_table(spark, tuples, columns)

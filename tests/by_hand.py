@@ -16,8 +16,9 @@ def group_events(log: list[dict]) -> dict[tuple, list[dict]]:
 
 def signals(rows: list[dict]) -> tuple:
     """First click, first open and the four signals of one session's events."""
+    timed = [row for row in rows if row["created_at"]]
     clicks, opens = (
-        sorted(row["created_at"] for row in rows if row["subject_type"] == kind and row["created_at"])
+        sorted(row["created_at"] for row in timed if row["subject_type"] == kind)
         for kind in ("clicks", "opens")
     )
     first_click, first_open = min(clicks, default=None), min(opens, default=None)

@@ -1,6 +1,5 @@
 """Compare a DataFrame with the result of DuckDB SQL over the same tables."""
 
-import json
 import math
 from pathlib import Path
 
@@ -9,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from clicksieve.sources.inputs import INPUTS
 
-_NESTED_TEXT_COLUMNS = {"properties", "fields", "groups"}
-
 
 def run_sql(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over the input tables in a folder."""
@@ -31,29 +28,18 @@ def assert_matches_sql(df: DataFrame, data_dir: str, query: str) -> None:
 
 
 def assert_same_rows(df: DataFrame, expected: list[tuple]) -> None:
-    """Equal in any order, with doubles to nine digits and JSON by value."""
+    """Equal in any order, with doubles to nine digits."""
     actual = zip(*(column.to_pylist() for column in df.toArrow().columns))
-    actual, expected = (_in_order(rows, df.columns) for rows in (actual, expected))
+    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted)
         assert all(map(_same_value, got, wanted)), f"{got}, expected {wanted}"
 
 
-def _in_order(rows, columns: list[str]) -> list[tuple]:
-    nested = [name in _NESTED_TEXT_COLUMNS for name in columns]
-    rows = [tuple(_respell(v) if n else v for v, n in zip(row, nested, strict=True)) for row in rows]
-    return sorted(rows, key=lambda row: [str(v) for v in row if not isinstance(v, float)] + [str(row)])
-
-
-def _respell(text: str | None) -> str | None:
-    try:
-        return json.dumps(json.loads(text, parse_float=_number), sort_keys=True)
-    except (TypeError, ValueError):
-        return text
-
-
-def _number(text: str) -> int | float:
-    return int(float(text)) if float(text).is_integer() else float(text)
+def _order(row: tuple) -> tuple:
+    """Doubles decide last, since the two sides may differ in their final digits."""
+    return [str(value) for value in row if not isinstance(value, float)], str(row)
 
 
 def _same_value(got, wanted) -> bool:

@@ -19,7 +19,9 @@ from tests.comparing import assert_same_rows, run_sql
 
 _draw = np.random.default_rng(11)
 SHAPES = {
-    "three blobs": np.vstack([_draw.normal(at, 1, (n, 3)) for at, n in [(0, 900), (9, 300), (30, 40)]]),
+    "three blobs": np.vstack(
+        [_draw.normal(at, 1, (n, 3)) for at, n in [(0, 900), (9, 300), (30, 40)]]
+    ),
     "no structure": _draw.random((1200, 3)),
     "long tails": np.vstack([_draw.lognormal(0, 2.5, (800, 3)), np.zeros((700, 3))]),
     "dense and far out": np.vstack([1e6 + _draw.normal(0, 1, (600, 3)), np.zeros((900, 3))]),

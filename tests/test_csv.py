@@ -6,7 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clicksieve.plans import loading
-from clicksieve.schemas import CLEAN_SUBSCRIBERS, CSV_LINES, DOUBLE, LONG, TEXT, TIME, SchemaError, schema
+from clicksieve.schemas import (
+    CLEAN_SUBSCRIBERS,
+    CSV_LINES,
+    DOUBLE,
+    LONG,
+    TEXT,
+    TIME,
+    SchemaError,
+    schema,
+)
 from clicksieve.sources.csv_files import read_export, read_stage
 from clicksieve.sources.csv_lines import judge_lines
 from clicksieve.sources.raw_files import read_lines
@@ -15,7 +24,9 @@ from tests.comparing import assert_same_rows
 
 COLUMNS = schema(id=LONG, text=TEXT, rate=DOUBLE, time=TIME)
 HEADER = "id,text,rate,time"
-ACTIVITY_HEADER = "subscriber_id,id,log_name,subject_id,subject_type,properties,created_at,updated_at"
+ACTIVITY_HEADER = (
+    "subscriber_id,id,log_name,subject_id,subject_type,properties,created_at,updated_at"
+)
 
 OUTCOME_OF_LINE = {
     "1,,,": "accepted",
@@ -105,7 +116,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 
 def test_a_saved_stage_comes_back_unchanged(spark, output):
-    texts = [" padded ", 'a "b", c', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '"', "#", "é🔬\t", "null", None]
+    texts = [" padded ", 'a "b", c', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', '"']
+    texts += ["#", "é🔬\t", "null", None]
     rates = [float("inf"), float("-inf"), 1 / 3, 1e-300, None]
     rows = [
         (BASE_ID + n, text, text, n, None, 0, None, 0.0, at(90 + n / 1e6), rates[n % 5], text)

@@ -126,7 +126,8 @@ def test_estimated_quantiles_are_near_their_rank(spark, medium_data, present_val
 
 def test_estimated_fills_touch_only_missing_values(spark, medium_data, present_values):
     rows = features.approx_filled_features(spark, medium_data).collect()
-    for name, was_filled, share in [(LATENCY, "latency_filled", 0.5), (CLICK_GAP, "gap_filled", 0.99)]:
+    fills = [(LATENCY, "latency_filled", 0.5), (CLICK_GAP, "gap_filled", 0.99)]
+    for name, was_filled, share in fills:
         (fill,) = {row[name] for row in rows if row[was_filled]}
         assert is_near_rank(fill, present_values[name], share)
         kept = sorted(row[name] for row in rows if not row[was_filled])

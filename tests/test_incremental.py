@@ -25,14 +25,18 @@ LATE = [event(1, "clicks", 61), event(2, "opens", 10), event(4, "opens", 0), eve
 
 def fetched(rows: list[dict]) -> list[dict]:
     """One page per event."""
-    numbered = enumerate(rows, 1)
-    return [activity_response(r["subscriber_id"] - BASE_ID, page, [entry(r)]) for page, r in numbered]
+    return [
+        activity_response(row["subscriber_id"] - BASE_ID, page, [entry(row)])
+        for page, row in enumerate(rows, 1)
+    ]
 
 
 def test_subscribers_are_inserted_replaced_and_removed_once(spark, tmp_path, output):
-    stored = [subscriber(1, status="junk"), subscriber(2, source="api"), subscriber(3), subscriber(4)]
+    stored = [subscriber(1, status="junk"), subscriber(2, source="api")]
+    stored += [subscriber(3), subscriber(4)]
     changes = [subscriber(2), subscriber(3, status="bounced"), subscriber(4, status=None)]
-    changes += [subscriber(5, status="junk"), subscriber(5, source="form"), subscriber(6, status="junk")]
+    changes += [subscriber(5, status="junk"), subscriber(5, source="form")]
+    changes += [subscriber(6, status="junk")]
     data = data_folder(
         tmp_path, subscribers_raw=stored, subscriber_pages=[listing_response(1, None, None, changes)]
     )
@@ -55,7 +59,9 @@ def test_each_unseen_event_is_added_once(spark, tmp_path, output):
         assert_same_rows(merged.select("id", "subject_type", "origin"), expected)
 
 
-def test_a_refresh_that_stopped_after_the_merge_equals_a_rebuild(spark, tmp_path, output, monkeypatch):
+def test_a_refresh_that_stopped_after_the_merge_equals_a_rebuild(
+    spark, tmp_path, output, monkeypatch
+):
     def refresh(name: str, late: list[dict]):
         data = data_folder(tmp_path / name, activity_raw=STORED, activity_pages=fetched(late))
         return incremental.refresh_features_incrementally(spark, data, output.folder.path)
@@ -70,7 +76,8 @@ def test_a_refresh_that_stopped_after_the_merge_equals_a_rebuild(spark, tmp_path
     refreshed = refresh("restart", LATE)
 
     rebuilt = verdicts.flag_bots_by_rules(spark, data_folder(tmp_path, activity_raw=STORED + LATE))
-    assert_same_rows(refreshed.drop("touched"), rebuilt.select(*FEATURES.names, "rule_bot").collect())
+    expected = rebuilt.select(*FEATURES.names, "rule_bot").collect()
+    assert_same_rows(refreshed.drop("touched"), expected)
     assert_same_rows(refreshed.where("NOT touched").select("subscriber_id"), [(BASE_ID + 3,)])
     features = output.table("raw_features", incremental.STORED_FEATURES)
     last_written = features.read_versions(features.versions()[-1:]).select("subscriber_id")

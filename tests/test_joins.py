@@ -31,8 +31,9 @@ def test_result_equals_a_plain_join(rows, lookup, how, options):
 def test_a_crowded_key_is_spread_over_tasks(spark, rows, lookup):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        joined = join_lookup(rows, lookup, ["key"], **SALTED).withColumn("task", F.spark_partition_id())
-        sizes = [size for _, size in joined.where("key = 0").groupBy("task").count().collect()]
+        joined = join_lookup(rows, lookup, ["key"], **SALTED)
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
+        sizes = [size for _, size in tasks.count().collect()]
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 800

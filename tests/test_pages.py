@@ -51,19 +51,20 @@ def test_only_one_whole_object_with_a_data_array_is_a_page(spark):
 
 
 def test_an_unfit_member_costs_only_itself(spark):
-    records = [
-        {"id": BASE_ID + 1, "email": ' "é"\n', "sent": "7", "open_rate": 5, "fields": {"a": [1.5]}},
-        {"id": str(BASE_ID + 3), "email": "", "created_at": "2024-02-29 01:02:03.25", "fields": "x"},
-        {"id": 2**63, "email": 5, "sent": 1.5, "open_rate": "many", "created_at": "2023-02-29 00:00:00"},
-        {"id": True, "email": {"a": 1}, "sent": " 7", "created_at": "2024-01-01", "fields": None},
-        "not a record",
+    members = ["id", "email", "sent", "open_rate", "created_at", "fields"]
+    values = [
+        (BASE_ID + 1, ' "é"\n', "7", 5, None, {"a": [1.5]}),
+        (str(BASE_ID + 3), "", None, None, "2024-02-29 01:02:03.25", "x"),
+        (2**63, 5, 1.5, "many", "2023-02-29 00:00:00"),
+        (True, {"a": 1}, " 7", [], "2024-01-01", None),
     ]
+    records = [*(dict(zip(members, row)) for row in values), "not a record"]
     responses = table(spark, SUBSCRIBER_PAGES, [listing_response(1, None, None, records)])
     rows = pages.ingest_subscriber_pages(responses)
     assert_same_rows(
-        rows.select("position", "id", "email", "sent", "open_rate", "created_at", "fields"),
+        rows.select("position", *members),
         [
-            (1, BASE_ID + 1, ' "é"\n', 7, 5.0, None, '{"a": [1.5]}'),
+            (1, BASE_ID + 1, ' "é"\n', 7, 5.0, None, '{"a":[1.5]}'),
             (2, BASE_ID + 3, "", None, None, datetime(2024, 2, 29, 1, 2, 3, 250_000), '"x"'),
             *[(position, *[None] * 6) for position in (3, 4, 5)],
         ],
@@ -125,7 +126,7 @@ def test_the_exported_log_can_serve_as_a_raw_log(spark, tmp_path, output):
 
 
 def test_only_the_samples_log_is_exported(spark, tmp_path):
-    listed = [subscriber(1), subscriber(2, email="u1@example.org"), subscriber(3, opens=0, clicks=2)]
+    listed = [subscriber(1), subscriber(2, email="u1@example.org"), subscriber(3, opens=0)]
     responses = [activity_response(number, 1, 2) for number in (1, 2, 3, 4)]
     data = data_folder(tmp_path, subscribers_raw=listed, activity_pages=responses)
     log = exports.export_sample_activity(spark, data).select("subscriber_id", "position")
@@ -133,9 +134,10 @@ def test_only_the_samples_log_is_exported(spark, tmp_path):
 
 
 def test_responses_can_land_as_json_files(spark, tmp_path):
+    first_page = {"data": [{}], "meta": {"next_cursor": "007"}}
     files = {
         f"activity_pages/subscriber_id={BASE_ID + 1}/page=1": {"data": [{"id": "5"}]},
-        "subscriber_pages/export_id=3/page_cursor=start": {"data": [{}], "meta": {"next_cursor": "007"}},
+        "subscriber_pages/export_id=3/page_cursor=start": first_page,
         "subscriber_pages/export_id=3/page_cursor=007": {"data": [{}, {}]},
     }
     for folder, body in files.items():

@@ -24,11 +24,11 @@ def operators(plan: str) -> list[str]:
 def test_features_scan_only_the_rows_and_columns_they_need(plan_of):
     plan = plan_of(features.raw_subscriber_features)
     assert "PushedFilters: [In(subject_type, [clicks,opens])]" in plan
-    read = re.search(r"ReadSchema: struct<(.*)>", plan)[1]
-    assert re.findall(r"(\w+):", read) == ["subject_type", "properties", "created_at", "subscriber_id"]
+    columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
+    assert columns == ["subject_type", "properties", "created_at", "subscriber_id"]
 
 
-def test_events_are_aggregated_before_their_only_shuffle(plan_of):
+def test_events_are_aggregated_before_they_are_shuffled(plan_of):
     steps = operators(plan_of(features.raw_subscriber_features))
     assert steps.count("Scan") == 1
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
@@ -64,4 +64,5 @@ def test_row_by_row_jobs_do_not_shuffle(plan_of, job):
     "job", [features.raw_subscriber_features, exports.fetch_resume_plan, loading.csv_load_report]
 )
 def test_parsing_stays_in_the_jvm_and_joins_use_keys(plan_of, job):
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(operators(plan_of(job))))
+    steps = " ".join(operators(plan_of(job)))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", steps)

@@ -60,7 +60,8 @@ def test_profile_counts_empty_text_but_not_nan(spark):
 
 def test_copies_take_consecutive_positions_in_a_preview(spark):
     df = table(spark, "id long, text string", [(9, "c"), (5, "b"), (5, "b"), (1, "a")])
-    assert_same_rows(profiling.preview(df, "id", [1, 2, 3, 4]), [(1, 5, "b"), (2, 5, "b"), (3, 9, "c")])
+    shown = profiling.preview(df, "id", [1, 2, 3, 4])
+    assert_same_rows(shown, [(1, 5, "b"), (2, 5, "b"), (3, 9, "c")])
 
 
 def test_rows_are_numbered_across_partitions(spark):

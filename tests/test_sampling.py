@@ -66,7 +66,8 @@ def test_short_tiers_are_taken_whole_and_reported(spark, small_data, output):
     sample = subscribers.build_subscriber_sample(spark, small_data, path, settings=settings)
     cleaned = run_sql(small_data, sql.statement("clean_subscribers"))[1]
     high = sum(row[-1] == "high" for row in cleaned)
-    drawn = {row.id: row.tier for row in output.load_csv(subscribers.SAMPLE, CLEAN_SUBSCRIBERS).collect()}
+    exported = output.load_csv(subscribers.SAMPLE, CLEAN_SUBSCRIBERS)
+    drawn = {row.id: row.tier for row in exported.collect()}
     assert Counter(drawn.values()) == {"low": 5, "high": high}
     assert_same_rows(sample, [row for row in cleaned if row[0] in drawn])
     short = output.load_report(subscribers.SAMPLE)["short_tiers"]

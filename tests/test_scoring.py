@@ -40,7 +40,7 @@ def landed_pages(folder, subscribers: int) -> str:
     return data_folder(
         folder,
         subscriber_pages=[listing_response(1, None, None, listed)],
-        activity_pages=[activity_response(n, 1, list(map(entry, log))) for n, log in enumerate(logs)],
+        activity_pages=[activity_response(n, 1, [*map(entry, log)]) for n, log in enumerate(logs)],
     )
 
 
@@ -50,7 +50,8 @@ def test_everyone_is_scored_in_line_with_the_rules(spark, medium_data, output, r
     assert_matches_sql(unscored, medium_data, sql.resolve(UNSCORED_COLUMNS))
     rows = scores.collect()
     assert all(row.bot_score == (0.5 < row.bot_probability <= 1) for row in rows)
-    assert by_hand.f1([rule_bot[r.subscriber_id] for r in rows], [r.bot_score for r in rows]) >= 0.95
+    labels = [rule_bot[row.subscriber_id] for row in rows]
+    assert by_hand.f1(labels, [row.bot_score for row in rows]) >= 0.95
 
     flagged = tuple(row.subscriber_id for row in rows if row.bot_score)
     assert_same_rows(output.load_csv(scoring.BOT_SCORES, SCORES), rows)
@@ -67,10 +68,13 @@ def test_everyone_is_scored_in_line_with_the_rules(spark, medium_data, output, r
         FROM (SELECT *, (id NOT IN {flagged})::INTEGER AS is_human FROM subscribers_raw)
         JOIN eligible_subscribers USING (id)
     """
-    assert_matches_sql(scoring.bot_rate_report(spark, medium_data), medium_data, sql.resolve(summary))
+    report = scoring.bot_rate_report(spark, medium_data)
+    assert_matches_sql(report, medium_data, sql.resolve(summary))
 
 
-def test_saved_forests_score_without_training_again(spark, medium_data, output, rule_bot, monkeypatch):
+def test_saved_forests_score_without_training_again(
+    spark, medium_data, output, rule_bot, monkeypatch
+):
     metrics = training.train_detectors(spark, medium_data, output.folder.path).collect()
     assert [row.label_set for row in metrics] == ["A", "B"]
     assert all(min(row.test_f1, row.train_f1) >= 0.95 for row in metrics)

@@ -21,7 +21,8 @@ def test_every_wrong_column_is_named(spark):
 
 
 def test_narrow_numbers_are_widened_and_extra_columns_dropped(spark):
-    assert conform(table(spark, "text string, x int, id int", []), COLUMNS, "notes").schema == COLUMNS
+    notes = table(spark, "text string, x int, id int", [])
+    assert conform(notes, COLUMNS, "notes").schema == COLUMNS
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -69,7 +70,7 @@ def test_the_last_upsert_of_a_key_wins(spark, output):
 
 
 def test_rewriting_removes_only_this_runs_versions(spark, output, monkeypatch):
-    monkeypatch.setattr(table_module, "UPSERTS_PER_REWRITE", 1)
+    monkeypatch.setattr(table_module, "MAX_VERSIONS", 1)
     output.table("notes", COLUMNS).replace(table(spark, COLUMNS, [(0, "earlier run")]))
     notes = output.table("notes", COLUMNS, key=["id"])
     for position in (1, 2, 3):

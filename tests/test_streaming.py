@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicksieve import Settings
+from clicksieve import Settings, Thresholds
 from clicksieve.operators.activity import campaign_events
 from clicksieve.operators.features import FeatureSet
 from clicksieve.operators.labels import FLAG_COLUMNS
@@ -61,7 +61,8 @@ def test_clean_events_keep_repeats_and_set_malformed_rows_aside(deliver, output)
     deliver(EventCleaner(output), [click, broken, event(1, "campaigns", 0)])
     job = deliver(EventCleaner(output), [click, untimed])
     assert_same_rows(job.current().select("id"), [(row["id"],) for row in (click, click, untimed)])
-    assert_same_rows(job.set_aside().select("id", "properties"), [(broken["id"], broken["properties"])])
+    set_aside = job.set_aside().select("id", "properties")
+    assert_same_rows(set_aside, [(broken["id"], broken["properties"])])
 
 
 def test_sessions_survive_a_stop_in_the_middle_of_a_batch(deliver, output, monkeypatch):
@@ -85,13 +86,15 @@ def test_late_events_clear_and_raise_verdicts(spark, deliver, output):
     late = [event(1, "opens", 10), event(2, "clicks", 61)]
     for rows, flagged in [(early, 1), (late, 2)]:
         verdicts = deliver(trackers.VerdictTracker(output), rows).current()
-        assert_same_rows(verdicts.where("rule_bot = 1").select("subscriber_id"), [(BASE_ID + flagged,)])
+        bots = verdicts.where("rule_bot = 1").select("subscriber_id")
+        assert_same_rows(bots, [(BASE_ID + flagged,)])
     in_batch = FeatureSet.from_events(campaign_events(table(spark, ACTIVITY, early + late)))
-    assert_same_rows(verdicts, in_batch.flagged(Settings().thresholds).select(*FLAG_COLUMNS).collect())
+    assert_same_rows(verdicts, in_batch.flagged(Thresholds()).select(*FLAG_COLUMNS).collect())
 
 
 def test_streamed_scores_equal_batch_scores(spark, deliver, output):
-    log = [row for n in range(30) for row in session(n, "A", opens=[0], clicks=[9, 9 + n / 2][: n % 4])]
+    visits = [session(n, "A", opens=[0], clicks=[9, 9 + n / 2][: n % 4]) for n in range(30)]
+    log = [row for visit in visits for row in visit]
     features = FeatureSet.from_events(campaign_events(table(spark, ACTIVITY, log)))
     detector = train_on_rules(features.filled(), features.fill, Settings(trees=9)).detector
     for rows in (log[::2], log[1::2]):

@@ -67,6 +67,7 @@ def test_null_emails_are_one_group_apart_from_empty_text(spark, data):
 
 
 def test_percentages_take_halves_to_the_even_digit(spark):
-    cases = [(4, 25, "16.00%"), (1, 800, "0.12%"), (3, 800, "0.38%"), (2, 3, "66.67%"), (0, 0, None)]
+    cases = [(4, 25, "16.00%"), (1, 800, "0.12%"), (3, 800, "0.38%"), (2, 3, "66.67%")]
+    cases += [(0, 5, "0.00%"), (0, 0, None)]
     shares = table(spark, "part long, whole long", [case[:2] for case in cases])
     assert_same_rows(shares.withColumn("text", percent_text(F.col("part"), F.col("whole"))), cases)
