@@ -29,7 +29,7 @@ def ctor_before_after_bots(
     """The eligible list's click-to-open rate as reported, for the flagged, and without them."""
     flags = flag_bots_by_rules(spark, data_dir, settings=settings)
     eligible = read_subscribers(spark, data_dir).where(is_eligible())
-    judged = eligible.join(_bots(flags), F.col("id") == F.col("subscriber_id"), "left")
+    marked = eligible.join(_bots(flags), F.col("id") == F.col("subscriber_id"), "left")
     is_bot = F.isnotnull("rule_bot")
 
     def totals(population: str, is_member: Column) -> dict[str, object]:
@@ -42,7 +42,7 @@ def ctor_before_after_bots(
         }
 
     rows = [totals("all", F.lit(True)), totals("bots", is_bot), totals("without_bots", ~is_bot)]
-    return aggregate_rows(judged, rows)
+    return aggregate_rows(marked, rows)
 
 
 def campaign_clean_engagement(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clicksieve.schemas import ACTIVITY, SUBSCRIBERS
-from clicksieve.sources.csv_lines import ACCEPTED, OUTCOMES, judge_lines
+from clicksieve.sources.csv_lines import ACCEPTED, OUTCOMES, validate_lines
 from clicksieve.sources.inputs import read_input
 from clicksieve.sources.output import Output
 
@@ -46,7 +46,7 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def tally(kind: ExportKind) -> DataFrame:
         lines = read_input(spark, data_dir, kind.lines_table)
-        outcomes = judge_lines(lines, kind.columns, kind.required).select("file_id", "outcome")
+        outcomes = validate_lines(lines, kind.columns, kind.required).select("file_id", "outcome")
         every_file = lines.select("file_id").distinct()
         counts = (
             outcomes.unionByName(every_file, allowMissingColumns=True)
@@ -68,7 +68,7 @@ def load_lines(lines: DataFrame, kind: ExportKind, output: Output) -> DataFrame:
     the quarantine, where each rejected line lies with its file, its number and its text.
     """
     is_accepted = F.col("outcome") == ACCEPTED
-    judged = judge_lines(lines, kind.columns, kind.required)
-    judged = judged.withColumn("line", F.when(~is_accepted, F.col("line")))
-    saved = output.save_table(f"loaded_{kind.name}", judged, partition_by=["outcome"])
+    checked = validate_lines(lines, kind.columns, kind.required)
+    checked = checked.withColumn("line", F.when(~is_accepted, F.col("line")))
+    saved = output.save_table(f"loaded_{kind.name}", checked, partition_by=["outcome"])
     return saved.where(is_accepted).select("file_id", "line_no", *kind.columns.names)

@@ -7,9 +7,9 @@ SELECT file_kind,
        count(*) FILTER (outcome = 'accepted') AS accepted
 FROM (
     SELECT 'subscribers' AS file_kind, file_id, outcome
-    FROM subscriber_csv_lines LEFT JOIN judged_subscriber_lines USING (file_id, line_no)
+    FROM subscriber_csv_lines LEFT JOIN validated_subscriber_lines USING (file_id, line_no)
     UNION ALL
     SELECT 'activity', file_id, outcome
-    FROM activity_csv_lines LEFT JOIN judged_activity_lines USING (file_id, line_no)
+    FROM activity_csv_lines LEFT JOIN validated_activity_lines USING (file_id, line_no)
 )
 GROUP BY file_kind, file_id

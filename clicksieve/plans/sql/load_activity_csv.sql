@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (outcome)
-FROM judged_activity_lines
+FROM validated_activity_lines
 WHERE outcome = 'accepted'

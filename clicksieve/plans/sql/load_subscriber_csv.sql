@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (outcome)
-FROM judged_subscriber_lines
+FROM validated_subscriber_lines
 WHERE outcome = 'accepted'

@@ -38,7 +38,7 @@ def single_signal_metrics(
     signals = {name: F.col(name) for name in RULE_NAMES}
     signals["high_tier"] = F.col("tier").eqNullSafe(HIGH)
 
-    def judge(name: str, signal: Column) -> dict[str, object]:
+    def figures(name: str, signal: Column) -> dict[str, object]:
         cells = confusion_matrix(F.col("rule_bot"), signal.cast("int"))
         return {
             "predictor": name,
@@ -49,7 +49,7 @@ def single_signal_metrics(
         }
 
     flags = _flags_with_tier(spark, data_dir, settings)
-    return aggregate_rows(flags, [judge(name, signal) for name, signal in signals.items()])
+    return aggregate_rows(flags, [figures(name, signal) for name, signal in signals.items()])
 
 
 def bot_rate_by_tier(

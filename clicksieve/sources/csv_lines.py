@@ -22,7 +22,7 @@ OUTCOMES = [BAD_HEADER, BAD_SHAPE, BAD_VALUE, ACCEPTED]
 _FIELD_AND_COMMA = r'\G((?:"[^"]*")++|[^",]*+),'
 
 
-def judge_lines(lines: DataFrame, columns: StructType, required: Sequence[str]) -> DataFrame:
+def validate_lines(lines: DataFrame, columns: StructType, required: Sequence[str]) -> DataFrame:
     """One row per record, with its ``line``, its ``outcome`` and the typed columns.
 
     Line 1 of a file is its header, and every other line that isn't empty is a record. The

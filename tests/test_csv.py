@@ -17,7 +17,7 @@ from clicksieve.schemas import (
     schema,
 )
 from clicksieve.sources.csv_files import read_export, read_stage
-from clicksieve.sources.csv_lines import judge_lines
+from clicksieve.sources.csv_lines import validate_lines
 from clicksieve.sources.raw_files import read_lines
 from tests.building import BASE_ID, at, table
 from tests.comparing import assert_same_rows
@@ -56,23 +56,23 @@ OUTCOME_OF_LINE = {
 }
 
 
-def judge(spark, *files: list[str | None]):
+def validate(spark, *files: list[str | None]):
     rows = [
         (file_id, line_no, line)
         for file_id, lines in enumerate(files)
         for line_no, line in enumerate(lines, 1)
         if line is not None
     ]
-    return judge_lines(table(spark, CSV_LINES, rows), COLUMNS, required=["id"])
+    return validate_lines(table(spark, CSV_LINES, rows), COLUMNS, required=["id"])
 
 
 def test_each_record_gets_the_first_outcome_that_applies(spark):
-    judged = judge(spark, [HEADER, "", *OUTCOME_OF_LINE])
-    assert_same_rows(judged.select("line", "outcome"), list(OUTCOME_OF_LINE.items()))
+    checked = validate(spark, [HEADER, "", *OUTCOME_OF_LINE])
+    assert_same_rows(checked.select("line", "outcome"), list(OUTCOME_OF_LINE.items()))
 
 
 def test_each_file_is_read_through_its_own_header(spark):
-    judged = judge(
+    checked = validate(
         spark,
         ['time,,"text",note,note,rate,id', f'2024-01-02 03:04:05,," a,""b"" ",x,y,2,{BASE_ID + 1}'],
         ["id,text,rate", "1,,"],
@@ -82,7 +82,7 @@ def test_each_file_is_read_through_its_own_header(spark):
         [None, "1,,,"],
     )
     assert_same_rows(
-        judged.select("file_id", "outcome", *COLUMNS.names),
+        checked.select("file_id", "outcome", *COLUMNS.names),
         [
             (0, "accepted", BASE_ID + 1, ' a,"b" ', 2.0, datetime(2024, 1, 2, 3, 4, 5)),
             *[(file_id, "bad_header", None, None, None, None) for file_id in range(1, 6)],

@@ -37,9 +37,8 @@ def test_subscribers_are_inserted_replaced_and_removed_once(spark, tmp_path, out
     changes = [subscriber(2), subscriber(3, status="bounced"), subscriber(4, status=None)]
     changes += [subscriber(5, status="junk"), subscriber(5, source="form")]
     changes += [subscriber(6, status="junk")]
-    data = data_folder(
-        tmp_path, subscribers_raw=stored, subscriber_pages=[listing_response(1, None, None, changes)]
-    )
+    pages = [listing_response(1, None, None, changes)]
+    data = data_folder(tmp_path, subscribers_raw=stored, subscriber_pages=pages)
     for _ in range(2):
         merged = incremental.upsert_subscribers(spark, data, output.folder.path)
         assert_same_rows(
