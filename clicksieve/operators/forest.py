@@ -16,6 +16,7 @@ from clicksieve.operators.ranking import in_fixed_order
 from clicksieve.operators.sampling import TEST, TRAIN, split_by_class
 from clicksieve.schemas import DOUBLE, FEATURE_NAMES, FEATURES, INT, LONG, TEXT, schema
 from clicksieve.small import collect_small, small_table
+from clicksieve.sources.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -106,10 +107,8 @@ def train_forest(features: DataFrame, fill: FillValues, label: str, settings: Se
     forest = RandomForestClassifier(
         numTrees=settings.trees, seed=settings.seed, weightCol="weight", **_TREE_SHAPE
     )
-    try:
-        fitted = forest.fit(examples.persist())
-    finally:
-        examples.unpersist()
+    with cached(examples):
+        fitted = forest.fit(examples)
     # The copy sheds the training summary, which holds the session and can't be sent to executors.
     return Training(Detector(fitted.copy(), fill), rows)
 

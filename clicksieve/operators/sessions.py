@@ -29,20 +29,45 @@ _UNTIMED_SLICE = 2**62
 
 def build_sessions(events: DataFrame) -> DataFrame:
     """One row per subscriber and campaign, with its first times and four timing signals."""
-    return session_signals(session_totals(events)).select(*SESSIONS.names)
+    return detailed_sessions(events).select(*SESSIONS.names)
 
 
-def session_totals(events: DataFrame) -> DataFrame:
-    """Per session: first times, ``opens``, ``clicks`` and the ``smallest_gap`` between clicks."""
+def detailed_sessions(events: DataFrame) -> DataFrame:
+    """The sessions, also with their ``last_clk_time`` and ``open_counts``."""
     minute = F.when(is_click(), minute_number(F.col("event_time")))
     slices = events.groupBy(*SESSION_KEY, minute.alias("minute")).agg(*slice_aggregates())
     previous_click = F.lag("last_clk_time").over(Window.partitionBy(*SESSION_KEY).orderBy("minute"))
-    gap = F.least("smallest_gap", F.col("first_clk_time") - previous_click)
-    return (
-        slices.withColumn("smallest_gap", gap)
-        .groupBy(*SESSION_KEY)
-        .agg(*slice_totals(), F.min("smallest_gap").alias("smallest_gap"))
+    linked = slices.withColumn("gap_before", F.col("first_clk_time") - previous_click)
+    return with_open_signals(linked.groupBy(*SESSION_KEY).agg(*slice_totals(F.min("gap_before"))))
+
+
+def merge_sessions(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Extend each ``added`` session with what is ``stored`` of it. Both have ``last_clk_time``.
+
+    Where the clicks of the two parts are ``interleaved`` in time, ``min_clk_time_gap`` is only
+    an upper bound, and the true value has to come from the clicks themselves.
+    """
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"stored.{name}"), F.col(f"added.{name}")
+
+    firsts, lasts, counts = both("first_clk_time"), both("last_clk_time"), both("click_counts")
+    between = seconds(F.greatest(firsts[1] - lasts[0], firsts[0] - lasts[1]))
+    gap = F.least(*both("min_clk_time_gap"), null_if_negative(between))
+    merged = (
+        added.alias("added")
+        .join(stored.alias("stored"), SESSION_KEY, "left")
+        .select(
+            *SESSION_KEY,
+            F.least(*firsts).alias("first_clk_time"),
+            F.greatest(*lasts).alias("last_clk_time"),
+            F.least(*both("first_opn_time")).alias("first_opn_time"),
+            F.coalesce(counts[0] + counts[1], *counts).alias("click_counts"),
+            gap.alias("min_clk_time_gap"),
+            ((between < 0) & (gap > 0)).alias("interleaved"),
+        )
     )
+    return with_open_signals(merged)
 
 
 def slice_aggregates() -> list[Column]:
@@ -62,29 +87,27 @@ def slice_aggregates() -> list[Column]:
     ]
 
 
-def slice_totals() -> list[Column]:
-    """Aggregates that add up a session's slices, apart from their gaps."""
+def slice_totals(smallest_gap_between: Column) -> list[Column]:
+    """Aggregates that add up a session's slices, given the one for the gaps between them.
+
+    A session without clicks has no click count rather than 0, which keeps it out of the
+    subscriber's average.
+    """
     return [
-        F.min("first_clk_time").alias("first_clk_time"),
-        F.min("first_opn_time").alias("first_opn_time"),
-        F.sum("opens").alias("opens"),
-        F.sum("clicks").alias("clicks"),
+        *_outer_times(),
+        F.sum("opens").alias("open_counts"),
+        F.nullif(F.sum("clicks"), F.lit(0)).alias("click_counts"),
+        seconds(F.least(F.min("smallest_gap"), smallest_gap_between)).alias("min_clk_time_gap"),
     ]
 
 
-def session_signals(totals: DataFrame) -> DataFrame:
-    """Add the four signals to session totals.
-
-    A click before the open has its own flag, so it gives no latency. A session without clicks
-    has no click count rather than 0, which keeps it out of the subscriber's average.
-    """
+def with_open_signals(sessions: DataFrame) -> DataFrame:
+    """Add how the first click relates to the first open: before it, or how long after."""
     first_click, first_open = F.col("first_clk_time"), F.col("first_opn_time")
-    return totals.withColumns(
+    return sessions.withColumns(
         {
             "clks_b4_opn": click_before_open(first_click, first_open),
             "opn_to_first_clk_gap": null_if_negative(seconds_between(first_open, first_click)),
-            "min_clk_time_gap": seconds(F.col("smallest_gap")),
-            "click_counts": F.nullif("clicks", F.lit(0)),
         }
     )
 
@@ -129,6 +152,14 @@ def click_gaps(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> D
     )
 
 
+def _outer_times() -> list[Column]:
+    return [
+        F.min("first_clk_time").alias("first_clk_time"),
+        F.max("last_clk_time").alias("last_clk_time"),
+        F.min("first_opn_time").alias("first_opn_time"),
+    ]
+
+
 def _one_row_per_click(numbered: DataFrame, block_size: int) -> DataFrame:
     """Expand ``first_no`` to ``last_no``, in blocks so that no task expands a huge run alone."""
     starts = F.explode(F.sequence("first_no", "last_no", F.lit(block_size)))

@@ -9,7 +9,7 @@ from clicksieve.functions.rates import pooled_ctor
 from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.profiling import aggregate_rows
-from clicksieve.operators.sessions import session_signals, session_totals
+from clicksieve.operators.sessions import detailed_sessions
 from clicksieve.operators.subscribers import is_eligible
 from clicksieve.plans.activity import clean_campaign_events
 from clicksieve.plans.sessions import SIGNALS
@@ -50,8 +50,8 @@ def campaign_clean_engagement(
 ) -> DataFrame:
     """Each campaign's openers, clickers and click-to-open rate, for everyone and for humans."""
     sessions = materialize(
-        session_signals(session_totals(clean_campaign_events(spark, data_dir))).select(
-            *SESSION_KEY, *SIGNALS, (F.col("opens") > 0).alias("opened")
+        detailed_sessions(clean_campaign_events(spark, data_dir)).select(
+            *SESSION_KEY, *SIGNALS, (F.col("open_counts") > 0).alias("opened")
         )
     )
     features = FeatureSet.from_stored(materialize(subscriber_features(sessions)))

@@ -1,9 +1,7 @@
 WITH members AS (
     SELECT unnest(['all', CASE WHEN rule_bot = 1 THEN 'bots' ELSE 'without_bots' END]) AS population,
            id, sent, opens_count, clicks_count
-    FROM subscribers_raw
-    JOIN eligible_subscribers USING (id)
-    LEFT JOIN flag_bots_by_rules ON id = subscriber_id
+    FROM eligible_counters LEFT JOIN rule_verdicts ON id = subscriber_id
 )
 SELECT population,
        count(id) AS subscribers,

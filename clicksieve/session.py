@@ -8,8 +8,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Session slices are many small sets, so they can stay in a hash map far past 128 keys.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "131072",
     # Of a member that a JSON object repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column expression slows the building of plans.

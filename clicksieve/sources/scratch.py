@@ -7,6 +7,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors during a block. What one of them loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _scratch_folder(spark: SparkSession) -> OwnFolder:
     root = shared_root(spark)
     with _creating:

@@ -53,7 +53,7 @@ class Table:
         return self._latest(changes).unionByName(base.join(changes, self.key, "left_anti"))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns.
+        """The current rows that equal one of the distinct rows of ``wanted`` in its columns.
 
         With a key, those columns must be part of it. The other rows are dropped before versions
         are merged.
@@ -61,7 +61,10 @@ class Table:
         versions = self.versions()
         needs_merge = self.key and len(versions) > 1
         rows = self._numbered(versions) if needs_merge else self.read_versions(versions)
-        matching = join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+        if wanted.columns == self.key:
+            matching = rows.join(wanted, self.key, "left_semi")
+        else:
+            matching = join_lookup(rows, wanted, wanted.columns, "left_semi")
         return self._latest(matching) if needs_merge else matching
 
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
@@ -85,11 +88,11 @@ class Table:
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
         """Insert or replace by key. ``rows`` holds each key once."""
         self.append(rows, position)
-        self.compact()
+        self.compact(MAX_VERSIONS)
 
-    def compact(self) -> None:
-        """Rewrite the table as a single version, if many have piled up."""
-        if len(self.versions()) > MAX_VERSIONS:
+    def compact(self, max_versions: int) -> None:
+        """Rewrite the table as a single version, if more than so many have piled up."""
+        if len(self.versions()) > max_versions:
             self.replace(self.read(), self.position())
 
     def _numbered(self, versions: Sequence[Version]) -> DataFrame:

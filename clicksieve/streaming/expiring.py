@@ -103,10 +103,9 @@ class ExpiringSessions:
         spans = F.sort_array(F.collect_list(span))
         across_slices = smallest_gap(spans.first_clk_time, spans.last_clk_time)
         totals = slices.groupBy(*SESSION_KEY, F.session_window("window", self._idle)).agg(
-            *sessions.slice_totals(),
-            F.least(F.min("smallest_gap"), across_slices).alias("smallest_gap"),
+            *sessions.slice_totals(across_slices),
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
         )
-        closed = sessions.session_signals(totals).withColumnRenamed("opens", "open_counts")
+        closed = sessions.with_open_signals(totals)
         return closed.select(*CLOSED_SESSIONS.names, F.lit(_CLOSED).alias("outcome"))

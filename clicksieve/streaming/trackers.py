@@ -1,25 +1,30 @@
 """Keep sessions, verdicts and scores equal to what the batch jobs would give on the log so far.
 
-A click that arrives months late can still fall between two earlier ones, so an exact result needs
-every click time. That history is kept in a table and not in Spark's state store, where one busy
-session would be a single ever-growing value. Each batch rebuilds the sessions it touches, with the
-same skew-proof operators as the batch jobs, and writes only the rows that changed.
+Each batch is condensed into sessions of its own, which are merged with the stored ones, and only
+the rows that changed are written. That settles everything but one case: a late click that falls
+between two earlier ones. For its sake the click times are kept too, in a table and not in Spark's
+state store, where one busy session would be a single ever-growing value.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.config import DEFAULTS, Thresholds
-from clicksieve.operators.activity import campaign_events
+from clicksieve.operators.activity import campaign_events, is_click
 from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.forest import Detector
 from clicksieve.operators.labels import FLAG_COLUMNS
-from clicksieve.operators.sessions import build_sessions
-from clicksieve.schemas import DOUBLE, EVENTS, FEATURES, INT, SESSION_KEY, SESSIONS, schema
+from clicksieve.operators.sessions import build_sessions, detailed_sessions, merge_sessions
+from clicksieve.schemas import DOUBLE, EVENTS, FEATURES, INT, SESSION_KEY, SESSIONS, TIME, schema
 from clicksieve.sources.output import Output
+from clicksieve.sources.scratch import cached
 from clicksieve.streaming import queries
 
 _SUBSCRIBER_KEY = ["subscriber_id"]
+_STORED_SESSIONS = schema(SESSIONS, last_clk_time=TIME)
+# The clicks are read less often than they are written, so they are seldom worth rewriting.
+_MAX_CLICK_VERSIONS = 256
 
 
 class SessionTracker:
@@ -29,32 +34,43 @@ class SessionTracker:
 
     def __init__(self, output: Output) -> None:
         self._output = output
-        self._events = output.table(f"{self.name}/events", EVENTS)
-        self._sessions = output.table(f"{self.name}/sessions", SESSIONS, SESSION_KEY)
+        self._clicks = output.table(f"{self.name}/clicks", EVENTS)
+        self._sessions = output.table(f"{self.name}/sessions", _STORED_SESSIONS, SESSION_KEY)
 
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on a stream of the raw activity log."""
-        writer = campaign_events(log).writeStream.foreachBatch(self.take_in)
+        writer = campaign_events(log).writeStream.foreachBatch(self._on_batch)
         return [queries.start(writer, self._output, self.name, every)]
 
-    def take_in(self, events: DataFrame, batch_id: int) -> None:
-        """Apply one batch of campaign events.
-
-        Spark repeats the last batch after a stop. Its events are stored only the first time,
-        and rebuilding from the stored events can be repeated freely.
-        """
-        if self._events.position() != batch_id:
-            self._events.compact()
-            self._events.append(events, batch_id)
-        self._rebuild(self._events.read_versions(self._events.versions()[-1:]))
-
     def current(self) -> DataFrame:
         """The sessions as of the last batch."""
-        return self._sessions.read()
-
-    def _rebuild(self, arrived: DataFrame) -> None:
-        history = self._events.read_matching(arrived.select(*SESSION_KEY))
-        self._sessions.upsert(build_sessions(history))
+        return self._sessions.read().select(*SESSIONS.names)
+
+    def _on_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Spark repeats the last batch after a stop, so each table notes the last one it took."""
+        with cached(events), cached(detailed_sessions(events)) as added:
+            if self._clicks.position() != batch_id:
+                self._clicks.append(events.where(is_click()), batch_id)
+                self._clicks.compact(_MAX_CLICK_VERSIONS)
+            # Counting also fills the cache, from whose true size Spark then plans the joins.
+            if added.count():
+                self._take_in(added, batch_id)
+
+    def _take_in(self, added: DataFrame, batch_id: int) -> None:
+        if self._sessions.position() != batch_id:
+            stored = self._sessions.read_matching(added.select(*SESSION_KEY))
+            with cached(merge_sessions(stored, added)) as merged:
+                self._sessions.upsert(self._with_exact_gaps(merged), batch_id)
+
+    def _with_exact_gaps(self, merged: DataFrame) -> DataFrame:
+        unsure = merged.where("interleaved").select(*SESSION_KEY)
+        if unsure.isEmpty():
+            return merged
+        rebuilt = build_sessions(self._clicks.read_matching(unsure))
+        exact = rebuilt.select(*SESSION_KEY, F.col("min_clk_time_gap").alias("exact_gap"))
+        return merged.join(exact, SESSION_KEY, "left").withColumn(
+            "min_clk_time_gap", F.coalesce("exact_gap", "min_clk_time_gap")
+        )
 
 
 class FeatureTracker(SessionTracker):
@@ -71,9 +87,9 @@ class FeatureTracker(SessionTracker):
         """One row per subscriber with a session, as of the last batch."""
         return self._subscribers.read()
 
-    def _rebuild(self, arrived: DataFrame) -> None:
-        super()._rebuild(arrived)
-        sessions = self._sessions.read_matching(arrived.select(*_SUBSCRIBER_KEY))
+    def _take_in(self, added: DataFrame, batch_id: int) -> None:
+        super()._take_in(added, batch_id)
+        sessions = self._sessions.read_matching(added.select(*_SUBSCRIBER_KEY).distinct())
         self._subscribers.upsert(self._summarise(sessions))
 
     def _summarise(self, sessions: DataFrame) -> DataFrame:

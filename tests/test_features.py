@@ -7,6 +7,7 @@ from clicksieve.operators.labels import RULE_NAMES
 from clicksieve.plans import engagement, features, sql, verdicts
 from clicksieve.plans.subscribers import SAMPLE
 from clicksieve.schemas import CLEAN_SUBSCRIBERS, CLICK_GAP, FEATURES, LATENCY
+from clicksieve.sources.inputs import read_activity_log
 from tests.building import BASE_ID, data_folder, event, session
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
@@ -106,14 +107,14 @@ def test_only_a_click_fetched_twice_changes_a_verdict(spark, tmp_path):
     )
 
 
-def test_sample_features_are_filled_from_the_sample_alone(spark, small_data, output):
+def test_sample_features_are_filled_from_the_sample_alone(spark, small_data, tmp_path, output):
     settings = Settings(quotas={"low": 10, "mid": 10, "high": 15})
     built = features.build_sample_features(spark, small_data, output.folder.path, settings=settings)
-    ids = tuple(row.id for row in output.load_csv(SAMPLE, CLEAN_SUBSCRIBERS).collect())
-    sample_log = f"'{small_data}/activity_raw.parquet' WHERE subscriber_id IN {ids}"
-    query = sql.resolve("SELECT * FROM build_subscriber_features", {"activity_raw": sample_log})
+    ids = {row.id for row in output.load_csv(SAMPLE, CLEAN_SUBSCRIBERS).collect()}
+    log = read_activity_log(spark, small_data).toArrow().to_pylist()
+    sampled = data_folder(tmp_path, activity_raw=[r for r in log if r["subscriber_id"] in ids])
     assert len(ids) == 35
-    assert_matches_sql(built, small_data, query)
+    assert_matches_sql(built, sampled, sql.statement("build_subscriber_features"))
 
 
 def test_estimated_quantiles_are_near_their_rank(spark, medium_data, present_values):
@@ -135,10 +136,7 @@ def test_estimated_fills_touch_only_missing_values(spark, medium_data, present_v
 
 
 def test_estimated_reach_is_near_the_exact_count(spark, medium_data):
-    query = """
-        SELECT subject_type, email_id, count(*), count(DISTINCT subscriber_id)
-        FROM clean_campaign_events GROUP BY subject_type, ROLLUP (email_id)
-    """
-    exact = {row[:3]: row[3] for row in run_sql(medium_data, sql.resolve(query))[1]}
+    query = sql.statement("exact_event_reach")
+    exact = {row[:3]: row[3] for row in run_sql(medium_data, query)[1]}
     rows = engagement.approx_event_reach(spark, medium_data).collect()
     assert {row[:3]: row.subscribers for row in rows} == pytest.approx(exact, rel=0.03)

@@ -1,6 +1,7 @@
 """The responses here, the damaged ones included, are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def test_only_one_whole_object_with_a_data_array_is_a_page(spark):
     )
 
 
+def test_damaged_bodies_are_usable_exactly_when_python_finds_a_page(spark):
+    def records_in(body: str) -> int | None:
+        try:
+            data = json.loads(body)["data"]
+        except (KeyError, TypeError, ValueError):
+            return None
+        return len(data) if isinstance(data, list) else None
+
+    nested = {"id": "1", "n": -12.5, "tags": [True, None], "more": {"text": 'a"b'}}
+    whole = json.dumps({"links": nested, "data": [nested, {}], "meta": nested, "last": 10})
+    draw = random.Random(6)
+    places = [draw.randrange(len(whole)) for _ in range(3000)]
+    inserts = ["", *'{}[]",:\\x0 \n']
+    bodies = [whole[:at] + draw.choice(inserts) + whole[at + draw.randrange(3) :] for at in places]
+    opened = pages.open_responses(table(spark, "body string", [(body,) for body in bodies]))
+    assert_same_rows(opened.select("body", F.size("records")), [(b, records_in(b)) for b in bodies])
+
+
 def test_an_unfit_member_costs_only_itself(spark):
     members = ["id", "email", "sent", "open_rate", "created_at", "fields"]
     values = [

@@ -84,21 +84,31 @@ def random_dict(draw: random.Random, depth: int) -> dict:
     return {key: random_value(draw, depth) for key in keys}
 
 
+def with_typo(draw: random.Random) -> str:
+    text = "{'campaign_id': 70, 'a': [1, {'b': None}], 'automation_id': '8', 'c': {'d': 2.5}}"
+    at = draw.randrange(1, len(text) - 1)
+    return text[:at] + draw.choice(["", *"{}[]'\",:0 z"]) + text[at + draw.randrange(2) :]
+
+
 def all_payloads() -> list[str | None]:
     draw = random.Random(1)
     whole = [repr(random_dict(draw, 4)) for _ in range(1500)]
-    return HAND_PICKED + whole + [text[: draw.randrange(len(text))] for text in whole[:500]]
+    cut_off = [text[: draw.randrange(len(text))] for text in whole[:500]]
+    return HAND_PICKED + whole + cut_off + [with_typo(draw) for _ in range(1500)]
 
 
 def evaluate(text: str | None) -> tuple[str, dict]:
-    """The payload's kind and top-level entries, according to Python itself."""
+    """The kind and top-level entries according to Python, whose sets and tuples are no payloads."""
     if text is None:
         return "missing", {}
     try:
         with warnings.catch_warnings(action="ignore"):
-            value = ast.literal_eval(text)
+            tree = ast.parse(text, mode="eval")
+        value = ast.literal_eval(tree)
     except (SyntaxError, TypeError, ValueError):
         return "malformed", {}
+    if any(isinstance(node, ast.Set | ast.Tuple) for node in ast.walk(tree)):
+        return "malformed", {}
     return ("dict", value) if isinstance(value, dict) else ("other", {})
 
 

@@ -14,16 +14,10 @@ from tests.building import (
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
-UNSCORED_COLUMNS = """
-    SELECT * EXCLUDE (is_listed, tier), click_counts_avg > 0 AS has_click_signal
-    FROM features_with_ctor
-"""
-
 
 @pytest.fixture(scope="module")
 def rule_bot(medium_data) -> dict[int, int]:
-    query = sql.resolve("SELECT subscriber_id, rule_bot FROM flag_bots_by_rules")
-    return dict(run_sql(medium_data, query)[1])
+    return dict(run_sql(medium_data, sql.statement("rule_verdicts"))[1])
 
 
 def stop(*_, **__):
@@ -47,29 +41,27 @@ def landed_pages(folder, subscribers: int) -> str:
 def test_everyone_is_scored_in_line_with_the_rules(spark, medium_data, output, rule_bot):
     scores = scoring.score_subscribers(spark, medium_data, output.folder.path)
     unscored = scores.drop("bot_score", "bot_probability")
-    assert_matches_sql(unscored, medium_data, sql.resolve(UNSCORED_COLUMNS))
+    assert_matches_sql(unscored, medium_data, sql.statement("subscribers_to_score"))
     rows = scores.collect()
     assert all(row.bot_score == (0.5 < row.bot_probability <= 1) for row in rows)
     labels = [rule_bot[row.subscriber_id] for row in rows]
     assert by_hand.f1(labels, [row.bot_score for row in rows]) >= 0.95
 
-    flagged = tuple(row.subscriber_id for row in rows if row.bot_score)
+    flagged = {row.subscriber_id for row in rows if row.bot_score}
     assert_same_rows(output.load_csv(scoring.BOT_SCORES, SCORES), rows)
     assert output.load_report(scoring.BOT_SCORES)["flagged"] == len(flagged)
     assert len(output.load_report("training_sample_labels")["clusters"]) == 2
     metrics = output.load_report("training_sample_metrics")["metrics"]
     assert [row["label_set"] for row in metrics] == ["A", "B"]
 
-    summary = f"""
-        SELECT {len(rows)} AS scored, {len(flagged)} AS flagged, flagged / scored AS bot_rate,
-               '{len(flagged) / len(rows):.2%}' AS bot_rate_text,
-               100 * sum(clicks_count) / sum(opens_count) AS reported_ctor,
-               100 * sum(clicks_count * is_human) / sum(opens_count * is_human) AS cleaned_ctor
-        FROM (SELECT *, (id NOT IN {flagged})::INTEGER AS is_human FROM subscribers_raw)
-        JOIN eligible_subscribers USING (id)
-    """
-    report = scoring.bot_rate_report(spark, medium_data)
-    assert_matches_sql(report, medium_data, sql.resolve(summary))
+    eligible = run_sql(medium_data, sql.statement("eligible_counters"))[1]
+    rates = [
+        100 * sum(clicks for *_, clicks in group) / sum(opens for *_, opens, _ in group)
+        for group in (eligible, [row for row in eligible if row[0] not in flagged])
+    ]
+    share = len(flagged) / len(rows)
+    summary = (len(rows), len(flagged), share, f"{share:.2%}", *rates)
+    assert_same_rows(scoring.bot_rate_report(spark, medium_data), [summary])
 
 
 def test_saved_forests_score_without_training_again(

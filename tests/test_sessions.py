@@ -1,10 +1,16 @@
 from datetime import datetime
+from itertools import product
 
 import pytest
 
 from clicksieve.operators.activity import campaign_events
-from clicksieve.operators.sessions import build_sessions, click_gaps
-from clicksieve.schemas import ACTIVITY
+from clicksieve.operators.sessions import (
+    build_sessions,
+    click_gaps,
+    detailed_sessions,
+    merge_sessions,
+)
+from clicksieve.schemas import ACTIVITY, SESSIONS
 from tests import by_hand
 from tests.building import event, random_log, session, table
 from tests.comparing import assert_same_rows
@@ -31,6 +37,21 @@ def test_sessions_equal_brute_force(events):
     assert_same_rows(build_sessions(events), by_hand.sessions(LOG))
 
 
+def test_merged_sessions_are_exact_unless_their_clicks_interleave(spark):
+    clicks = [[], [None], [0], [4], [10], [13], [0, 10], [3, 5], [7, 30], [10, 12], [2, 2, 20]]
+    pairs = list(product(clicks, repeat=2))
+    stored, added = (
+        [row for pair in pairs for row in session(1, str(pair), [5 - side], pair[side])]
+        for side in (0, 1)
+    )
+    parts = [detailed_sessions(campaign_events(table(spark, ACTIVITY, p))) for p in (stored, added)]
+    merged = merge_sessions(*parts).select(*SESSIONS.names, "interleaved").collect()
+    for row, exact in zip(sorted(merged), sorted(by_hand.sessions(stored + added)), strict=True):
+        *others, exact_gap, count = exact
+        gap = max(row.min_clk_time_gap, exact_gap) if row.interleaved else exact_gap
+        assert row[:-1] == (*others, gap, count)
+
+
 def test_click_gaps_equal_brute_force(events):
     expected = []
     for key, rows in by_hand.group_events(LOG).items():

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from clicksieve import Settings, Thresholds
 from clicksieve.operators.activity import campaign_events
-from clicksieve.operators.features import FeatureSet
+from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.labels import FLAG_COLUMNS
 from clicksieve.plans.training import train_on_rules
 from clicksieve.schemas import ACTIVITY, ACTIVITY_PAGES, SESSIONS
@@ -65,18 +65,30 @@ def test_clean_events_keep_repeats_and_set_malformed_rows_aside(deliver, output)
     assert_same_rows(set_aside, [(broken["id"], broken["properties"])])
 
 
-def test_sessions_survive_a_stop_in_the_middle_of_a_batch(deliver, output, monkeypatch):
-    def stop(_):
-        raise InterruptedError
+def stop(*_):
+    raise InterruptedError
 
+
+@pytest.mark.parametrize("failing_step", ["merge_sessions", "subscriber_features"])
+def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(
+    spark, deliver, output, monkeypatch, failing_step
+):
     log = random_log(seed=8, size=450)
-    job = deliver(trackers.SessionTracker(output), log[:150])
-    assert_same_rows(job.current(), by_hand.sessions(log[:150]))
+    deliver(trackers.FeatureTracker(output), log[:150])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(trackers, "build_sessions", stop)
-        deliver(trackers.SessionTracker(output), log[150:300])
-    job = deliver(trackers.SessionTracker(output), log[300:])
-    assert_same_rows(job.current(), by_hand.sessions(log))
+        patch.setattr(trackers, failing_step, stop)
+        deliver(trackers.FeatureTracker(output), log[150:300])
+    job = deliver(trackers.FeatureTracker(output), log[300:])
+    expected = subscriber_features(table(spark, SESSIONS, by_hand.sessions(log)))
+    assert_same_rows(job.current(), expected.collect())
+
+
+def test_events_in_order_never_need_the_stored_clicks(deliver, output, monkeypatch):
+    monkeypatch.setattr(trackers, "build_sessions", stop)
+    log = sorted(random_log(seed=9, size=450), key=lambda row: row["created_at"] or at(200))
+    for end in (150, 300, 450):
+        job = deliver(trackers.SessionTracker(output), log[end - 150 : end])
+        assert_same_rows(job.current(), by_hand.sessions(log[:end]))
 
 
 def test_late_events_clear_and_raise_verdicts(spark, deliver, output):
