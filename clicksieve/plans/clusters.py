@@ -10,12 +10,12 @@ from clicksieve.operators.cells import Cells
 from clicksieve.operators.kmeans import fit_kmeans
 from clicksieve.operators.labels import LABEL_COLUMNS, apply_rules, count_labels, with_label_sets
 from clicksieve.operators.silhouette import mean_silhouettes, select_k
-from clicksieve.plans.features import everyones_features
+from clicksieve.plans.features import build_sample_features, everyones_features
 from clicksieve.schemas import BOOLEAN, DOUBLE, INT, schema
 from clicksieve.small import as_records, small_table
 from clicksieve.sources.output import Output
 
-_CENTERS = schema(k=INT, centers=ArrayType(ArrayType(DOUBLE)))
+_FITS = schema(k=INT, centers=ArrayType(ArrayType(DOUBLE)), inertia=DOUBLE)
 
 
 def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,20 +44,28 @@ def cluster_profile(
 
 def elbow_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Centres and inertia for each number of clusters, to see where more of them stop helping."""
-    _, clusterings = _sweep(spark, data_dir, settings)
+    _, clusterings = _sweep(everyones_features(spark, data_dir).filled(), settings)
     rows = [(k, fit.centers.tolist(), fit.inertia) for k, fit in clusterings.items()]
-    return small_table(spark, rows, schema(_CENTERS, inertia=DOUBLE))
+    return small_table(spark, rows, _FITS)
 
 
 def choose_k_by_silhouette(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean silhouette for each number of clusters, with the best one ``chosen``."""
-    points, clusterings = _sweep(spark, data_dir, settings)
-    silhouettes = mean_silhouettes(points, clusterings)
-    best = select_k(silhouettes)
-    rows = [(k, fit.centers.tolist(), silhouettes[k], k == best) for k, fit in clusterings.items()]
-    return small_table(spark, rows, schema(_CENTERS, silhouette=DOUBLE, chosen=BOOLEAN))
+    return _scored_sweep(everyones_features(spark, data_dir).filled(), settings).drop("inertia")
+
+
+def choose_k_for_sample(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Inertia and silhouette for each number of clusters in the sample that labels are made for."""
+    filled = build_sample_features(spark, data_dir, output_dir, settings=settings)
+    return _scored_sweep(filled, settings)
 
 
 def consensus_labels(
@@ -89,8 +97,16 @@ def _two_clusters(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
     return clustering.with_bot_cluster(everyones_features(spark, data_dir).filled(), settings)
 
 
-def _sweep(
-    spark: SparkSession, data_dir: str, settings: Settings
-) -> tuple[DataFrame, dict[int, Cells]]:
-    points = clustering.distinct_points(robust_scaled_features(spark, data_dir))
+def _sweep(filled: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, Cells]]:
+    points = clustering.distinct_points(clustering.robust_scale(filled))
     return points, fit_kmeans(points, range(2, settings.max_clusters + 1), settings)
+
+
+def _scored_sweep(filled: DataFrame, settings: Settings) -> DataFrame:
+    points, clusterings = _sweep(filled, settings)
+    silhouettes = mean_silhouettes(points, clusterings)
+    rows = [
+        (k, fit.centers.tolist(), fit.inertia, silhouettes[k], k == select_k(silhouettes))
+        for k, fit in clusterings.items()
+    ]
+    return small_table(filled.sparkSession, rows, schema(_FITS, silhouette=DOUBLE, chosen=BOOLEAN))

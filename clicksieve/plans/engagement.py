@@ -19,7 +19,7 @@ from clicksieve.sources.inputs import read_subscribers
 from clicksieve.sources.output import Output
 from clicksieve.sources.scratch import materialize
 
-# 2^14 registers: a standard error of 0.8% in 8 KB per sketch.
+# 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 REACH_SKETCH_BITS = 14
 
 

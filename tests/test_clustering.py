@@ -14,7 +14,7 @@ from clicksieve.operators.silhouette import mean_silhouettes, select_k
 from clicksieve.plans import clusters, sql
 from clicksieve.schemas import DOUBLE, FEATURES, schema
 from tests import by_hand
-from tests.building import data_folder, session, table
+from tests.building import data_folder, session, subscriber, table
 from tests.comparing import assert_same_rows, run_sql
 
 _draw = np.random.default_rng(11)
@@ -108,3 +108,17 @@ def test_both_curves_come_from_the_same_good_fits(spark, medium_data):
         assert fit.inertia <= 1.05 * by_hand.best_inertia(values, fit.k)
         assert score.silhouette == pytest.approx(by_hand.silhouette(values, fit.centers), abs=0.01)
     assert [row for row in scored if row.chosen] == [max(scored, key=lambda row: row.silhouette)]
+
+
+def test_the_samples_curve_covers_only_the_sample(spark, tmp_path):
+    humans = [session(n, "A", opens=[0], clicks=[60, 600 + n % 2]) for n in range(8)]
+    scanners = [session(n, "A", clicks=range(n)) for n in (8, 9)]
+    unlisted = session(10, "A", clicks=range(500))
+    log = [row for visit in [*humans, *scanners, unlisted] for row in visit]
+    data = data_folder(tmp_path, subscribers_raw=[*map(subscriber, range(10))], activity_raw=log)
+    curve = clusters.choose_k_for_sample(spark, data).collect()
+    scaled = np.array([[0, 0, 0]] * 4 + [[0, 1, 0]] * 4 + [[1, -599, 6], [1, -599, 7]])
+    exact = [by_hand.silhouette(scaled, row.centers) for row in curve]
+    assert {row.k: row.inertia for row in curve} == pytest.approx({2: 2.5, 3: 0.5, 4: 0})
+    assert [row.silhouette for row in curve] == pytest.approx(exact)
+    assert [row.chosen for row in curve] == [score == max(exact) for score in exact]
