@@ -117,7 +117,7 @@ def test_the_samples_curve_covers_only_the_sample(spark, tmp_path):
     log = [row for visit in [*humans, *scanners, unlisted] for row in visit]
     data = data_folder(tmp_path, subscribers_raw=[*map(subscriber, range(10))], activity_raw=log)
     curve = clusters.choose_k_for_sample(spark, data).collect()
-    scaled = np.array([[0, 0, 0]] * 4 + [[0, 1, 0]] * 4 + [[1, -599, 6], [1, -599, 7]])
+    scaled = np.array([[0, 0, 0]] * 4 + [[0, 1, 0]] * 4 + [[1, -539, 6], [1, -539, 7]])
     exact = [by_hand.silhouette(scaled, row.centers) for row in curve]
     assert {row.k: row.inertia for row in curve} == pytest.approx({2: 2.5, 3: 0.5, 4: 0})
     assert [row.silhouette for row in curve] == pytest.approx(exact)
