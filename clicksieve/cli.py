@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (FileNotFoundError, SchemaError) as problem:
+    except (FileExistsError, FileNotFoundError, SchemaError) as problem:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")
 
 

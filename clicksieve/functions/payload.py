@@ -87,7 +87,7 @@ def payload_shape(payload: Column) -> Column:
 def json_as_payload(json_text: Column) -> Column:
     """JSON text respelled as a Python literal, the way the raw log stores its payloads."""
     for json_word, python_word in {"null": "None", "true": "True", "false": "False"}.items():
-        up_to_word = rf'\G((?:{_STRING}|(?!{json_word})[^"])*+){json_word}'
+        up_to_word = rf'\G((?:{_STRING}|[^"ntf]++|(?!{json_word})[ntf])*+){json_word}'
         json_text = F.regexp_replace(json_text, up_to_word, f"$1{python_word}")
     return json_text
 

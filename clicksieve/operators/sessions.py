@@ -136,7 +136,8 @@ def click_gaps(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> D
     in_slice = Window.partitionBy(*slice_key).orderBy("event_time")
     previous_time = F.coalesce(F.lag("event_time").over(in_slice), "time_before")
     last_no = F.col("clicks_before") + F.sum("copies").over(in_slice)
-    numbered = moments.join(earlier_slices, slice_key).select(
+    # A merge join leaves the rows partitioned by slice, which is what their window needs.
+    numbered = moments.join(earlier_slices.hint("merge"), slice_key).select(
         *SESSION_KEY,
         "event_time",
         (last_no - F.col("copies") + 1).alias("first_no"),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +27,15 @@ def run_all_stages(
 
     Each stage reads what earlier ones saved in the output folder, and counts as finished only
     once all its outputs are published. Run again with the same folder to resume after a stop,
-    and with a new folder for new input or settings.
+    and with a new folder for new input.
+
+    Raises:
+        FileExistsError: The folder belongs to a run with another data folder or other settings.
     """
     output = Output(spark, output_dir)
     subscriber_responses = read_subscriber_pages(spark, data_dir)
     activity_responses = read_activity_pages(spark, data_dir)
+    _claim(output, {"data_dir": str(data_dir), **asdict(settings)})
 
     def active_list() -> DataFrame:
         return output.load_table(exports.ACTIVE_SUBSCRIBERS, SUBSCRIBERS)
@@ -69,3 +74,14 @@ def run_all_stages(
         run()
         progress.write_text(name, "")
     return output.load_table(scoring.BOT_SCORES, SCORES)
+
+
+def _claim(output: Output, arguments: dict) -> None:
+    """Record what a run was started with, so that a different one can't reuse its stages."""
+    try:
+        earlier = output.load_report("started_with")
+    except FileNotFoundError:
+        output.report("started_with", arguments)
+        return
+    if earlier != arguments:
+        raise FileExistsError(f"{output.folder.path} holds a run that was started with {earlier}")

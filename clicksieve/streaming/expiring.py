@@ -24,6 +24,8 @@ from clicksieve.streaming.queries import RoutedSink
 CLOSED_SESSIONS = schema(SESSIONS, open_counts=LONG, started_at=TIME, ended_at=TIME)
 
 _ON_TIME, _SET_ASIDE, _CLOSED = "on_time", "set_aside", "closed"
+# Watermarks begin in 1970, and pandas can hold no time beyond early 2262.
+_USABLE_YEARS = (1970, 2261)
 
 
 class ExpiringSessions:
@@ -62,12 +64,13 @@ class ExpiringSessions:
         return self._sessions.read(_CLOSED, CLOSED_SESSIONS)
 
     def set_aside(self) -> DataFrame:
-        """The events that came too late or have no time."""
+        """The events that came too late or have no usable time."""
         return self._events.read(_SET_ASIDE, EVENTS)
 
     def _with_watermark(self, events: DataFrame) -> DataFrame:
-        timed = events.withColumn("instant", as_utc_instant(F.col("event_time")))
-        return timed.withWatermark("instant", self._lateness)
+        time = F.col("event_time")
+        instant = F.when(F.year(time).between(*_USABLE_YEARS), as_utc_instant(time))
+        return events.withColumn("instant", instant).withWatermark("instant", self._lateness)
 
     def _sort_by_lateness(self, events: DataFrame) -> DataFrame:
         # Only a stateful function gets to see the watermark. This one keeps no state, so the
@@ -75,19 +78,27 @@ class ExpiringSessions:
         def mark(
             _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
-            watermark = pd.Timestamp(state.getCurrentWatermarkMs(), unit="ms")
             for frame in frames:
-                outcome = (frame["event_time"] > watermark).map({True: _ON_TIME, False: _SET_ASIDE})
+                is_on_time = frame["micros"] > state.getCurrentWatermarkMs() * 1000
+                outcome = is_on_time.map({True: _ON_TIME, False: _SET_ASIDE})
                 yield frame[EVENTS.names].assign(outcome=outcome)
 
-        groups = self._with_watermark(events).withColumn("group", F.spark_partition_id())
-        return groups.groupBy("group").applyInPandasWithState(
+        # The time travels as text, which survives pandas whatever its year.
+        rows = self._with_watermark(events).withColumns(
+            {
+                "event_time": F.col("event_time").cast(TEXT),
+                "micros": F.unix_micros("instant"),
+                "group": F.spark_partition_id(),
+            }
+        )
+        marked = rows.groupBy("group").applyInPandasWithState(
             mark,
-            outputStructType=schema(EVENTS, outcome=TEXT),
+            outputStructType=schema(rows.select(*EVENTS.names).schema, outcome=TEXT),
             stateStructType=schema(unused=BOOLEAN),
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        return marked.withColumn("event_time", F.col("event_time").cast(TIME))
 
     def _close_sessions(self, events: DataFrame) -> DataFrame:
         slices = (

@@ -1,5 +1,6 @@
 import pytest
 
+from clicksieve import Settings
 from clicksieve.plans import exports, scoring, sql, stages, training
 from clicksieve.schemas import SCORES
 from tests import by_hand
@@ -91,6 +92,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tmp_path, output,
     expected = [(BASE_ID + n, 20.0, int(n % 3 == 0)) for n in range(1, 60)]
     assert_same_rows(scores.select("subscriber_id", "ctor", "bot_score"), expected)
     assert output.load_report(exports.ELIGIBLE_ACTIVITY)["logs_unfinished"] == 0
+    with pytest.raises(FileExistsError, match="'seed': 42"):
+        stages.run_all_stages(spark, data, output.folder.path, settings=Settings(seed=1))
 
 
 def test_untrainable_label_sets_do_not_stop_the_run(spark, tmp_path, output):

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,10 +123,12 @@ def test_idle_sessions_close_and_late_events_are_set_aside(deliver, output):
     slightly_late = session(1, "A", opens=[10], clicks=[60.5])
     second_visit = session(1, "A", opens=[5 * HOUR], clicks=[5 * HOUR + 9] * 2)
     too_late = session(1, "A", opens=[None], clicks=[31])
+    too_late += [event(1, "opens", 0, created_at=time) for time in (datetime.min, datetime.max)]
 
     assert deliver(job(), first_visit).current().isEmpty()
     deliver(job(), slightly_late + second_visit)
     done = deliver(job(), too_late + session(2, "A", opens=[9 * HOUR]))
     closed = by_hand.sessions(first_visit + slightly_late) + by_hand.sessions(second_visit)
     assert_same_rows(done.current().select(*SESSIONS.names), closed)
-    assert_same_rows(done.set_aside().select("event_time"), [(None,), (at(31),)])
+    set_aside = done.set_aside().select("event_time")
+    assert_same_rows(set_aside, [(row["created_at"],) for row in too_late])
