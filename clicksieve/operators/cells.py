@@ -27,6 +27,8 @@ _CORE_RADIUS = 0.01
 # in three dimensions have at most 125 directions each.
 _MAX_CELLS_PER_CENTER = 7000
 
+_LAYOUTS = "array<struct<layout: int, centers: array<array<double>>, core: double>>"
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -46,14 +48,17 @@ class Cells:
     inertia: float
 
 
-def nearest_center(point: Column, centers: Column, dimensions: int) -> Column:
-    """The index of the centre nearest to a point, the first on a tie."""
+def with_nearest_center(rows: DataFrame, most_centers: int, dimensions: int) -> DataFrame:
+    """Add ``cluster``: which of a row's ``centers`` is nearest to its ``point``, first on a tie."""
 
-    def distance_and_index(center: Column, index: Column) -> Column:
-        offsets = [point[axis] - center[axis] for axis in range(dimensions)]
-        return F.struct(sum(offset * offset for offset in offsets), index.alias("index"))
+    # Spelt out centre by centre, because a lambda over the array would not be compiled.
+    def square(center: int) -> str:
+        terms = (f"pow(point[{n}] - get(centers, {center})[{n}], 2)" for n in range(dimensions))
+        return " + ".join(terms)
 
-    return F.array_min(F.transform(centers, distance_and_index))["index"]
+    squares = F.array(*[F.expr(square(center)) for center in range(most_centers)])
+    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
+    return rows.withColumn("_squares", squares).select(*rows.columns, nearest.alias("cluster"))
 
 
 def condense(
@@ -67,15 +72,15 @@ def condense(
         {"layout": key, "centers": centers.tolist(), "core": _CORE_RADIUS * math.sqrt(square or 1)}
         for key, (centers, square) in layouts.items()
     ]
-    layout_type = "array<struct<layout: int, centers: array<array<double>>, core: double>>"
     axes = range(len(described[0]["centers"][0]))
     point, centers, weight = F.col("point"), F.col("centers"), F.col("weight")
     offsets = [F.col(f"offset_{axis}") for axis in axes]
     square = sum(offset * offset for offset in offsets)
     radius = F.greatest(F.sqrt(square), "core")
+    per_layout = points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _LAYOUTS)))
+    sizes = [len(layout["centers"]) for layout in described]
     cells = (
-        points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), layout_type)))
-        .withColumn("cluster", nearest_center(point, centers, len(axes)))
+        with_nearest_center(per_layout, max(sizes), len(axes))
         .withColumns({f"offset_{n}": point[n] - centers[F.col("cluster")][n] for n in axes})
         .groupBy(
             "layout",
@@ -85,9 +90,8 @@ def condense(
         )
         .agg(F.array(*[F.sum(weight * term) for term in [1.0, square, *offsets]]).alias("sums"))
     )
-    most = _MAX_CELLS_PER_CENTER * sum(len(layout["centers"]) for layout in described)
     found = defaultdict(list)
-    for cell in sorted(collect_small(cells, most)):
+    for cell in sorted(collect_small(cells, _MAX_CELLS_PER_CENTER * sum(sizes))):
         found[cell.layout].append([cell.cluster, *cell.sums])
     return {key: _from_sums(layouts[key][0], np.array(rows)) for key, rows in found.items()}
 

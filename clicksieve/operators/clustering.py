@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
-from clicksieve.operators.cells import nearest_center
+from clicksieve.operators.cells import with_nearest_center
 from clicksieve.operators.features import feature_quantiles
 from clicksieve.operators.kmeans import fit_kmeans
 from clicksieve.schemas import CLICK_COUNT, CLICK_GAP, EARLY_CLICK_SHARE, FEATURE_NAMES
@@ -37,7 +37,9 @@ def robust_scale(features: DataFrame) -> DataFrame:
 def distinct_points(scaled: DataFrame) -> DataFrame:
     """Store each ``point`` once, with its ``weight``. All who never click share one point."""
     counted = scaled.groupBy(*AXES).agg(F.count("*").alias("weight"))
-    return materialize(counted.select(F.array(*AXES).alias("point"), "weight"))
+    points = counted.select(F.array(*AXES).alias("point"), "weight")
+    # A point takes far longer to cluster than to read, so every core gets a file, however small.
+    return materialize(points.repartition(scaled.sparkSession.sparkContext.defaultParallelism))
 
 
 def with_bot_cluster(features: DataFrame, settings: Settings) -> DataFrame:
@@ -52,8 +54,11 @@ def with_bot_cluster(features: DataFrame, settings: Settings) -> DataFrame:
     if not clusterings:
         unknown = F.lit(None).cast("int")
         return features.withColumns({"kmeans_label": unknown, "kmeans_bot": unknown})
-    label = nearest_center(F.array(*AXES), F.lit(clusterings[2].centers.tolist()), len(AXES))
-    labelled = scaled.withColumn("kmeans_label", label).drop(*AXES)
+    centers = F.lit(clusterings[2].centers.tolist())
+    placed = scaled.withColumns({"point": F.array(*AXES), "centers": centers})
+    labelled = with_nearest_center(placed, 2, len(AXES)).select(
+        *features.columns, F.col("cluster").alias("kmeans_label")
+    )
     is_bot = F.col("kmeans_label") == bot_cluster_label(labelled, "kmeans_label")
     return labelled.withColumn("kmeans_bot", is_bot.cast("int"))
 

@@ -23,8 +23,7 @@ def mean_silhouettes(points: DataFrame, clusterings: Mapping[int, Cells]) -> dic
     """For each k, the mean score of the rows of ``point`` and ``weight`` that were clustered."""
     if not clusterings:
         return {}
-    context = points.sparkSession.sparkContext
-    summaries = context.broadcast(
+    summaries = points.sparkSession.sparkContext.broadcast(
         {
             k: (c.centers, c.mean, c.spread, np.eye(len(c.centers))[c.cluster] * c.weight[:, None])
             for k, c in clusterings.items()
@@ -60,9 +59,7 @@ def mean_silhouettes(points: DataFrame, clusterings: Mapping[int, Cells]) -> dic
                 yield pa.record_batch({"k": [k], "total": [total], "weight": [weights.sum()]})
 
     try:
-        # A point takes far longer to score than to read, so small files are spread out first.
-        spread_out = points.repartition(context.defaultParallelism)
-        sums = spread_out.mapInArrow(score_sums, "k long, total double, weight long")
+        sums = points.mapInArrow(score_sums, "k long, total double, weight long")
         means = sums.groupBy("k").agg(F.sum("total") / F.sum("weight"))
         return dict(collect_small(means, len(clusterings)))
     finally:

@@ -19,7 +19,10 @@ from clicksieve.operators.joins import join_lookup
 BAD_HEADER, BAD_SHAPE, BAD_VALUE, ACCEPTED = "bad_header", "bad_shape", "bad_value", "accepted"
 OUTCOMES = [BAD_HEADER, BAD_SHAPE, BAD_VALUE, ACCEPTED]
 
-_FIELD_AND_COMMA = r'\G((?:"[^"]*")++|[^",]*+),'
+_QUOTED = r'(?<=")[^"]*(?:""[^"]*)*+(?=",)'
+_BARE = r'(?<!")[^",]*(?=,)'
+_END_MARK = r'(?<!")"\z'
+_FIELD = rf'\G(?:"(?!\z))?+({_QUOTED}|{_BARE}|{_END_MARK})"?+,?+'
 
 
 def validate_lines(lines: DataFrame, columns: StructType, required: Sequence[str]) -> DataFrame:
@@ -32,7 +35,7 @@ def validate_lines(lines: DataFrame, columns: StructType, required: Sequence[str
     """
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     split = _with_fields(join_lookup(records, _layouts(lines, columns), ["file_id"], "left"))
-    texts = [_unquote(F.get("fields", F.col(f"at_{name}"))).alias(name) for name in columns.names]
+    texts = [_text(F.get("fields", F.col(f"at_{name}"))).alias(name) for name in columns.names]
     problem = F.when(F.isnull("width"), BAD_HEADER).when(
         ~_is_well_quoted() | (F.size("fields") != F.col("width")), BAD_SHAPE
     )
@@ -52,28 +55,31 @@ def validate_lines(lines: DataFrame, columns: StructType, required: Sequence[str
 def _layouts(lines: DataFrame, columns: StructType) -> DataFrame:
     """For each file with a sound header: its ``width`` and where each column stands."""
     headers = _with_fields(lines.where("line_no = 1")).where(_is_well_quoted())
-    named = headers.withColumn("names", F.transform("fields", _unquote))
     occurs_once = [
-        F.size(F.array_remove("names", name)) == F.size("names") - 1 for name in columns.names
+        F.size(F.array_remove("fields", name)) == F.size("fields") - 1 for name in columns.names
     ]
     places = [
-        (F.array_position("names", name) - 1).cast("int").alias(f"at_{name}")
+        (F.array_position("fields", name) - 1).cast("int").alias(f"at_{name}")
         for name in columns.names
     ]
-    sound = named.where(reduce(and_, occurs_once))
-    return sound.select("file_id", F.size("names").alias("width"), *places)
+    sound = headers.where(reduce(and_, occurs_once))
+    return sound.select("file_id", F.size("fields").alias("width"), *places)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the line's ``fields`` as written, up to the first misplaced quote."""
-    terminated = F.concat("line", F.lit(","))
-    return lines.withColumn("fields", F.regexp_extract_all(terminated, F.lit(_FIELD_AND_COMMA), 1))
+    """Add the line's ``fields`` without their outer quotes, followed by an end mark.
+
+    The mark is a lone quote, which no field can be. Matching stops at the first misplaced quote,
+    so only a sound line gets as far as the mark.
+    """
+    fields = F.regexp_extract_all(F.concat("line", F.lit(',"')), F.lit(_FIELD), 1)
+    # The generator keeps a filter on the fields from being pushed down and run on every line.
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 def _is_well_quoted() -> Column:
-    return F.array_join("fields", ",") == F.col("line")
+    return F.try_element_at("fields", F.lit(-1)).eqNullSafe('"')
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _text(field: Column) -> Column:
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

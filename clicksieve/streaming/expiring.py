@@ -26,6 +26,7 @@ CLOSED_SESSIONS = schema(SESSIONS, open_counts=LONG, started_at=TIME, ended_at=T
 _ON_TIME, _SET_ASIDE, _CLOSED = "on_time", "set_aside", "closed"
 # Watermarks begin in 1970, and pandas can hold no time beyond early 2262.
 _USABLE_YEARS = (1970, 2261)
+_ROWS_PER_GROUP = 10_000
 
 
 class ExpiringSessions:
@@ -88,7 +89,7 @@ class ExpiringSessions:
             {
                 "event_time": F.col("event_time").cast(TEXT),
                 "micros": F.unix_micros("instant"),
-                "group": F.spark_partition_id(),
+                "group": F.floor(F.monotonically_increasing_id() / _ROWS_PER_GROUP),
             }
         )
         marked = rows.groupBy("group").applyInPandasWithState(

@@ -1,6 +1,9 @@
 """The exports here, the damaged lines included, are made up for the tests."""
 
+import csv
+import re
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -71,6 +74,16 @@ def test_each_record_gets_the_first_outcome_that_applies(spark):
     assert_same_rows(checked.select("line", "outcome"), list(OUTCOME_OF_LINE.items()))
 
 
+def test_every_short_line_is_split_like_pythons_reader(spark):
+    lines = ["".join(chars) for size in range(1, 8) for chars in product('a",', repeat=size)]
+    field = '("([^"]|"")*"|[^",]*)'
+    sound = [line for line in lines if re.fullmatch(f"{field},{field}", line)]
+    expected = [(line, *[cell or None for cell in next(csv.reader([line]))]) for line in sound]
+    rows = table(spark, CSV_LINES, [(1, n, line) for n, line in enumerate(["x,y", *lines], 1)])
+    checked = validate_lines(rows, schema(x=TEXT, y=TEXT), required=[])
+    assert_same_rows(checked.where("outcome != 'bad_shape'").select("line", "x", "y"), expected)
+
+
 def test_each_file_is_read_through_its_own_header(spark):
     checked = validate(
         spark,
