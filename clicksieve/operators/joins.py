@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clicksieve.schemas import TEXT
 
@@ -62,9 +63,11 @@ def _salted_join(
 
 
 def _size_in_bytes(df: DataFrame) -> int:
-    """Roughly what a hash table of ``df`` takes, if only its text columns vary in length."""
+    """Roughly what a hash table of ``df`` takes, if it holds scalars and arrays of numbers."""
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(df.columns))
     for field in df.schema:
         if field.dataType == TEXT:
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_FIELD
     return df.agg(F.sum(size)).first()[0] or 0

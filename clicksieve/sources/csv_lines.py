@@ -6,15 +6,14 @@ each file's columns are bound through its own header.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from clicksieve.functions.parsing import parse_value
 from clicksieve.operators.joins import join_lookup
+from clicksieve.schemas import TEXT
 
 BAD_HEADER, BAD_SHAPE, BAD_VALUE, ACCEPTED = "bad_header", "bad_shape", "bad_value", "accepted"
 OUTCOMES = [BAD_HEADER, BAD_SHAPE, BAD_VALUE, ACCEPTED]
@@ -35,35 +34,29 @@ def validate_lines(lines: DataFrame, columns: StructType, required: Sequence[str
     """
     records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     split = _with_fields(join_lookup(records, _layouts(lines, columns), ["file_id"], "left"))
-    texts = [_text(F.get("fields", F.col(f"at_{name}"))).alias(name) for name in columns.names]
     problem = F.when(F.isnull("width"), BAD_HEADER).when(
         ~_is_well_quoted() | (F.size("fields") != F.col("width")), BAD_SHAPE
     )
-    bound = split.select(*lines.columns, problem.alias("_problem"), F.struct(*texts).alias("_text"))
-
-    text = F.col("_text")
-    typed = bound.withColumns({f.name: parse_value(text[f.name], f.dataType) for f in columns})
-    unfit = [
-        F.when(F.isnull(name) & (text[name].isNotNull() | (name in required)), name)
-        for name in columns.names
-    ]
-    checked = typed.withColumn("bad_column", F.when(F.isnull("_problem"), F.coalesce(*unfit)))
+    raw = [F.get("fields", F.get("places", n)).alias(f"_{f.name}") for n, f in enumerate(columns)]
+    bound = split.select(*lines.columns, problem.alias("_problem"), *raw)
+
+    typed = bound.withColumns({f.name: _value(F.col(f"_{f.name}"), f.dataType) for f in columns})
+    first_unfit = F.when(F.isnotnull("_problem"), F.lit(None).cast(TEXT))
+    for name in [f.name for f in columns if f.dataType != TEXT or f.name in required]:
+        needs_value = (F.col(f"_{name}") != "") | (name in required)
+        first_unfit = first_unfit.when(needs_value & F.isnull(name), name)
+    checked = typed.withColumn("bad_column", first_unfit)
     outcome = F.coalesce("_problem", F.when(F.isnull("bad_column"), ACCEPTED).otherwise(BAD_VALUE))
     return checked.select(*lines.columns, outcome.alias("outcome"), "bad_column", *columns.names)
 
 
 def _layouts(lines: DataFrame, columns: StructType) -> DataFrame:
-    """For each file with a sound header: its ``width`` and where each column stands."""
+    """For each file with a sound header: its ``width`` and the ``places`` of the columns."""
     headers = _with_fields(lines.where("line_no = 1")).where(_is_well_quoted())
-    occurs_once = [
-        F.size(F.array_remove("fields", name)) == F.size("fields") - 1 for name in columns.names
-    ]
-    places = [
-        (F.array_position("fields", name) - 1).cast("int").alias(f"at_{name}")
-        for name in columns.names
-    ]
-    sound = headers.where(reduce(and_, occurs_once))
-    return sound.select("file_id", F.size("fields").alias("width"), *places)
+    names, width = F.lit(columns.names), F.size("fields")
+    each_once = F.forall(names, lambda name: F.size(F.array_remove("fields", name)) == width - 1)
+    places = F.transform(names, lambda name: F.array_position("fields", name).cast("int") - 1)
+    return headers.where(each_once).select("file_id", width.alias("width"), places.alias("places"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -81,5 +74,7 @@ def _is_well_quoted() -> Column:
     return F.try_element_at("fields", F.lit(-1)).eqNullSafe('"')
 
 
-def _text(field: Column) -> Column:
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+def _value(field: Column, data_type: DataType) -> Column:
+    if data_type == TEXT:
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return parse_value(field, data_type)

@@ -26,7 +26,7 @@ CLOSED_SESSIONS = schema(SESSIONS, open_counts=LONG, started_at=TIME, ended_at=T
 _ON_TIME, _SET_ASIDE, _CLOSED = "on_time", "set_aside", "closed"
 # Watermarks begin in 1970, and pandas can hold no time beyond early 2262.
 _USABLE_YEARS = (1970, 2261)
-_ROWS_PER_GROUP = 10_000
+_GROUPS_PER_PARTITION = 16
 
 
 class ExpiringSessions:
@@ -89,10 +89,11 @@ class ExpiringSessions:
             {
                 "event_time": F.col("event_time").cast(TEXT),
                 "micros": F.unix_micros("instant"),
-                "group": F.floor(F.monotonically_increasing_id() / _ROWS_PER_GROUP),
+                "source": F.spark_partition_id(),
+                "share": F.pmod(F.hash(*EVENTS.names), F.lit(_GROUPS_PER_PARTITION)),
             }
         )
-        marked = rows.groupBy("group").applyInPandasWithState(
+        marked = rows.groupBy("source", "share").applyInPandasWithState(
             mark,
             outputStructType=schema(rows.select(*EVENTS.names).schema, outcome=TEXT),
             stateStructType=schema(unused=BOOLEAN),
