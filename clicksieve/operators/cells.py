@@ -12,9 +12,11 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.small import collect_small
@@ -48,15 +50,13 @@ class Cells:
     inertia: float
 
 
-def with_nearest_center(rows: DataFrame, most_centers: int, dimensions: int) -> DataFrame:
+def with_nearest_center(rows: DataFrame, dimensions: int) -> DataFrame:
     """Add ``cluster``: which of a row's ``centers`` is nearest to its ``point``, first on a tie."""
 
-    # Spelt out centre by centre, because a lambda over the array would not be compiled.
-    def square(center: int) -> str:
-        terms = (f"pow(point[{n}] - get(centers, {center})[{n}], 2)" for n in range(dimensions))
-        return " + ".join(terms)
+    def square(center: Column) -> Column:
+        return reduce(add, [(F.col("point")[n] - center[n]) ** 2 for n in range(dimensions)])
 
-    squares = F.array(*[F.expr(square(center)) for center in range(most_centers)])
+    squares = F.transform("centers", square)
     nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
     return rows.withColumn("_squares", squares).select(*rows.columns, nearest.alias("cluster"))
 
@@ -78,9 +78,8 @@ def condense(
     square = sum(offset * offset for offset in offsets)
     radius = F.greatest(F.sqrt(square), "core")
     per_layout = points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _LAYOUTS)))
-    sizes = [len(layout["centers"]) for layout in described]
     cells = (
-        with_nearest_center(per_layout, max(sizes), len(axes))
+        with_nearest_center(per_layout, len(axes))
         .withColumns({f"offset_{n}": point[n] - centers[F.col("cluster")][n] for n in axes})
         .groupBy(
             "layout",
@@ -90,8 +89,9 @@ def condense(
         )
         .agg(F.array(*[F.sum(weight * term) for term in [1.0, square, *offsets]]).alias("sums"))
     )
+    most = _MAX_CELLS_PER_CENTER * sum(len(layout["centers"]) for layout in described)
     found = defaultdict(list)
-    for cell in sorted(collect_small(cells, _MAX_CELLS_PER_CENTER * sum(sizes))):
+    for cell in sorted(collect_small(cells, most)):
         found[cell.layout].append([cell.cluster, *cell.sums])
     return {key: _from_sums(layouts[key][0], np.array(rows)) for key, rows in found.items()}
 

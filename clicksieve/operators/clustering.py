@@ -56,7 +56,7 @@ def with_bot_cluster(features: DataFrame, settings: Settings) -> DataFrame:
         return features.withColumns({"kmeans_label": unknown, "kmeans_bot": unknown})
     centers = F.lit(clusterings[2].centers.tolist())
     placed = scaled.withColumns({"point": F.array(*AXES), "centers": centers})
-    labelled = with_nearest_center(placed, 2, len(AXES)).select(
+    labelled = with_nearest_center(placed, len(AXES)).select(
         *features.columns, F.col("cluster").alias("kmeans_label")
     )
     is_bot = F.col("kmeans_label") == bot_cluster_label(labelled, "kmeans_label")
