@@ -7,13 +7,15 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.sources.folder import Folder, OwnFolder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _scratch_folders: dict[str, OwnFolder] = {}
 _creating = threading.Lock()
 
@@ -40,9 +42,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later passes read only the columns they need, and joins are planned from the true size.
     """
-    path = f"{_scratch_folder(df.sparkSession).path}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(_scratch_folder(df.sparkSession), df)
+
+
+@contextlib.contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a :func:`materialize` whose tables are removed when the block ends."""
+    folder = _scratch_folder(spark).make(uuid.uuid4().hex)
+    try:
+        yield functools.partial(_store, folder)
+    finally:
+        _remove_if_reachable(folder)
 
 
 @contextlib.contextmanager
@@ -54,6 +64,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _store(folder: OwnFolder, df: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _scratch_folder(spark: SparkSession) -> OwnFolder:
     root = shared_root(spark)
     with _creating:
