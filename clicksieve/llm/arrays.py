@@ -8,16 +8,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
+STEM_CHARS = 4
 
 
 class Words(NamedTuple):
     """The words of several texts, one text after the other.
 
     Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``. ``starts`` and ``ends``
-    count code points from the beginning of a word's own text.
+    count code points from the beginning of a word's own text. ``stems`` hashes only a word's
+    first characters, which its inflected forms share.
     """
 
     hashes: np.ndarray
+    stems: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
@@ -75,6 +78,19 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return grams
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+
+
+def look_up(points: np.ndarray, value_of: Callable[[str], int]) -> np.ndarray:
+    """A number for each code point, asking ``value_of`` once per distinct character."""
+    table = np.zeros(points.max() + 1, np.int32)
+    table[points] = 1
+    present = np.flatnonzero(table)
+    table[present] = [value_of(chr(point)) for point in present.tolist()]
+    return table[points]
+
+
 def letters_and_digits(character: str) -> str:
     """A ``fold`` for :func:`split_words` that ignores case and punctuation."""
     return character.casefold()[0] if character.isalnum() else ""
@@ -87,20 +103,21 @@ def split_words(texts: Sequence[str], fold: Callable[[str], str]) -> Words:
         fold: Gives the character that another one counts as, or nothing if it separates words.
             A space must separate.
     """
-    points = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32).astype(np.intp)
-    table = np.bincount(points)
-    for point in np.flatnonzero(table).tolist():
-        folded = fold(chr(point))
-        table[point] = ord(folded) + 1 if folded else 0
-    symbols = table[points]
+
+    def symbol(character: str) -> int:
+        return ord(folded) + 1 if (folded := fold(character)) else 0
+
+    symbols = look_up(code_points(f" {' '.join(texts)} "), symbol)
     inside = symbols != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
     placed = scramble(symbols[inside] + (ranges(0, lengths) << 21))
-    hashes = np.add.reduceat(placed, np.cumsum(lengths) - lengths)
+    sums, firsts = np.cumulative_sum(placed, include_initial=True), np.cumsum(lengths) - lengths
+    hashes = sums[firsts + lengths] - sums[firsts]
+    stems = ~(sums[firsts + lengths.clip(max=STEM_CHARS)] - sums[firsts])
 
     origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
     bounds = np.searchsorted(starts, origins)
     origin = np.repeat(origins[:-1], np.diff(bounds))
-    return Words(hashes, starts - origin, ends - origin, bounds)
+    return Words(hashes, stems, starts - origin, ends - origin, bounds)

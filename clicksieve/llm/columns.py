@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+ROW_KEY = ["id_hash", "text_hash"]
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -15,7 +16,15 @@ def text_or_empty(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Splitting at one plain character is several times faster than matching a pattern.
+    for other in WHITE_SPACE[1:]:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def row_key() -> dict[str, Column]:
+    """The columns of ``ROW_KEY``, which find a row again even if its id is null or repeated."""
+    return {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64(text_or_empty())}
 
 
 def fingerprint(text: Column) -> Column:
@@ -39,8 +48,6 @@ def pack(df: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The columns that :func:`pack` put aside, then ``results``, which replace any namesakes."""
-    kept = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
-    return packed.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    names = packed.schema["row"].dataType.names
+    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return packed.select(*(own | {name: c.alias(name) for name, c in results.items()}).values())

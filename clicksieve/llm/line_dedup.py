@@ -5,13 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.columns import WHITE_SPACE, bind, pack, text_or_empty, unpack
+from clicksieve.llm.columns import ROW_KEY, WHITE_SPACE, bind, pack, row_key, text_or_empty, unpack
 from clicksieve.llm.skew import join_pieces, pieces_seen
 from clicksieve.operators.joins import join_lookup
 from clicksieve.sources.scratch import materialize, workspace
 
 _LINE = ["line_hash", "line_check"]
-_ROW = ["id_hash", "text_hash"]
 
 
 def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -25,12 +24,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5
     of any columns of those names. A null or empty text is one empty line. Rows with the same
     ``doc_id`` count as one document. A row without an id counts as none, and loses shared lines.
     """
-    rows = pack(
-        docs,
-        doc_id=F.col("doc_id"),
-        id_hash=F.xxhash64("doc_id"),
-        text_hash=F.xxhash64(text_or_empty()),
-    )
+    rows = pack(docs, doc_id=F.col("doc_id"), **row_key())
     lines = F.split(text_or_empty("row.text"), "\n")
     with workspace(docs.sparkSession) as store:
         hashed = store(_hash_lines(rows, lines, min_chars))
@@ -38,7 +32,7 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     return unpack(
-        join_lookup(rows, drops, _ROW, "left"),
+        join_lookup(rows, drops, ROW_KEY, "left"),
         text=bind(lines, lambda own: _join_except(own, dropped)),
         n_lines=F.size(lines).cast("long"),
         n_dropped=F.size(dropped).cast("long"),
@@ -46,12 +40,12 @@ def drop_shared_lines(docs: DataFrame, *, min_chars: int = 40, min_docs: int = 5
 
 
 def _hash_lines(rows: DataFrame, lines: Column, min_chars: int) -> DataFrame:
-    exploded = rows.select("doc_id", *_ROW, F.posexplode(lines).alias("position", "line"))
+    exploded = rows.select("doc_id", *ROW_KEY, F.posexplode(lines).alias("position", "line"))
     stripped = exploded.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
     keyed = stripped.where(F.length("line") >= min_chars).withColumn("key", _lower_ascii("line"))
     return keyed.select(
         "doc_id",
-        *_ROW,
+        *ROW_KEY,
         "position",
         F.xxhash64("key").alias("line_hash"),
         F.xxhash64(F.lit(1), "key").alias("line_check"),
@@ -66,7 +60,7 @@ def _dropped_positions(hashed: DataFrame, min_docs: int) -> DataFrame:
     )
     shared = join_pieces(hashed, counted.where(F.col("holders") >= min_docs), _LINE, "doc_id")
     lost = shared.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-    return lost.groupBy(*_ROW).agg(F.collect_set("position").alias("dropped"))
+    return lost.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("dropped"))
 
 
 def _lower_ascii(name: str) -> Column:

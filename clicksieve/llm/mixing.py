@@ -22,9 +22,7 @@ from clicksieve.sources.scratch import materialize, workspace
 MAX_SOURCES = 200_000
 
 _BISECTIONS = 60
-_QUOTAS = (
-    "source_key string, weight double, epochs double, blocks long, full_epochs long, rest long"
-)
+_QUOTAS = "source_key string, weight double, blocks long, full_epochs long, rest long"
 
 
 class Mixture(NamedTuple):
@@ -70,13 +68,14 @@ def mix_sources(
     max_epochs: float = 4.0,
     tokens: Column | None = None,
     seed: int = 0,
+    describe: bool = True,
 ) -> DataFrame:
     """One row per use of a document, so that each ``source`` has its weight in tokens.
 
     A source misses its part of the budget by at most half a document. The rows keep their
     columns and get these, in place of any namesakes: ``n_tokens``, the source's ``weight``, the
-    pass ``epoch`` from 0, ``block``, and ``position``, by which the blocks of all sources sort
-    into one evenly interleaved stream.
+    pass ``epoch`` from 0, ``block``, and ``position`` between 0 and 1, by which the blocks of
+    all sources sort into one evenly interleaved stream.
 
     Rows without a source form a source of their own. A null or empty text has no tokens and
     goes along with its block, and a source without any tokens is passed on once with weight 0.
@@ -89,6 +88,7 @@ def mix_sources(
             halfway from the corpus's own entropy to that.
         max_epochs: How many times a source may be read. This goes before the entropy.
         tokens: A row's tokens, such as a column of ``count_tokens``; by default its words.
+        describe: If false, no column is added or replaced.
     """
     tokens = F.size(words_of(text_or_empty())) if tokens is None else tokens
     rows = pack(
@@ -108,11 +108,14 @@ def mix_sources(
     last_pass = F.struct(_turn(seed, "full_epochs").alias("turn"), "draw") <= F.col("stop")
     uses = (F.col("full_epochs") + F.when(last_pass, 1).otherwise(0)).cast("int")
     used = planned.withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
-    progress = F.col("epoch") + _turn(seed, "epoch") / 2.0**64 + 0.5
+    if not describe:
+        return unpack(used)
+    progress = F.col("epoch") + _fraction(_turn(seed, "epoch"))
+    length = F.col("full_epochs") + F.coalesce(_fraction(F.col("stop.turn")), F.lit(0))
     return unpack(
         used,
         **{name: F.col(name) for name in ("n_tokens", "weight", "epoch", "block")},
-        position=progress / F.col("epochs"),
+        position=progress / length,
     )
 
 
@@ -136,14 +139,14 @@ def _quotas(
     """
     totals = counts.groupBy("source_key").agg(F.count("*"), F.sum("n_tokens"))
     sources = sorted(collect_small(totals, MAX_SOURCES))
-    quotas = [(key, 0.0, 1.0, 1, 1, 0) for key, _, size in sources if not size]
+    quotas = [(key, 0.0, 1, 1, 0) for key, _, size in sources if not size]
     if filled := [source for source in sources if source[2]]:
         sizes = np.array([size for _, _, size in filled])
         budget = int(sizes.sum()) if budget is None else budget
         weights = choose_mixture(sizes, budget, target_entropy, max_epochs).weights.tolist()
         for (key, docs, size), weight in zip(filled, weights, strict=True):
             passes = divmod(round(weight * budget), size)
-            quotas.append((key, weight, weight * budget / size, math.isqrt(docs), *passes))
+            quotas.append((key, weight, math.isqrt(docs), *passes))
     return small_table(counts.sparkSession, quotas, StructType.fromDDL(_QUOTAS))
 
 
@@ -152,6 +155,11 @@ def _turn(seed: int, epoch: str) -> Column:
     return F.xxhash64(F.lit(seed), "source_key", F.col(epoch).cast("long"), "block")
 
 
+def _fraction(turn: Column) -> Column:
+    """How far into its pass a block's turn comes."""
+    return turn / 2.0**64 + 0.5
+
+
 def _stops(counts: DataFrame, seed: int) -> DataFrame:
     """Per source, the last block and document that its unfinished pass takes."""
     turns = counts.where("rest > 0").withColumn("turn", _turn(seed, "full_epochs"))

@@ -47,7 +47,7 @@ RULES = (
         lambda m: (m["n_dup_lines"] >= 3) & (10 * m["n_dup_lines"] > 3 * m["n_lines"]),
     ),
     Rule("word_length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 12 * m["n_words"])),
-    Rule("few_letters", lambda m: 2 * m["n_letters"] < m["word_chars"]),
+    Rule("few_letters", lambda m: 2 * m["n_non_letters"] > m["word_chars"]),
     Rule("shouting", lambda m: 5 * m["n_capitals"] > 2 * m["word_chars"]),
 )
 
@@ -63,9 +63,9 @@ def measures(text: Column, words: Column) -> dict[str, Column]:
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
-        "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
+        "n_symbols": _length_without(text, "[^#*$%&|<>]+"),
+        "n_non_letters": _length_without(text, r"[a-z\x20\x09-\x0D\p{L}\p{M}]+"),
+        "n_capitals": _length_without(text, r"\P{Lu}+"),
         "n_lines": F.size(lines),
         "n_dup_lines": bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
         "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
@@ -168,23 +168,41 @@ def first_rejection(cascade: Sequence[Rule], known: Mapping[str, Column]) -> Col
     )
 
 
+def _length_without(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, ""))
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones lie side by side."""
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda at: F.struct(
-            F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"),
-            at.alias("at"),
-        ),
+    """Sort the three-word windows, so that equal ones lie side by side.
+
+    All windows are sorted as numbers that hold a hash and a place. Only those with equal hashes
+    are sorted again as text, which is much slower and makes the count exact.
+    """
+
+    def phrase(at: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, at, 3))
+
+    hashed = F.transform(
+        F.sequence(F.lit(1), F.size(words) - 2),
+        lambda at: F.shiftleft(F.xxhash64(phrase(at)), 32).bitwiseOR(at),
+    )
+    suspects = F.transform(
+        _with_twins(hashed, lambda packed: F.shiftright(packed, 32)),
+        lambda packed: packed.bitwiseAND(2**32 - 1).cast("int"),
     )
+    spelled = F.transform(suspects, lambda at: F.struct(phrase(at).alias("phrase"), at.alias("at")))
+    repeated = _with_twins(spelled, lambda window: window["phrase"])["at"]
+    covered = F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))
+    return F.size(F.array_distinct(covered))
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda window, place: (window["phrase"] == F.get(ordered, place - 1)["phrase"])
-            | (window["phrase"] == F.get(ordered, place + 1)["phrase"]),
-        )
-        places = F.transform(repeated["at"], lambda at: F.array(at, at + 1, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    return bind(F.sort_array(windows), covered)
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, is also that of another."""
+    return bind(
+        F.sort_array(items),
+        lambda ordered: F.filter(
+            ordered,
+            lambda item, place: (key(item) == key(F.get(ordered, place - 1)))
+            | (key(item) == key(F.get(ordered, place + 1))),
+        ),
+    )

@@ -4,15 +4,21 @@ The folder holds Parquet tables: ``documents`` (doc_id, text, source), ``labels`
 toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.llm import quality
 from clicksieve.llm.columns import text_or_empty
+from clicksieve.llm.decontamination import find_leaks
+from clicksieve.llm.html_extraction import extract_main_text, train_extractor
 from clicksieve.llm.line_dedup import drop_shared_lines
 from clicksieve.llm.mixing import mix_sources
+from clicksieve.llm.near_dedup import find_near_duplicates
+from clicksieve.llm.personal_data import DISCOVERED, SEED_FORMS, find_personal_data
 from clicksieve.llm.sharding import assign_shards, stored_size
+from clicksieve.llm.shingles import Similarity
 from clicksieve.llm.token_counts import count_tokens
+from clicksieve.llm.toxicity import score_severity, train_severity
 
 SHARDS = 16
 CONTEXT_TOKENS = 1024
@@ -73,3 +79,64 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per use of a document in a mixture as large as the corpus, with flatter sources."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, by an extractor trained on a sample of the same pages."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, train_extractor(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and the closest one's word edits."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    per_doc = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.min("edits").alias("fewest_edits")
+    )
+    return (
+        docs.select("doc_id")
+        .join(per_doc, "doc_id", "left")
+        .fillna({"n_items": 0})
+        .select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "fewest_edits")
+    )
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, from 0 (harmless) to 2 (much abuse), and the verdict.
+
+    The labels only say toxic or not, so the toxic ones are split into two grades for training.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels")
+    return score_severity(docs, train_severity(docs, labels, "toxic", split_flags=True))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 85% of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, Similarity(words=3, percent=85))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, joined by commas.
+
+    The counts and ``base_sha256`` cover the spans that are recognised by their form alone.
+    """
+
+    def count(kind: str) -> Column:
+        own = F.filter("spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def spell(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    seeds = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count, SEED_FORMS),
+        F.sha2(spell(seeds), 256).alias("base_sha256"),
+        spell(F.col("spans")).alias("spans"),
+    )

@@ -8,24 +8,29 @@ and their surviving symbols are their tokens.
 
 import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from clicksieve.llm.arrays import chunks, run_starts
+from clicksieve.llm.arrays import chunks, code_points, look_up, run_starts
 from clicksieve.llm.columns import text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The pattern by which byte-level BPE vocabularies cut text before merging.
-_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Byte-level BPE keeps these endings together with an apostrophe before them.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# A character of each kind that forms pre-tokens: letters, numbers and other signs.
+_KINDS = "a1!"
+_BLANK = len(_KINDS)
 _CHUNK_BYTES = 1 << 21
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -33,19 +38,17 @@ _NO_MERGE = np.iinfo(np.int32).max
 class Merges(NamedTuple):
     """A vocabulary's merge rules. Symbols 0 to 255 are the bytes.
 
-    ``pairs`` holds each rule's two symbols in one sorted number, ``ranks`` the rank of each of
-    these, and ``results`` the merged symbol by rank. Each of ``specials`` is one token.
+    In the order of their ranks, ``pairs`` holds each rule's two symbols in one number and
+    ``results`` the symbol that they become. Each of ``specials`` is one token.
     """
 
-    pairs: np.ndarray
-    ranks: np.ndarray
+    pairs: pd.Index
     results: np.ndarray
     specials: tuple[str, ...]
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left.astype(np.int64) << 32 | right
-        found = np.searchsorted(self.pairs, wanted).clip(max=len(self.pairs) - 1)
-        return np.where(self.pairs[found] == wanted, self.ranks[found], _NO_MERGE)
+        ranks = self.pairs.get_indexer(left.astype(np.int64) << 32 | right).astype(np.int32)
+        return np.where(ranks < 0, _NO_MERGE, ranks)
 
 
 def load_merges(path: str | None = None) -> Merges:
@@ -62,10 +65,9 @@ def load_merges(path: str | None = None) -> Merges:
     symbols |= {chr(256 + place): byte for place, byte in enumerate(hidden)}
     rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
     results = [symbols.setdefault(left + right, len(symbols)) for left, right in rules]
-    pairs = np.array([symbols[left] << 32 | symbols[right] for left, right in rules])
-    ranks = np.argsort(pairs, kind="stable").astype(np.int32)
+    pairs = pd.Index([symbols[left] << 32 | symbols[right] for left, right in rules])
     specials = sorted((token["content"] for token in spec["added_tokens"]), key=len, reverse=True)
-    return Merges(pairs[ranks], ranks, np.array(results, np.int32), tuple(specials))
+    return Merges(pairs, np.array(results, np.int32), tuple(specials))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -96,25 +98,55 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 def token_counts(texts: Sequence[str], merges: Merges) -> np.ndarray:
     """The number of tokens in each text. A pre-token that repeats is merged only once."""
-    cut = regex.compile(_PRE_TOKEN).findall
-    between_specials = regex.compile("|".join(map(regex.escape, merges.specials)) or "(?!)").split
-    pre_tokens, bounds, specials = [], [0], []
-    for text in texts:
-        parts = between_specials(text)
-        for part in parts:
-            pre_tokens += cut(part, concurrent=False)
-        bounds.append(len(pre_tokens))
-        specials.append(len(parts) - 1)
-    coded = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    each = surviving_symbols(distinct, merges)[coded.indices.to_numpy()]
-    return np.diff(np.concatenate([[0], np.cumsum(each)])[bounds]) + np.array(specials, np.int64)
-
-
-def surviving_symbols(pre_tokens: Sequence[bytes], merges: Merges) -> np.ndarray:
+    between_specials = re.compile("|".join(map(re.escape, merges.specials)) or r"\A(?!)").split
+    parts = [between_specials(text) for text in texts]
+    pre_tokens, part_bounds = pre_tokenize([part for own in parts for part in own])
+    coded = pre_tokens.dictionary_encode()
+    each = surviving_symbols(coded.dictionary, merges)[coded.indices.to_numpy()]
+    part_counts = np.array([len(own) for own in parts], np.int64)
+    bounds = part_bounds[np.concatenate([[0], np.cumsum(part_counts)])]
+    return np.diff(np.concatenate([[0], np.cumsum(each)])[bounds]) + part_counts - 1
+
+
+def pre_tokenize(texts: Sequence[str]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The pre-tokens of all texts as UTF-8, and the bounds of each text among them.
+
+    A pre-token is a run of characters of one kind. White space before another kind gives up its
+    last character, which joins the next run if it is a space and otherwise stands alone.
+    """
+    joined = "".join(texts)
+    origins = np.cumsum([0, *map(len, texts)])
+    points = code_points(joined + "   ")
+    kinds = look_up(points, _kind)
+    begins_text = np.zeros(len(points), bool)
+    begins_text[origins] = True
+    starts = run_starts(kinds) | begins_text
+
+    last_blanks = np.flatnonzero((kinds[:-1] == _BLANK) & starts[1:] & ~begins_text[1:])
+    starts[last_blanks] = True
+    starts[last_blanks + 1] = points[last_blanks] != ord(" ")
+    apostrophes = np.flatnonzero(starts & (points == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for shift, letter in enumerate(ending, 1):
+            found = found[(points[found + shift] == ord(letter)) & ~begins_text[found + shift]]
+        starts[found + 1] = False
+        starts[found + 1 + len(ending)] = True
+
+    cuts = np.flatnonzero(starts)
+    data = np.frombuffer(f"{joined} ".encode(), np.uint8)
+    offsets = np.flatnonzero(data & 0xC0 != 0x80)[cuts]
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pre_tokens, np.searchsorted(cuts, origins)
+
+
+def surviving_symbols(pre_tokens: pa.LargeBinaryArray, merges: Merges) -> np.ndarray:
     """How many symbols each of the non-empty ``pre_tokens`` has when no rule applies any more."""
-    counts = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
-    symbols = np.frombuffer(b"".join(pre_tokens), np.uint8).astype(np.int32)
+    counts = np.array(pc.binary_length(pre_tokens))
+    in_one_row = pa.ListArray.from_arrays([0, len(pre_tokens)], pre_tokens)
+    joined = pc.binary_join(in_one_row, pa.scalar(b"", pre_tokens.type))[0].as_py()
+    symbols = np.frombuffer(joined, np.uint8).astype(np.int32)
     active = np.arange(len(counts))
     # ``ranks[i]`` belongs to the pair that starts at symbol ``i``.
     ranks = merges.rank(symbols, np.roll(symbols, -1))
@@ -139,6 +171,12 @@ def surviving_symbols(pre_tokens: Sequence[bytes], merges: Merges) -> np.ndarray
     return counts
 
 
+def _kind(character: str) -> int:
+    """Ask the vocabulary's own library, as its Unicode tables may differ from Python's."""
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return next((k for k, known in enumerate(_KINDS) if len(cut(known + character)) == 1), _BLANK)
+
+
 def _without_overlaps(sites: np.ndarray) -> np.ndarray:
     """In a run such as ``aaaaa``, every other pair merges, beginning on the left."""
     places = np.arange(len(sites))
