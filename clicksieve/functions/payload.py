@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clicksieve.functions.arrays import bind, running_sums
+
 MISSING, MALFORMED, DICT, OTHER = "missing", "malformed", "dict", "other"
 
 # Repeated groups are possessive: Java matches those in a loop, so long texts need no deep stack.
@@ -32,9 +34,8 @@ _FLAT_DICT = rf"\{{\s*+(?:{_SCALAR}\s*+:\s*+{_VALUE}\s*+(?:,\s*+|(?=\}})))*+\}}"
 _FLAT_LIST = rf"\[\s*+(?:{_VALUE}\s*+(?:,\s*+|(?=\])))*+\]"
 _FLAT = rf"(?:{_FLAT_DICT}|{_FLAT_LIST})"
 
-_UP_TO_NESTED_FLAT = (
-    rf"""\G((?:\A\s*+[\[{{])?+(?:{_STRING}|[^'"\[{{]++|(?!{_FLAT})[\[{{])*+){_FLAT}"""
-)
+# A bracket with the text up to the next one. A broken string takes the whole rest with it.
+_STRETCH = rf"""\G\s*+([\[\]{{}}](?:{_STRING}|[^'"\[\]{{}}]++|['"](?s:.*+))*+)"""
 _FILLED_VALUE = rf":\s*+(?!None){_SCALAR}"
 _UP_TO_FILLED_VALUE = rf"""\G((?:{_STRING}|[^'":]++|(?!{_FILLED_VALUE}):)*+){_FILLED_VALUE}"""
 _ENTRY = rf"\G\s*+[{{,]\s*+({_SCALAR})\s*+:\s*+({_VALUE})"
@@ -103,21 +104,43 @@ def _parse_any(payload: Column, read: Callable[[Column, Column], Column]) -> Col
             .when(outline.rlike(rf"\A\s*+(?:{_FLAT_LIST}|{_SCALAR})\s*+\z"), OTHER)
             .otherwise(MALFORMED)
         )
-        return _let(F.when(is_dict, _entries(outline)), lambda entries: read(kind, entries))
+        return bind(F.when(is_dict, _entries(outline)), lambda entries: read(kind, entries))
 
-    return _let(_outline(payload), classify)
+    return bind(_outline(payload), classify)
 
 
 def _outline(payload: Column) -> Column:
-    """Shrink well-formed nested values to ``[]``, innermost first, until nothing changes."""
+    """The payload with ``[]`` for each nested value; empty if one of those is malformed.
+
+    The text is cut once at its brackets. Sorting the stretches by their depth brings those of
+    each dict or list together, so that a single match can check them all, however deep.
+    """
+
+    def opens(stretch: Column) -> Column:
+        return stretch.startswith("[") | stretch.startswith("{")
+
+    def flatten(stretches: Column) -> Column:
+        def placed(depth: Column, at: Column) -> Column:
+            own, following = stretches[at], F.get(stretches, at + 1)
+            start = F.when(opens(own), own).otherwise(F.overlay(own, F.lit("[]"), 1, 1))
+            end = F.when(~opens(following), F.left(following, F.lit(1)))
+            return F.struct(depth.alias("depth"), at, F.concat_ws("", start, end).alias("text"))
 
-    def shrink(last_two: Column, _: Column) -> Column:
-        before, now = last_two[0], last_two[1]
-        shrunk = F.regexp_replace(now, _UP_TO_NESTED_FLAT, "$1[]")
-        return F.when(before == now, last_two).otherwise(F.array(now, shrunk))
+        steps = F.transform(stretches, lambda own: F.when(opens(own), 1).otherwise(-1))
+        return F.sort_array(F.transform(running_sums(steps), placed))
 
-    passes = F.array_repeat(F.lit(0), F.regexp_count(payload, F.lit(r"[\[{]")) - 1)
-    return F.aggregate(passes, F.array(F.lit(""), payload), shrink)[1]
+    def top_level(flat: Column) -> Column:
+        def text(is_wanted: Callable[[Column], Column]) -> Column:
+            return F.array_join(F.filter(flat, lambda own: is_wanted(own.depth)).text, "")
+
+        is_one_value = text(lambda depth: depth < 1).rlike(r"\A\[\]\s*+\z")
+        is_sound = text(lambda depth: depth > 1).rlike(rf"\A{_FLAT}*+\z")
+        return F.when(is_one_value & is_sound, text(lambda depth: depth == 1)).otherwise("")
+
+    return bind(
+        F.regexp_extract_all(payload, F.lit(_STRETCH), 1),
+        lambda cut: F.when(F.size(cut) > 2, bind(flatten(cut), top_level)).otherwise(payload),
+    )
 
 
 def _entries(outline: Column) -> Column:
@@ -129,7 +152,7 @@ def _entries(outline: Column) -> Column:
         places = F.transform(distinct, lambda name: F.array_position(pair[0], name).cast("int"))
         return F.map_from_arrays(distinct, F.transform(places, lambda at: F.get(pair[1], at - 1)))
 
-    return _let(F.array(names, values), last_of_each)
+    return bind(F.array(names, values), last_of_each)
 
 
 def _id_text(value: Column) -> Column:
@@ -167,8 +190,3 @@ def _decode_piece(piece: Column) -> Column:
         )
         .otherwise(piece)
     )
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -3,6 +3,7 @@
 import ast
 import json
 import random
+import time
 import warnings
 from collections import Counter
 
@@ -137,3 +138,13 @@ def test_json_is_respelled_with_the_same_value(spark):
     texts = table(spark, "text string", [(json.dumps(v, ensure_ascii=False),) for v in values])
     respelled = texts.select(json_as_payload(F.col("text"))).collect()
     assert [ast.literal_eval(text) for (text,) in respelled] == values
+
+
+def test_depth_costs_no_more_than_length(spark):
+    nested = "{'x': " + "[{1: " * 20_000 + "0" + "}]" * 20_000 + ", 'campaign_id': '7'}"
+    payloads = [nested, nested.replace("0}]", "0]}"), nested.replace("0", "0 0"), nested[:-1]]
+    began = time.perf_counter()
+    decoded = decode_payloads(table(spark, "n int, properties string", enumerate(payloads)))
+    expected = [(0, "dict", "7"), *[(number, "malformed", None) for number in (1, 2, 3)]]
+    assert_same_rows(decoded.drop("properties"), expected)
+    assert time.perf_counter() - began < 30
