@@ -9,25 +9,31 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
+from clicksieve.functions import exact_json
 from clicksieve.functions.parsing import parse_value
 from clicksieve.operators.ranking import first_per_key
 from clicksieve.schemas import ACTIVITY, DECODED_ACTIVITY, SUBSCRIBERS, TEXT, schema
+from clicksieve.sources.scratch import Store
 
 HTTP_OK = 200
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPES = "array<struct<data: array<string>, meta: string, end_of_body: string>>"
 _ACTIVITY_ENTRY = StructType([field for field in ACTIVITY if field.name != "subscriber_id"])
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
-    """Add ``records`` (JSON texts), ``next_cursor`` and ``problem``, which is null if usable."""
+    """Add ``records``, ``next_cursor`` and ``problem``, which is null if the response is usable.
+
+    Responses that are open already stay as they are, so every function here takes either kind.
+    """
+    if "records" in responses.columns:
+        return responses
     # Spark's reader stops after the first JSON value. Reading the body as the first of two array
     # elements makes it reject a body that has anything after that value.
-    pair = F.concat(F.lit("["), "body", F.lit(', {"end_of_body": ""}]'))
-    parsed = F.explode(F.array(F.from_json(pair, _ENVELOPES, _STRICT_JSON)))
+    pair = F.concat(F.lit("["), exact_json.mark(F.col("body")), F.lit(', {"end_of_body": ""}]'))
+    parsed = F.explode(F.array(exact_json.parse(pair, _ENVELOPES)))
     envelope, end = F.get("_parsed", 0), F.get("_parsed", 1)
     is_page = (F.size("_parsed") == 2) & F.isnotnull(end.end_of_body) & F.isnotnull(envelope.data)
     status = F.col("http_status") if "http_status" in responses.columns else F.lit(HTTP_OK)
@@ -36,14 +42,20 @@ def open_responses(responses: DataFrame) -> DataFrame:
         .when(is_page, None)
         .otherwise("not_a_page")
     )
+    cursor = exact_json.members(envelope.meta, "next_cursor string").next_cursor
     return responses.withColumn("_parsed", parsed).select(
         *responses.columns,
         problem.alias("problem"),
         F.when(problem.isNull(), envelope.data).alias("records"),
-        F.from_json(envelope.meta, "next_cursor string").next_cursor.alias("next_cursor"),
+        exact_json.as_scalar(cursor).alias("next_cursor"),
     )
 
 
+def open_once(responses: DataFrame, store: Store) -> DataFrame:
+    """Store the opened responses for several uses. Only the unusable ones keep their body."""
+    return store(open_responses(responses).withColumn("body", F.when(~is_usable(), F.col("body"))))
+
+
 def is_usable() -> Column:
     return F.isnull("problem")
 
@@ -55,14 +67,14 @@ def latest_first() -> list[Column]:
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that hold no page, each with its ``problem``."""
-    return open_responses(responses).where(~is_usable()).select(*responses.columns, "problem")
+    return open_responses(responses).where(~is_usable()).drop("records", "next_cursor")
 
 
 def ingest_subscriber_pages(responses: DataFrame) -> DataFrame:
     """One typed row per record of every usable response, repeats included."""
     pages = open_responses(responses).select("request_id", "export_id", "fetched_at", "records")
     records = _expand(pages, SUBSCRIBERS, nested={"fields", "groups"}).withColumns(
-        {"fields": _json_text("fields"), "groups": _json_text("groups")}
+        {name: exact_json.as_json(F.col(name)) for name in ("fields", "groups")}
     )
     return records.select("request_id", "position", "export_id", "fetched_at", *SUBSCRIBERS.names)
 
@@ -84,37 +96,30 @@ def ingest_activity_pages(responses: DataFrame) -> DataFrame:
 
 def expand_activity(pages: DataFrame) -> DataFrame:
     """Replace the ``records`` of opened responses with one typed event each."""
-    campaign = F.try_variant_get("properties", "$.campaign_id", "variant")
-    # Integers beyond 64 bits are held as decimals of 19 digits and more.
-    is_id = F.schema_of_variant(campaign).rlike(r"\A(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))\z")
-    return _expand(pages, _ACTIVITY_ENTRY, nested={"properties"}).withColumns(
+    properties = F.col("properties")
+    entries = _expand(pages, _ACTIVITY_ENTRY, nested={"properties"})
+    campaign = F.inline(F.array(exact_json.members(properties, "campaign_id string")))
+    return entries.select("*", campaign).withColumns(
         {
-            "campaign_id": F.when(is_id, campaign.cast("string")),
-            "properties": _json_text("properties"),
+            "campaign_id": exact_json.as_id(F.col("campaign_id")),
+            "properties": exact_json.as_json(properties),
         }
     )
 
 
 def _expand(pages: DataFrame, members: StructType, nested: Collection[str]) -> DataFrame:
-    """One row per record, with its ``position`` from 1. Nested members come as variants."""
-    # Numbers and times are read as text, so that quoted and bare ids agree in every digit. Text
-    # members are read as variants, which tell a string from other JSON.
-    as_read = schema(**{f.name: VariantType() if f.dataType == TEXT else TEXT for f in members})
+    """One row per record, with its ``position`` from 1. Nested members are left as read."""
+    as_read = schema(**dict.fromkeys(members.names, TEXT))
 
     def typed(field: StructField) -> Column:
-        member = F.col(field.name)
         if field.dataType == TEXT:
-            return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-        return parse_value(member, field.dataType)
+            return exact_json.as_string(F.col(field.name))
+        return parse_value(exact_json.as_scalar(F.col(field.name)), field.dataType)
 
     kept = [name for name in pages.columns if name != "records"]
     records = pages.select(*kept, F.posexplode("records").alias("_index", "_record")).select(
         *kept,
         (F.col("_index") + 1).alias("position"),
-        F.inline(F.array(F.from_json("_record", as_read, _STRICT_JSON))),
+        F.inline(F.array(exact_json.members(F.col("_record"), as_read))),
     )
     return records.withColumns({f.name: typed(f) for f in members if f.name not in nested})
-
-
-def _json_text(variant: str) -> Column:
-    return F.when(~F.is_variant_null(variant), F.to_json(variant))

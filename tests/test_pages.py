@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -166,3 +167,39 @@ def test_responses_can_land_as_json_files(spark, tmp_path):
     assert_same_rows(events.select("id", "subscriber_id", "page"), [(5, BASE_ID + 1, 1)])
     listings = exports.subscriber_export_completeness(spark, str(tmp_path))
     assert_same_rows(listings, [(3, 2, 2, 3, True, 0, True)])
+
+
+def test_members_keep_their_exact_value_in_a_session_with_default_settings(spark):
+    def exactly(text):
+        return text and json.loads(text, parse_float=Decimal)
+
+    scalars = ["123456789012345678.5", "1e400", "-0", "9" * 40, "true", "false", "null", '"5"']
+    scalars += ['"{\\"campaign_id\\": 1}"', '"\\u007b}"', '"[1"', '"true"', '""', '"\\\\\\"é\\n"']
+    members = scalars + [f'{{"[": [{s}], "campaign_id": {s}, "u": 1, "u": {s}}}' for s in scalars]
+    members.append('{"campaign_id": "1", "campaign_id": 2}')
+    entries = ", ".join(f'{{"log_name": {own}, "properties" : {own}}}' for own in members)
+    response = activity_response(1, 1, [], body=f'{{"data": [{entries}]}}')
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    rows = pages.ingest_activity_pages(table(plain, ACTIVITY_PAGES, [response]))
+
+    for row, value in zip(rows.orderBy("position").collect(), map(exactly, members), strict=True):
+        campaign = value.get("campaign_id") if isinstance(value, dict) else None
+        assert repr(exactly(row.properties)) == repr(value)
+        assert row.log_name == (value if isinstance(value, str) else None)
+        assert row.campaign_id == (str(campaign) if type(campaign) in (str, int) else None)
+
+
+def test_a_string_that_spells_a_record_is_none(spark):
+    record = json.dumps({"id": "2", "status": "active"})
+    response = listing_response(1, None, None, [record, f" {record}", [json.loads(record)]])
+    rows = pages.ingest_subscriber_pages(table(spark, SUBSCRIBER_PAGES, [response]))
+    assert_same_rows(rows.select("id", "status"), [(None, None)] * 3)
+
+
+def test_unusable_subscriber_responses_are_set_aside_whole(spark, tmp_path, output):
+    cut_off = listing_response(1, "next", None, body='{"data": [{"id": 1')
+    data = data_folder(tmp_path, subscriber_pages=[listing_response(1, None, "next"), cut_off])
+    exports.export_active_subscribers(spark, data, output.folder.path)
+    set_aside = output.load_table("unusable_subscriber_responses")
+    assert_same_rows(set_aside, [(*cut_off.values(), "not_a_page")])
