@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicksieve.operators.activity import decode_payloads, is_campaign_event
 from clicksieve.schemas import ACTIVITY, SUBSCRIBERS
+from clicksieve.sources.csv_files import read_export
 from clicksieve.sources.csv_lines import ACCEPTED, OUTCOMES, validate_lines
-from clicksieve.sources.inputs import read_input
+from clicksieve.sources.inputs import read_activity_log, read_input, read_subscribers
 from clicksieve.sources.output import Output
 
 
@@ -61,6 +63,27 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tally(SUBSCRIBER_EXPORT).union(tally(ACTIVITY_EXPORT))
 
 
+def import_exports(spark: SparkSession, list_csv: str, log_csv: str, data_dir: str) -> DataFrame:
+    """Turn the list and the log that a fetch wrote as CSV into the input tables of a new folder.
+
+    Both headers are checked before anything is written. The result has a row for each subscriber
+    in either export, with their list columns, ``log_rows`` and ``campaign_events``.
+    """
+    exports = {
+        "subscribers_raw": read_export(spark, list_csv, SUBSCRIBERS),
+        "activity_raw": read_export(spark, log_csv, ACTIVITY),
+    }
+    for name, rows in exports.items():
+        rows.write.parquet(f"{data_dir}/{name}.parquet")
+    counts = {"log_rows": F.count("*"), "campaign_events": F.count_if(is_campaign_event())}
+    logged = (
+        decode_payloads(read_activity_log(spark, data_dir))
+        .groupBy(F.col("subscriber_id").alias("id"))
+        .agg(*[count.alias(name) for name, count in counts.items()])
+    )
+    return read_subscribers(spark, data_dir).join(logged, "id", "full").fillna(0, list(counts))
+
+
 def load_lines(lines: DataFrame, kind: ExportKind, output: Output) -> DataFrame:
     """Parse the lines once into the table ``loaded_<kind>``, and return the accepted records.
 

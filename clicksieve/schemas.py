@@ -110,6 +110,7 @@ SESSIONS = schema(
     min_clk_time_gap=DOUBLE,
     click_counts=LONG,
 )
+COUNTERS = ["sent", "opens_count", "clicks_count"]
 SESSION_KEY = ["subscriber_id", "email_id"]
 
 EARLY_CLICK_SHARE = "clks_b4_opn_prop"

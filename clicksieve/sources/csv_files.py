@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from clicksieve.functions.parsing import parse_value
-from clicksieve.schemas import TEXT, conform, schema
+from clicksieve.schemas import COUNTERS, DOUBLE, TEXT, conform, schema
 
 _DIALECT = {
     "header": True,
@@ -15,6 +15,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+_NOT_FINITE = ("inf", "-inf", "Infinity", "-Infinity", "NaN")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -38,18 +39,30 @@ def read_stage(spark: SparkSession, path: str, columns: StructType) -> DataFrame
 
 
 def read_export(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Read a sound export with one record per line, binding its columns by name.
+    """Read a sound export, binding its columns by name.
 
+    Quoted values may hold line breaks. Counters may end in ``.0``, which is how tools that keep
+    gaps as NaN write whole numbers; ids may not, since such a tool has already cost them digits.
     The files must share one header. A broken record or an unfit value stops the job; exports that
     may be damaged belong in the validating loaders instead.
     """
-    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    strict = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+    texts = spark.read.csv(path, multiLine=_has_quoted_line_breaks(spark, path), **strict)
 
     def typed(field: StructField) -> Column:
         text = F.col(field.name)
+        plain = F.regexp_replace(text, r"\.0+\z", "") if field.name in COUNTERS else text
+        readings = [parse_value(plain, field.dataType)]
+        if field.dataType == DOUBLE:
+            readings.append(F.when(text.isin(*_NOT_FINITE), text.cast(DOUBLE)))
         complaint = F.concat(F.lit(f"unfit {field.name} in {path}: "), text)
-        failure = F.when(text.isNotNull(), F.raise_error(complaint))
-        return F.coalesce(parse_value(text, field.dataType), failure)
+        return F.coalesce(*readings, F.when(text.isNotNull(), F.raise_error(complaint)))
 
     present = conform(texts, schema(**dict.fromkeys(columns.names, TEXT)), path)
     return present.withColumns({f.name: typed(f) for f in columns if f.dataType != TEXT})
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Worth a pass of its own: only without them can Spark split a large file between tasks."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
