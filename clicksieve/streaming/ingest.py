@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.operators.activity import decode_payloads, is_campaign_event, is_malformed
 from clicksieve.schemas import ACTIVITY_PAGES, EVENTS, LONG, SLIM_ACTIVITY, TEXT, schema
+from clicksieve.session import ROCKSDB_STATE, configured
 from clicksieve.sources.output import Output
 from clicksieve.sources.pages import expand_activity, is_usable, open_responses
 from clicksieve.streaming.queries import RoutedSink
@@ -18,7 +19,7 @@ class PageIngest:
     """Store each event of the landing activity responses once, however often it is fetched.
 
     A refetch can bring back an event of any age, so no watermark limits the memory of events
-    seen. That state is spread evenly over the cluster; keep it in the RocksDB state store.
+    seen. That state is spread evenly over the cluster, and kept off the heap in RocksDB.
     """
 
     def __init__(self, output: Output) -> None:
@@ -37,7 +38,9 @@ class PageIngest:
         )
         rows = expand_activity(opened).where(F.isnotnull("id") | ~is_usable())
         rows = rows.select(*SLIM_ACTIVITY.names, *details, "problem", "outcome")
-        return [self._sink.start(rows.dropDuplicates([*SLIM_ACTIVITY.names, "request_id"]), every)]
+        unseen = rows.dropDuplicates([*SLIM_ACTIVITY.names, "request_id"])
+        with configured(responses.sparkSession, ROCKSDB_STATE):
+            return [self._sink.start(unseen, every)]
 
     def current(self) -> DataFrame:
         """The events stored so far."""
