@@ -7,21 +7,23 @@ import logging
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve import plans
 from clicksieve.config import DEFAULTS, Settings
+from clicksieve.plans.loading import import_exports
 from clicksieve.plans.training import SAMPLE_DETECTORS
 from clicksieve.schemas import ACTIVITY, ACTIVITY_PAGES, SchemaError
-from clicksieve.session import ROCKSDB_STATE, build_session
+from clicksieve.session import build_session
 from clicksieve.sources.models import load_detectors
 from clicksieve.sources.output import Output
 from clicksieve.streaming.expiring import ExpiringSessions
 from clicksieve.streaming.ingest import EventCleaner, PageIngest
 from clicksieve.streaming.queries import read_landing
-from clicksieve.streaming.trackers import ScoreTracker, SessionTracker, VerdictTracker
+from clicksieve.streaming.trackers import BUCKETS, ScoreTracker, SessionTracker, VerdictTracker
 
 STREAMS = {
     "pages": PageIngest,
@@ -71,14 +73,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--subscriber-id", type=int, help="whom activity_drill_down looks up")
     run.add_argument("--subject-id", type=int, help="what activity_drill_down looks up")
     run.add_argument("--positions", type=int, nargs="+", help="the rows of activity_preview")
+    run.add_argument("--cut", type=datetime.fromisoformat, help="where backtest_bot_flags divides")
     run.set_defaults(command=_run)
 
+    load = commands.add_parser("import", parents=[common], help="make a data folder from CSV files")
+    load.add_argument("--list", required=True, help="the exported subscriber list")
+    load.add_argument("--log", required=True, help="the exported activity log")
+    load.add_argument("--data", required=True, help="folder to write the input tables to")
+    load.set_defaults(command=_import)
+
     stream = commands.add_parser("stream", parents=[common], help="follow a landing folder")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files land")
     stream.add_argument("--output", required=True, help="folder for tables and checkpoints")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, default=BUCKETS, help="of the trackers' tables")
     stream.set_defaults(command=_stream)
     return parser
 
@@ -97,11 +107,19 @@ def _run(arguments: argparse.Namespace) -> None:
     result = job(spark, arguments.data, **options)
     if arguments.output:
         result = Output(spark, arguments.output).save_table(f"results/{arguments.job}", result)
+    else:
+        logging.getLogger(__name__).warning("give --output to keep what a job saves")
     result.show(arguments.show, truncate=40)
 
 
+def _import(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    imported = import_exports(spark, arguments.list, arguments.log, arguments.data)
+    imported.selectExpr("count(*) AS subscribers", "sum(log_rows) AS log_rows").show()
+
+
 def _stream(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master, ROCKSDB_STATE)
+    spark = build_session(arguments.master)
     job = _streaming_job(spark, arguments)
     columns = ACTIVITY_PAGES if isinstance(job, PageIngest) else ACTIVITY
     landed = read_landing(spark, arguments.landing, columns, arguments.files_per_batch)
@@ -115,10 +133,11 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _streaming_job(spark: SparkSession, arguments: argparse.Namespace):
     job, output = STREAMS[arguments.job], Output(spark, arguments.output)
     if job is VerdictTracker:
-        return job(output, arguments.settings.thresholds)
+        return job(output, arguments.settings, buckets=arguments.buckets)
     if job is ScoreTracker:
-        return job(output, load_detectors(output.models(SAMPLE_DETECTORS))["B"])
-    return job(output)
+        detector = load_detectors(output.models(SAMPLE_DETECTORS))["B"]
+        return job(output, detector, buckets=arguments.buckets)
+    return job(output, buckets=arguments.buckets) if job is SessionTracker else job(output)
 
 
 def _is_job(function: Callable) -> bool:

@@ -18,21 +18,27 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of labelling, sampling and training.
+    """Parameters of cleaning, labelling, sampling and training.
 
     Attributes:
         thresholds: The four rules.
+        min_sent: Mails that a subscriber must have been sent to be judged at all.
+        latency_fill: The percentile, as a share, that stands in for a missing latency.
+        gap_fill: The percentile, as a share, that stands in for a missing gap between clicks.
         ctor_cutoff: Click-to-open rate, in percent, at which the ``high`` tier starts.
         quotas: Subscribers to draw per tier. Scanners are a minority, so ``high`` gets most.
         seed: Seed of every draw, split and model.
         test_share: Share of the labelled subscribers that is held out.
         kmeans_starts: Independent k-means starts; the tightest result is kept.
-        kmeans_iterations: Most iterations of one start.
+        kmeans_iterations: Most iterations of one start, and most passes over the subscribers.
         max_clusters: Largest number of clusters to try when choosing one.
         trees: Trees per random forest.
     """
 
     thresholds: Thresholds = Thresholds()
+    min_sent: int = 1
+    latency_fill: float = 0.5
+    gap_fill: float = 0.99
     ctor_cutoff: float = 65.0
     quotas: Mapping[str, int] = field(default_factory=lambda: {LOW: 300, MID: 300, HIGH: 400})
     seed: int = 42
@@ -47,6 +53,8 @@ class Settings:
             raise ValueError(f"quotas must name one or more of the tiers {', '.join(TIERS)}")
         if min(self.quotas.values()) < 0:
             raise ValueError("quotas must not be negative")
+        if not (0 <= self.latency_fill <= 1 and 0 <= self.gap_fill <= 1):
+            raise ValueError("latency_fill and gap_fill must lie between 0 and 1")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie strictly between 0 and 1")
         if min(self.kmeans_starts, self.kmeans_iterations, self.trees) < 1:

@@ -25,14 +25,14 @@ def click_before_open(first_click: Column, first_open: Column) -> Column:
     return is_early.cast("int")
 
 
-def minute_number(time: Column) -> Column:
-    """Whole minutes since 1970."""
-    return F.floor(_since_1970(time).cast("long") / 60)
+def second_number(time: Column) -> Column:
+    """Whole seconds since 1970."""
+    return _since_1970(time).cast("long")
 
 
-def as_utc_instant(time: Column) -> Column:
-    """The time read as UTC, in the type that watermarks need."""
-    return F.timestamp_seconds(_since_1970(time).cast("decimal(18,6)"))
+def minute_number(time: Column) -> Column:
+    """Whole minutes since 1970."""
+    return F.floor(second_number(time) / 60)
 
 
 def smallest_gap(starts: Column, ends: Column) -> Column:

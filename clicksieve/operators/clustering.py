@@ -1,10 +1,11 @@
 """Group subscribers by behaviour with k-means, and name the group that acts like scanners."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
-from clicksieve.operators.cells import with_nearest_center
+from clicksieve.operators.cells import Cells
 from clicksieve.operators.features import feature_quantiles
 from clicksieve.operators.kmeans import fit_kmeans
 from clicksieve.schemas import CLICK_COUNT, CLICK_GAP, EARLY_CLICK_SHARE, FEATURE_NAMES
@@ -54,21 +55,28 @@ def with_bot_cluster(features: DataFrame, settings: Settings) -> DataFrame:
     if not clusterings:
         unknown = F.lit(None).cast("int")
         return features.withColumns({"kmeans_label": unknown, "kmeans_bot": unknown})
-    centers = F.lit(clusterings[2].centers.tolist())
-    placed = scaled.withColumns({"point": F.array(*AXES), "centers": centers})
-    labelled = with_nearest_center(placed, len(AXES)).select(
-        *features.columns, F.col("cluster").alias("kmeans_label")
+    first, second = (
+        sum((F.col(axis) - at) ** 2 for axis, at in zip(AXES, center))
+        for center in clusterings[2].centers.tolist()
     )
-    is_bot = F.col("kmeans_label") == bot_cluster_label(labelled, "kmeans_label")
+    labelled = scaled.select(*features.columns, (second < first).cast("int").alias("kmeans_label"))
+    is_bot = F.col("kmeans_label") == bot_cluster_label(clusterings[2])
     return labelled.withColumn("kmeans_bot", is_bot.cast("int"))
 
 
-def bot_cluster_label(features: DataFrame, cluster: str) -> int:
-    """The cluster that looks most like scanners, the lowest on a tie."""
-    means = features.groupBy(cluster).agg(
-        F.avg(EARLY_CLICK_SHARE).alias("early"), F.avg(CLICK_COUNT).alias("clicks")
-    )
-    return means.orderBy(F.desc("early"), F.desc("clicks"), cluster).first()[cluster]
+def bot_cluster_label(cells: Cells) -> int:
+    """The cluster that looks most like scanners, the lowest on a tie.
+
+    Scaling keeps the order of means, and the cells hold the sums of all points, so this takes no
+    further pass. Rounding keeps a tie from being decided by the order in which they were summed.
+    """
+
+    def behaviour(cluster: int) -> tuple[float, float]:
+        own = cells.cluster == cluster
+        means = dict(zip(AXES, np.average(cells.mean[own], 0, cells.weight[own]).round(12)))
+        return means["prop_scaled"], means["clicks_scaled"]
+
+    return max(np.unique(cells.cluster).tolist(), key=behaviour)
 
 
 def profile_clusters(features: DataFrame, cluster: str) -> DataFrame:

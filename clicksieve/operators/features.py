@@ -5,17 +5,36 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from clicksieve.config import Thresholds
+from clicksieve.config import DEFAULTS, Settings, Thresholds
 from clicksieve.operators.labels import apply_rules
 from clicksieve.operators.profiling import melt
 from clicksieve.operators.quantiles import quantiles
 from clicksieve.operators.sessions import build_sessions
-from clicksieve.schemas import CLICK_COUNT, CLICK_GAP, EARLY_CLICK_SHARE, LATENCY
+from clicksieve.schemas import (
+    CLICK_COUNT,
+    CLICK_GAP,
+    EARLY_CLICK_SHARE,
+    FEATURES,
+    LATENCY,
+    LONG,
+    schema,
+)
 from clicksieve.sources.scratch import materialize
 
-LATENCY_FILL_QUANTILE = 0.5
-CLICK_GAP_FILL_QUANTILE = 0.99
+# Each feature's session signal, and the whole units per value in which that is summed. A sum of
+# doubles depends on the order of its terms, which could tip a subscriber over a threshold.
+_SIGNALS = {
+    EARLY_CLICK_SHARE: ("clks_b4_opn", 1),
+    LATENCY: ("opn_to_first_clk_gap", 1_000_000),
+    CLICK_GAP: ("min_clk_time_gap", 1_000_000),
+    CLICK_COUNT: ("click_counts", 1),
+}
+SIGNAL_SUMS = schema(
+    **{f"{signal}_sum": DecimalType(30) for signal, _ in _SIGNALS.values()},
+    **{f"{signal}_count": LONG for signal, _ in _SIGNALS.values()},
+)
 
 # An estimated percentile is off by at most 1/2000 of the rows, in rank.
 SKETCH_ACCURACY = 2000
@@ -25,14 +44,23 @@ SKETCH_ACCURACY = 2000
 class FillValues:
     """What stands in for a missing feature; ``None`` when nobody has that feature.
 
-    Somebody without a latency gets a typical one, the median. Somebody who never clicks twice
-    is most likely human, and gets a long gap, the 99th percentile.
+    Somebody without a latency gets a typical one, by default the median. Somebody who never
+    clicks twice is most likely human, and gets a long gap, by default the 99th percentile.
     """
 
     latency: float | None
     click_gap: float | None
     click_count: float = 0.0
 
+    def applied(self) -> dict[str, Column]:
+        """The four features by name, filled. Present values never change and nothing is capped."""
+        return {
+            EARLY_CLICK_SHARE: F.col(EARLY_CLICK_SHARE),
+            LATENCY: F.coalesce(LATENCY, F.lit(self.latency)),
+            CLICK_GAP: F.coalesce(CLICK_GAP, F.lit(self.click_gap)),
+            CLICK_COUNT: F.coalesce(CLICK_COUNT, F.lit(self.click_count)),
+        }
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -42,13 +70,13 @@ class FeatureSet:
     fill: FillValues
 
     @classmethod
-    def from_events(cls, events: DataFrame) -> "FeatureSet":
+    def from_events(cls, events: DataFrame, settings: Settings = DEFAULTS) -> "FeatureSet":
         """Read the events once. Everything after that works on one row per subscriber."""
-        return cls.from_stored(materialize(subscriber_features(build_sessions(events))))
+        return cls.from_stored(materialize(subscriber_features(build_sessions(events))), settings)
 
     @classmethod
-    def from_stored(cls, raw: DataFrame) -> "FeatureSet":
-        return cls(raw, exact_fill_values(raw))
+    def from_stored(cls, raw: DataFrame, settings: Settings = DEFAULTS) -> "FeatureSet":
+        return cls(raw, exact_fill_values(raw, settings))
 
     def filled(self) -> DataFrame:
         return fill_features(self.raw, self.fill)
@@ -60,14 +88,32 @@ class FeatureSet:
 
 def subscriber_features(sessions: DataFrame) -> DataFrame:
     """Average each session signal per subscriber, skipping the sessions that lack it."""
-    return sessions.groupBy("subscriber_id").agg(
-        F.avg("clks_b4_opn").alias(EARLY_CLICK_SHARE),
-        _mean_seconds("opn_to_first_clk_gap").alias(LATENCY),
-        _mean_seconds("min_clk_time_gap").alias(CLICK_GAP),
-        F.avg("click_counts").alias(CLICK_COUNT),
+    return with_means(signal_sums(sessions)).select(*FEATURES.names)
+
+
+def signal_sums(sessions: DataFrame, *by: str) -> DataFrame:
+    """``SIGNAL_SUMS`` per subscriber and ``by``. They are exact, so they can be kept up to date."""
+
+    def total(signal: str, units: int) -> Column:
+        if units == 1:
+            return F.sum(signal)
+        return F.sum(F.rint(F.col(signal) * units).cast("long").cast("decimal(20,0)"))
+
+    return sessions.groupBy("subscriber_id", *by).agg(
+        *[total(signal, units).alias(f"{signal}_sum") for signal, units in _SIGNALS.values()],
+        *[F.count(signal).alias(f"{signal}_count") for signal, _ in _SIGNALS.values()],
     )
 
 
+def with_means(sums: DataFrame) -> DataFrame:
+    """Add the four features to :func:`signal_sums`."""
+
+    def mean(signal: str, units: int) -> Column:
+        return F.try_divide(F.col(f"{signal}_sum").cast("double"), F.col(f"{signal}_count") * units)
+
+    return sums.withColumns({feature: mean(*source) for feature, source in _SIGNALS.items()})
+
+
 def feature_quantiles(
     features: DataFrame, names: Sequence[str], shares: Sequence[float]
 ) -> dict[str, dict[float, float | None]]:
@@ -76,46 +122,22 @@ def feature_quantiles(
     return {name: dict(zip(shares, found.get((name,), [None] * len(shares)))) for name in names}
 
 
-def exact_fill_values(features: DataFrame) -> FillValues:
+def exact_fill_values(features: DataFrame, settings: Settings = DEFAULTS) -> FillValues:
     """Fill values from the exact percentiles of stored, unfilled features."""
-    shares = [LATENCY_FILL_QUANTILE, CLICK_GAP_FILL_QUANTILE]
+    shares = [settings.latency_fill, settings.gap_fill]
     found = feature_quantiles(features, [LATENCY, CLICK_GAP], shares)
-    return FillValues(
-        found[LATENCY][LATENCY_FILL_QUANTILE], found[CLICK_GAP][CLICK_GAP_FILL_QUANTILE]
-    )
+    return FillValues(found[LATENCY][settings.latency_fill], found[CLICK_GAP][settings.gap_fill])
 
 
-def estimated_fill_values(features: DataFrame) -> FillValues:
+def estimated_fill_values(features: DataFrame, settings: Settings = DEFAULTS) -> FillValues:
     """Fill values from mergeable sketches, which take a single pass."""
     estimates = features.agg(
-        F.percentile_approx(LATENCY, LATENCY_FILL_QUANTILE, SKETCH_ACCURACY),
-        F.percentile_approx(CLICK_GAP, CLICK_GAP_FILL_QUANTILE, SKETCH_ACCURACY),
+        F.percentile_approx(LATENCY, settings.latency_fill, SKETCH_ACCURACY),
+        F.percentile_approx(CLICK_GAP, settings.gap_fill, SKETCH_ACCURACY),
     )
     return FillValues(*estimates.first())
 
 
 def fill_features(features: DataFrame, fill: FillValues) -> DataFrame:
     """Fill the missing features, and note in ``has_click_signal`` who has clicked at all."""
-    return features.withColumns(
-        {**filled_columns(fill), "has_click_signal": F.isnotnull(CLICK_COUNT)}
-    )
-
-
-def filled_columns(fill: FillValues) -> dict[str, Column]:
-    """The four features by name, filled. Present values never change and nothing is capped."""
-    return {
-        EARLY_CLICK_SHARE: F.col(EARLY_CLICK_SHARE),
-        LATENCY: F.coalesce(LATENCY, F.lit(fill.latency)),
-        CLICK_GAP: F.coalesce(CLICK_GAP, F.lit(fill.click_gap)),
-        CLICK_COUNT: F.coalesce(CLICK_COUNT, F.lit(fill.click_count)),
-    }
-
-
-def _mean_seconds(column: str) -> Column:
-    """A mean summed in whole microseconds.
-
-    A sum of doubles depends on the order of its terms, which could tip a subscriber over a
-    threshold in one run and not in the next.
-    """
-    micros = F.rint(F.col(column) * 1e6).cast("long").cast("decimal(20,0)")
-    return F.try_divide(F.sum(micros).cast("double"), F.count(column) * 1e6)
+    return features.withColumns({**fill.applied(), "has_click_signal": F.isnotnull(CLICK_COUNT)})

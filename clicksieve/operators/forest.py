@@ -1,6 +1,7 @@
 """Random forests that learn a label set from the four filled, unscaled features."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import Settings
-from clicksieve.operators.features import FillValues, filled_columns
+from clicksieve.operators.features import FillValues
 from clicksieve.operators.metrics import held_out_metrics
 from clicksieve.operators.ranking import in_fixed_order
-from clicksieve.operators.sampling import TEST, TRAIN, split_by_class
+from clicksieve.operators.sampling import TRAIN, Split, split_by_class
 from clicksieve.schemas import DOUBLE, FEATURE_NAMES, FEATURES, INT, LONG, TEXT, schema
 from clicksieve.small import collect_small, small_table
 from clicksieve.sources.scratch import cached
@@ -22,14 +23,8 @@ logger = logging.getLogger(__name__)
 
 CLASS_WEIGHTS = schema(label=INT, train_rows=LONG, test_rows=LONG, weight=DOUBLE)
 
-# Trees grow as deep as MLlib allows. The floor on a leaf's weight doesn't touch a sample of
-# thousands, but keeps a tree to 10,000 leaves however long the list is.
-_TREE_SHAPE = {
-    "maxDepth": 30,
-    "maxBins": 256,
-    "featureSubsetStrategy": "sqrt",
-    "minWeightFractionPerNode": 1e-4,
-}
+# Trees grow until their leaves are pure, or to the greatest depth that MLlib allows.
+_TREE_SHAPE = {"maxDepth": 30, "maxBins": 256, "featureSubsetStrategy": "sqrt"}
 _MIN_ROWS_PER_CLASS = 2
 _PREDICTIONS = schema(label_set=TEXT, label=INT, split=TEXT, bot_score=INT)
 
@@ -50,7 +45,7 @@ class Detector:
         if self.forest is None:
             scored = features.withColumn("bot_probability", F.lit(None).cast("double"))
         else:
-            vector = array_to_vector(F.array(*filled_columns(self.fill).values()))
+            vector = array_to_vector(F.array(*self.fill.applied().values()))
             scored = self.forest.transform(features.withColumn("features", vector)).withColumn(
                 "bot_probability", vector_to_array("probability")[1]
             )
@@ -69,20 +64,20 @@ class Training:
         return self.detector.score(self.rows)
 
 
-def training_frame(features: DataFrame, label: str, settings: Settings) -> DataFrame:
+def training_frame(features: DataFrame, label: str, settings: Settings) -> Split:
     """The features with a known ``label``, split into training and test rows."""
     rows = features.where(F.isnotnull(label)).select(*FEATURES.names, F.col(label).alias("label"))
     return split_by_class(rows, "label", "subscriber_id", settings.test_share, settings.seed)
 
 
-def balanced_weights(rows: DataFrame) -> list[tuple[int, int, int, float | None]]:
+def balanced_weights(
+    sizes: Mapping[int, tuple[int, int]],
+) -> list[tuple[int, int, int, float | None]]:
     """Rows of ``CLASS_WEIGHTS``. Each label's training rows get the same total weight."""
-    sides = [F.count_if(F.col("split") == side) for side in (TRAIN, TEST)]
-    sizes = collect_small(rows.groupBy("label").agg(*sides), 2)
-    trained = [train for _, train, _ in sizes if train]
+    trained = [train for train, _ in sizes.values() if train]
     return [
         (label, train, test, sum(trained) / (len(trained) * train) if train else None)
-        for label, train, test in sorted(sizes)
+        for label, (train, test) in sorted(sizes.items())
     ]
 
 
@@ -91,8 +86,8 @@ def train_forest(features: DataFrame, fill: FillValues, label: str, settings: Se
 
     A label that can't be learnt is no error: the detector then says why, and gives null scores.
     """
-    rows = training_frame(features, label, settings)
-    classes = balanced_weights(rows)
+    rows, sizes = training_frame(features, label, settings)
+    classes = balanced_weights(sizes)
     if problem := _why_untrainable(classes, fill):
         logger.warning("no forest can be trained on %s: %s", label, problem)
         return Training(Detector(None, fill, problem), rows)

@@ -7,6 +7,7 @@ starts and iterations are tried on those few cells, and the next pass measures t
 points again, until that no longer lowers the inertia.
 """
 
+import logging
 import math
 from collections.abc import Iterable
 
@@ -17,15 +18,18 @@ from pyspark.sql import functions as F
 from clicksieve.config import Settings
 from clicksieve.operators.cells import Cells, condense
 
+logger = logging.getLogger(__name__)
+
 # New centres have to lower the inertia by this share to be worth another pass.
 _MIN_GAIN = 1e-4
-_MAX_PASSES = 30
 
 
 def fit_kmeans(points: DataFrame, ks: Iterable[int], settings: Settings) -> dict[int, Cells]:
     """Cluster stored rows of a distinct ``point`` and its ``weight``, once for each k.
 
     A k above the number of points is left out, and so is every k if a coordinate is null.
+    A fit that hasn't settled after ``settings.kmeans_iterations`` passes is logged as a warning,
+    and left out if it still lacks centres.
     """
     square = F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x)
     count, complete, dimensions, mean_square = points.agg(
@@ -40,13 +44,15 @@ def fit_kmeans(points: DataFrame, ks: Iterable[int], settings: Settings) -> dict
 
     around_origin = condense(points, {1: (np.zeros((1, dimensions)), mean_square)})[1]
     fits = dict.fromkeys(unsettled, around_origin)
-    for _ in range(_MAX_PASSES):
-        proposals = {k: better for k in unsettled if (better := _improve(fits[k], k, settings))}
-        if not proposals:
+    passes = 0
+    while proposals := {k: better for k in unsettled if (better := _improve(fits[k], k, settings))}:
+        unsettled = list(proposals)
+        if passes == settings.kmeans_iterations:
+            logger.warning("k-means had not settled after %d passes for k in %s", passes, unsettled)
             break
         fits |= condense(points, proposals)
-        unsettled = list(proposals)
-    return fits
+        passes += 1
+    return {k: fit for k, fit in fits.items() if len(fit.centers) == k}
 
 
 def _improve(cells: Cells, k: int, settings: Settings) -> tuple[np.ndarray, float] | None:

@@ -4,6 +4,7 @@ Label set B follows the threshold rules alone. Label set A is stricter: it keeps
 subscribers on whom the rules and the clustering agree.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -14,20 +15,32 @@ from clicksieve.config import Thresholds
 from clicksieve.operators.profiling import aggregate_rows
 from clicksieve.schemas import CLICK_COUNT, CLICK_GAP, EARLY_CLICK_SHARE, FEATURES, LATENCY
 
-RULE_NAMES = ["rule_clks_b4_opn", "rule_opn_to_clk", "rule_min_clk_gap", "rule_click_counts"]
+# Each rule, and the field of ``Thresholds`` that holds its limit.
+RULE_LIMITS = {
+    "rule_clks_b4_opn": "max_click_before_open_share",
+    "rule_opn_to_clk": "min_open_to_click_seconds",
+    "rule_min_clk_gap": "min_click_gap_seconds",
+    "rule_click_counts": "max_clicks_per_session",
+}
+RULE_NAMES = list(RULE_LIMITS)
 FLAG_COLUMNS = [*FEATURES.names, *RULE_NAMES, "rule_bot", "has_click_signal"]
 LABEL_COLUMNS = {"A": "ver_a_bot", "B": "ver_b_bot"}
 
 
-def apply_rules(features: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Add one flag per rule to filled features, and ``rule_bot``, which is 1 if any holds."""
+def rule_flags(filled: Mapping[str, Column], thresholds: Thresholds) -> dict[str, Column]:
+    """Whether each rule holds for the given features. A null feature breaks no rule."""
     tests = [
-        F.col(EARLY_CLICK_SHARE) > thresholds.max_click_before_open_share,
-        F.col(LATENCY) < thresholds.min_open_to_click_seconds,
-        F.col(CLICK_GAP) < thresholds.min_click_gap_seconds,
-        F.col(CLICK_COUNT) > thresholds.max_clicks_per_session,
+        filled[EARLY_CLICK_SHARE] > thresholds.max_click_before_open_share,
+        filled[LATENCY] < thresholds.min_open_to_click_seconds,
+        filled[CLICK_GAP] < thresholds.min_click_gap_seconds,
+        filled[CLICK_COUNT] > thresholds.max_clicks_per_session,
     ]
-    flags = {name: F.coalesce(test, F.lit(False)) for name, test in zip(RULE_NAMES, tests)}
+    return {name: F.coalesce(test, F.lit(False)) for name, test in zip(RULE_NAMES, tests)}
+
+
+def apply_rules(features: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """Add one flag per rule to filled features, and ``rule_bot``, which is 1 if any holds."""
+    flags = rule_flags({name: F.col(name) for name in FEATURES.names}, thresholds)
     return features.withColumns({**flags, "rule_bot": reduce(or_, flags.values()).cast("int")})
 
 

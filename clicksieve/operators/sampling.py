@@ -9,6 +9,7 @@ from collections.abc import Hashable, Mapping
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ from clicksieve.small import collect_small
 TRAIN, TEST = "train", "test"
 
 
+class Split(NamedTuple):
+    """Rows with their ``split``, and each label's number of training rows and of test rows."""
+
+    rows: DataFrame
+    sizes: dict[int, tuple[int, int]]
+
+
 def stratified_sample(
     df: DataFrame, tier: str, quotas: Mapping[str, int], key: str, seed: int
 ) -> DataFrame:
@@ -41,7 +49,7 @@ def short_tiers(sample: DataFrame, tier: str, quotas: Mapping[str, int]) -> dict
     }
 
 
-def split_by_class(df: DataFrame, label: str, key: str, test_share: float, seed: int) -> DataFrame:
+def split_by_class(df: DataFrame, label: str, key: str, test_share: float, seed: int) -> Split:
     """Add ``split``, ``train`` or ``test``, so that both sides keep the class shares.
 
     ``key`` must be a unique integer. The hash of a single integer is one-to-one, so tickets
@@ -54,7 +62,9 @@ def split_by_class(df: DataFrame, label: str, key: str, test_share: float, seed:
     wins = [
         (F.col(label) == value) & (ticket <= last) for ((value,), _), last in last_winners.items()
     ]
-    return df.withColumn("split", F.when(reduce(or_, wins, F.lit(False)), TEST).otherwise(TRAIN))
+    side = F.when(reduce(or_, wins, F.lit(False)), TEST).otherwise(TRAIN)
+    sizes = {value: (tickets.counts[(value,)] - held, held) for (value,), held in quotas.items()}
+    return Split(df.withColumn("split", side), sizes)
 
 
 def held_out_quotas(sizes: Mapping[Hashable, int], test_share: float) -> dict[Hashable, int]:

@@ -2,27 +2,39 @@
 
 Gaps between clicks need the clicks in order, but a shared mailbox can put a large share of the
 log into one session, too much to sort in one task. So a session is cut into *slices* of one
-minute. Slices are sorted independently, and only one summary row per slice reaches the task
-that finds the gaps across slice borders. Neither step grows without limit: a minute has only
-so many distinct times, and a year only so many minutes.
+second. Slices are sorted independently, and only one summary row per slice reaches the task
+that finds the gaps across slice borders. Neither step grows without limit: a second has a
+million distinct times at most, and a year only so many seconds.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DayTimeIntervalType
 
 from clicksieve.functions.timing import (
     click_before_open,
-    minute_number,
     null_if_negative,
+    second_number,
     seconds,
     seconds_between,
     smallest_gap,
 )
 from clicksieve.operators.activity import is_click, is_open
-from clicksieve.schemas import SESSION_KEY, SESSIONS
+from clicksieve.schemas import LONG, SESSION_KEY, SESSIONS, TEXT, TIME, schema
 from clicksieve.sources.scratch import materialize
 
 COPIES_PER_BLOCK = 10_000
+# The summary of a slice, or of several that follow each other.
+SLICES = schema(
+    subscriber_id=LONG,
+    email_id=TEXT,
+    first_clk_time=TIME,
+    last_clk_time=TIME,
+    first_opn_time=TIME,
+    opens=LONG,
+    clicks=LONG,
+    smallest_gap=DayTimeIntervalType(),
+)
 
 _UNTIMED_SLICE = 2**62
 
@@ -34,11 +46,11 @@ def build_sessions(events: DataFrame) -> DataFrame:
 
 def detailed_sessions(events: DataFrame) -> DataFrame:
     """The sessions, also with their ``last_clk_time`` and ``open_counts``."""
-    minute = F.when(is_click(), minute_number(F.col("event_time")))
-    slices = events.groupBy(*SESSION_KEY, minute.alias("minute")).agg(*slice_aggregates())
-    previous_click = F.lag("last_clk_time").over(Window.partitionBy(*SESSION_KEY).orderBy("minute"))
+    own_slice = slice_of(F.when(is_click(), F.col("event_time")))
+    slices = events.groupBy(*SESSION_KEY, own_slice).agg(*slice_aggregates())
+    previous_click = F.lag("last_clk_time").over(Window.partitionBy(*SESSION_KEY).orderBy("slice"))
     linked = slices.withColumn("gap_before", F.col("first_clk_time") - previous_click)
-    return with_open_signals(linked.groupBy(*SESSION_KEY).agg(*slice_totals(F.min("gap_before"))))
+    return with_signals(linked.groupBy(*SESSION_KEY).agg(*joined_slices()))
 
 
 def merge_sessions(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -70,6 +82,10 @@ def merge_sessions(stored: DataFrame, added: DataFrame) -> DataFrame:
     return with_open_signals(merged)
 
 
+def slice_of(time: Column) -> Column:
+    return second_number(time).alias("slice")
+
+
 def slice_aggregates() -> list[Column]:
     """Aggregates that summarise the events of one slice. Copies collapse before the shuffle."""
     click_time = F.when(is_click(), F.col("event_time"))
@@ -87,18 +103,30 @@ def slice_aggregates() -> list[Column]:
     ]
 
 
-def slice_totals(smallest_gap_between: Column) -> list[Column]:
-    """Aggregates that add up a session's slices, given the one for the gaps between them.
+def joined_slices() -> list[Column]:
+    """Aggregates that make one summary of slices, each with the ``gap_before`` its first click."""
+    return [
+        F.min("first_clk_time").alias("first_clk_time"),
+        F.max("last_clk_time").alias("last_clk_time"),
+        F.min("first_opn_time").alias("first_opn_time"),
+        F.sum("opens").alias("opens"),
+        F.sum("clicks").alias("clicks"),
+        F.min(F.least("smallest_gap", "gap_before")).alias("smallest_gap"),
+    ]
+
+
+def with_signals(summaries: DataFrame) -> DataFrame:
+    """Turn the summaries of whole sessions into their signals.
 
     A session without clicks has no click count rather than 0, which keeps it out of the
     subscriber's average.
     """
-    return [
-        *_outer_times(),
-        F.sum("opens").alias("open_counts"),
-        F.nullif(F.sum("clicks"), F.lit(0)).alias("click_counts"),
-        seconds(F.least(F.min("smallest_gap"), smallest_gap_between)).alias("min_clk_time_gap"),
-    ]
+    totals = {
+        "open_counts": F.col("opens"),
+        "click_counts": F.nullif("clicks", F.lit(0)),
+        "min_clk_time_gap": seconds(F.col("smallest_gap")),
+    }
+    return with_open_signals(summaries.withColumns(totals).drop("opens", "clicks", "smallest_gap"))
 
 
 def with_open_signals(sessions: DataFrame) -> DataFrame:
@@ -118,16 +146,16 @@ def click_gaps(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> D
     Untimed clicks come last. Clicks at the same time travel as one row with a count, and are
     spelled out again at the end.
     """
-    minute = F.coalesce(minute_number(F.col("event_time")), F.lit(_UNTIMED_SLICE))
-    slice_key = [*SESSION_KEY, "minute"]
+    own_slice = F.coalesce(second_number(F.col("event_time")), F.lit(_UNTIMED_SLICE))
+    slice_key = [*SESSION_KEY, "slice"]
     moments = materialize(
         events.where(is_click())
         .groupBy(*SESSION_KEY, "event_time")
         .agg(F.count("*").alias("copies"))
-        .withColumn("minute", minute)
+        .withColumn("slice", own_slice)
     )
 
-    in_session = Window.partitionBy(*SESSION_KEY).orderBy("minute")
+    in_session = Window.partitionBy(*SESSION_KEY).orderBy("slice")
     earlier_slices = moments.groupBy(*slice_key).agg(
         (F.sum(F.sum("copies")).over(in_session) - F.sum("copies")).alias("clicks_before"),
         F.lag(F.max("event_time")).over(in_session).alias("time_before"),
@@ -153,14 +181,6 @@ def click_gaps(events: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> D
     )
 
 
-def _outer_times() -> list[Column]:
-    return [
-        F.min("first_clk_time").alias("first_clk_time"),
-        F.max("last_clk_time").alias("last_clk_time"),
-        F.min("first_opn_time").alias("first_opn_time"),
-    ]
-
-
 def _one_row_per_click(numbered: DataFrame, block_size: int) -> DataFrame:
     """Expand ``first_no`` to ``last_no``, in blocks so that no task expands a huge run alone."""
     starts = F.explode(F.sequence("first_no", "last_no", F.lit(block_size)))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.config import Settings
 from clicksieve.functions.rates import ctor, ctor_tier
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ranking import first_per_key
@@ -15,13 +16,13 @@ def own_ctor() -> Column:
     return ctor(F.col("clicks_count"), F.col("opens_count"))
 
 
-def was_sent_mail() -> Column:
-    return F.col("sent") > 0
+def was_sent_mail(min_sent: int) -> Column:
+    return F.col("sent") >= min_sent
 
 
-def is_eligible() -> Column:
-    """Whether a subscriber has any history to judge: mail was sent and the rate is defined."""
-    return was_sent_mail() & own_ctor().isNotNull()
+def is_eligible(min_sent: int) -> Column:
+    """Whether a subscriber has enough history to judge: mail was sent and the rate is defined."""
+    return was_sent_mail(min_sent) & own_ctor().isNotNull()
 
 
 def filter_status(subscribers: DataFrame, status: str = "active") -> DataFrame:
@@ -39,15 +40,15 @@ def dedup_subscribers(subscribers: DataFrame) -> DataFrame:
     return first_per_key(subscribers, ["email"], ["id"])
 
 
-def clean(subscribers: DataFrame, cutoff: float) -> DataFrame:
+def clean(subscribers: DataFrame, settings: Settings) -> DataFrame:
     """One row per e-mail, kept if it is eligible, with the columns that analysis uses."""
-    kept = dedup_subscribers(subscribers).where(is_eligible())
-    return with_ctor(kept, cutoff).select(*CLEAN_SUBSCRIBERS.names)
+    kept = dedup_subscribers(subscribers).where(is_eligible(settings.min_sent))
+    return with_ctor(kept, settings.ctor_cutoff).select(*CLEAN_SUBSCRIBERS.names)
 
 
-def eligible_ids(subscribers: DataFrame) -> DataFrame:
+def eligible_ids(subscribers: DataFrame, min_sent: int) -> DataFrame:
     """``id`` and ``ctor`` of every eligible subscriber, shared e-mails included."""
-    return subscribers.where(is_eligible()).select("id", own_ctor().alias("ctor"))
+    return subscribers.where(is_eligible(min_sent)).select("id", own_ctor().alias("ctor"))
 
 
 def dropped_duplicates(subscribers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.aggregates import duplicate_count, mismatch_count, sum_if
 from clicksieve.operators import activity, profiling
 from clicksieve.operators.subscribers import activity_for, eligible_ids
@@ -186,9 +187,11 @@ def activity_preview(
     return profiling.preview(read_activity_log(spark, data_dir), "id", positions)
 
 
-def restrict_log_to_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+def restrict_log_to_eligible(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw events, of every type, of the subscribers who are eligible for analysis."""
-    eligible = eligible_ids(read_subscribers(spark, data_dir))
+    eligible = eligible_ids(read_subscribers(spark, data_dir), settings.min_sent)
     return activity_for(read_activity_log(spark, data_dir), eligible)
 
 

@@ -8,22 +8,34 @@ from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators import clustering
 from clicksieve.operators.cells import Cells
 from clicksieve.operators.kmeans import fit_kmeans
-from clicksieve.operators.labels import LABEL_COLUMNS, apply_rules, count_labels, with_label_sets
+from clicksieve.operators.labels import (
+    LABEL_COLUMNS,
+    RULE_NAMES,
+    apply_rules,
+    count_labels,
+    count_rule_hits,
+    with_label_sets,
+)
 from clicksieve.operators.silhouette import mean_silhouettes, select_k
 from clicksieve.plans.features import build_sample_features, everyones_features
-from clicksieve.schemas import BOOLEAN, DOUBLE, INT, schema
+from clicksieve.plans.subscribers import SAMPLE
+from clicksieve.schemas import BOOLEAN, DOUBLE, FEATURE_NAMES, INT, schema
 from clicksieve.small import as_records, small_table
 from clicksieve.sources.output import Output
 
+LABELLED_SAMPLE = "labelled_sample"
+
 _FITS = schema(k=INT, centers=ArrayType(ArrayType(DOUBLE)), inertia=DOUBLE)
 
 
-def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_scaled_features(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The three clustering features, scaled by median and interquartile range.
 
     Their tails are too long for mean and standard deviation.
     """
-    scaled = clustering.robust_scale(everyones_features(spark, data_dir).filled())
+    scaled = clustering.robust_scale(everyones_features(spark, data_dir, settings).filled())
     return scaled.select("subscriber_id", *clustering.AXES)
 
 
@@ -44,7 +56,7 @@ def cluster_profile(
 
 def elbow_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Centres and inertia for each number of clusters, to see where more of them stop helping."""
-    _, clusterings = _sweep(everyones_features(spark, data_dir).filled(), settings)
+    _, clusterings = _sweep(everyones_features(spark, data_dir, settings).filled(), settings)
     rows = [(k, fit.centers.tolist(), fit.inertia) for k, fit in clusterings.items()]
     return small_table(spark, rows, _FITS)
 
@@ -53,7 +65,8 @@ def choose_k_by_silhouette(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean silhouette for each number of clusters, with the best one ``chosen``."""
-    return _scored_sweep(everyones_features(spark, data_dir).filled(), settings).drop("inertia")
+    filled = everyones_features(spark, data_dir, settings).filled()
+    return _scored_sweep(filled, settings).drop("inertia")
 
 
 def choose_k_for_sample(
@@ -76,25 +89,55 @@ def consensus_labels(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Everyone's two labels: B from the rules, and A where the clustering agrees with them."""
-    filled = everyones_features(spark, data_dir).filled()
-    labelled = label_and_report("list_labels", filled, Output(spark, output_dir), settings)
+    filled = everyones_features(spark, data_dir, settings).filled()
+    labelled = with_both_labels(filled, settings)
+    report_labels("list_labels", labelled, Output(spark, output_dir))
     return labelled.select("subscriber_id", "kmeans_bot", "rule_bot", *LABEL_COLUMNS.values())
 
 
-def label_and_report(name: str, filled: DataFrame, output: Output, settings: Settings) -> DataFrame:
-    """Add both label sets to filled features, and report the clusters and the label counts."""
+def label_sample(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Save the sample with the labels that the forests learn, and the rules that caught each bot.
+
+    Subscribers on whom clusters and rules disagree stay, with a null ``ver_a_bot``. The hits per
+    rule and the label counts are reported.
+    """
+    output = Output(spark, output_dir)
+    filled = build_sample_features(spark, data_dir, output.folder.path, settings=settings)
+    tiers = output.load_table(SAMPLE).select(F.col("id").alias("subscriber_id"), "tier")
+    rows = with_both_labels(filled, settings).join(tiers, "subscriber_id")
+    labels = [*RULE_NAMES, "rule_bot", "kmeans_label", "kmeans_bot", *LABEL_COLUMNS.values()]
+    saved = output.save_table(
+        LABELLED_SAMPLE, rows.select("subscriber_id", "tier", *FEATURE_NAMES, *labels)
+    )
+    output.report("sample_rule_hits", as_records(count_rule_hits(saved), len(RULE_NAMES) + 1))
+    report_labels("sample_labels", saved, output)
+    return saved
+
+
+def with_both_labels(filled: DataFrame, settings: Settings) -> DataFrame:
+    """Add the clusters, the rule flags and both label sets to filled features."""
     clustered = clustering.with_bot_cluster(filled, settings)
-    labelled = with_label_sets(apply_rules(clustered, settings.thresholds))
+    return with_label_sets(apply_rules(clustered, settings.thresholds))
+
+
+def report_labels(name: str, labelled: DataFrame, output: Output) -> None:
+    """Report the clusters' profiles and the counts of each label."""
     figures = {
         "clusters": as_records(clustering.profile_clusters(labelled, "kmeans_bot"), 2),
         "labels": as_records(count_labels(labelled), len(LABEL_COLUMNS)),
     }
     output.report(name, figures)
-    return labelled
 
 
 def _two_clusters(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return clustering.with_bot_cluster(everyones_features(spark, data_dir).filled(), settings)
+    filled = everyones_features(spark, data_dir, settings).filled()
+    return clustering.with_bot_cluster(filled, settings)
 
 
 def _sweep(filled: DataFrame, settings: Settings) -> tuple[DataFrame, dict[int, Cells]]:

@@ -17,7 +17,7 @@ from clicksieve.plans.verdicts import flag_bots_by_rules
 from clicksieve.schemas import SESSION_KEY
 from clicksieve.sources.inputs import read_subscribers
 from clicksieve.sources.output import Output
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import materialize, workspace
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB per sketch.
 REACH_SKETCH_BITS = 14
@@ -28,7 +28,7 @@ def ctor_before_after_bots(
 ) -> DataFrame:
     """The eligible list's click-to-open rate as reported, for the flagged, and without them."""
     flags = flag_bots_by_rules(spark, data_dir, settings=settings)
-    eligible = read_subscribers(spark, data_dir).where(is_eligible())
+    eligible = read_subscribers(spark, data_dir).where(is_eligible(settings.min_sent))
     marked = eligible.join(_bots(flags), F.col("id") == F.col("subscriber_id"), "left")
     is_bot = F.isnotnull("rule_bot")
 
@@ -54,7 +54,7 @@ def campaign_clean_engagement(
             *SESSION_KEY, *SIGNALS, (F.col("open_counts") > 0).alias("opened")
         )
     )
-    features = FeatureSet.from_stored(materialize(subscriber_features(sessions)))
+    features = FeatureSet.from_stored(materialize(subscriber_features(sessions)), settings)
     bots = _bots(features.flagged(settings.thresholds))
 
     def reach(prefix: str, is_counted: Column) -> list[Column]:
@@ -78,10 +78,11 @@ def remove_bot_events(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the campaign events of unflagged subscribers, as a clean base for analysis."""
-    events = materialize(clean_campaign_events(spark, data_dir))
-    bots = _bots(FeatureSet.from_events(events).flagged(settings.thresholds))
-    human_events = join_lookup(events, bots, ["subscriber_id"], "left_anti")
-    return Output(spark, output_dir).save_table("human_events", human_events)
+    with workspace(spark) as store:
+        events = store(clean_campaign_events(spark, data_dir))
+        bots = _bots(FeatureSet.from_events(events, settings).flagged(settings.thresholds))
+        human_events = join_lookup(events, bots, ["subscriber_id"], "left_anti")
+        return Output(spark, output_dir).save_table("human_events", human_events)
 
 
 def approx_event_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.concurrency import run_concurrently
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.payload import json_as_payload
 from clicksieve.operators import paging
@@ -12,6 +13,7 @@ from clicksieve.schemas import ACTIVITY, CLEAN_SUBSCRIBERS
 from clicksieve.sources import pages
 from clicksieve.sources.inputs import read_activity_pages, read_subscriber_pages, read_subscribers
 from clicksieve.sources.output import Output
+from clicksieve.sources.scratch import materialize, workspace
 
 ACTIVE_SUBSCRIBERS = "active_subscribers"
 SAMPLE_ACTIVITY = "sample_activity"
@@ -27,7 +29,7 @@ def flatten_activity_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One typed event per entry of each log page; responses without a page are set aside."""
-    responses = read_activity_pages(spark, data_dir)
+    responses = pages.open_once(read_activity_pages(spark, data_dir), materialize)
     unusable = pages.unusable_responses(responses)
     Output(spark, output_dir).save_table("unusable_activity_responses", unusable)
     return pages.ingest_activity_pages(responses)
@@ -48,9 +50,11 @@ def activity_log_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.log_completeness(read_activity_pages(spark, data_dir))
 
 
-def fetch_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_resume_plan(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The eligible subscribers whose logs a stopped fetch still owes, and where to resume."""
-    eligible = eligible_ids(read_subscribers(spark, data_dir))
+    eligible = eligible_ids(read_subscribers(spark, data_dir), settings.min_sent)
     return paging.resume_plan(eligible, read_activity_pages(spark, data_dir))
 
 
@@ -77,18 +81,28 @@ def export_sample_activity(
 
 
 def export_eligible_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Export the raw log of all eligible subscribers, and report the logs that aren't whole."""
     responses, listed = read_activity_pages(spark, data_dir), read_subscribers(spark, data_dir)
-    return publish_eligible_activity(responses, listed, Output(spark, output_dir))
+    return publish_eligible_activity(responses, listed, Output(spark, output_dir), settings)
 
 
 def publish_active_subscribers(responses: DataFrame, output: Output) -> DataFrame:
     """Save the active subscribers as a table and as CSV, and set unusable responses aside."""
-    output.save_table("unusable_subscriber_responses", pages.unusable_responses(responses))
-    active = filter_status(pages.latest_subscriber_records(responses))
-    saved = output.save_table(ACTIVE_SUBSCRIBERS, active)
+    with workspace(output.spark) as store:
+        opened = pages.open_once(responses, store)
+        active = filter_status(pages.latest_subscriber_records(opened))
+        unusable = pages.unusable_responses(opened)
+        saved, _ = run_concurrently(
+            output.spark,
+            lambda: output.save_table(ACTIVE_SUBSCRIBERS, active),
+            lambda: output.save_table("unusable_subscriber_responses", unusable),
+        )
     output.save_csv(ACTIVE_SUBSCRIBERS, saved)
     return saved
 
@@ -100,20 +114,28 @@ def publish_activity(
 
     The CSV spells payloads as the raw log does, so it can serve as any job's ``activity_raw``.
     """
-    log = output.save_table(name, pages.ingest_activity_pages(activity_for(responses, subscribers)))
-    raw = log.withColumn("properties", json_as_payload(F.col("properties")))
-    output.save_csv(name, raw.select(*ACTIVITY.names))
-    return log
+    return _save_log(name, activity_for(responses, subscribers), output)
 
 
-def publish_eligible_activity(responses: DataFrame, listed: DataFrame, output: Output) -> DataFrame:
+def publish_eligible_activity(
+    responses: DataFrame, listed: DataFrame, output: Output, settings: Settings
+) -> DataFrame:
     """Save the log of a raw list's eligible subscribers, and the table of logs still owed."""
-    eligible = eligible_ids(listed)
-    log = publish_activity(ELIGIBLE_ACTIVITY, responses, eligible, output)
-    owed = output.save_table("owed_logs", paging.resume_plan(eligible, responses))
+    eligible = eligible_ids(listed, settings.min_sent)
+    with workspace(output.spark) as store:
+        opened = pages.open_once(activity_for(responses, eligible), store)
+        log = _save_log(ELIGIBLE_ACTIVITY, opened, output)
+        owed = output.save_table("owed_logs", paging.resume_plan(eligible, opened))
     gaps = owed.agg(
         F.count_if(F.col("responses") == 0).alias("logs_never_requested"),
         F.count_if(F.col("responses") > 0).alias("logs_unfinished"),
     )
     output.report(ELIGIBLE_ACTIVITY, {"rows_written": log.count(), **gaps.first().asDict()})
     return log
+
+
+def _save_log(name: str, responses: DataFrame, output: Output) -> DataFrame:
+    log = output.save_table(name, pages.ingest_activity_pages(responses))
+    raw = log.withColumn("properties", json_as_payload(F.col("properties")))
+    output.save_csv(name, raw.select(*ACTIVITY.names))
+    return log

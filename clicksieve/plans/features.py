@@ -36,9 +36,9 @@ _MISSING_FLAGS = {
 }
 
 
-def everyones_features(spark: SparkSession, data_dir: str) -> FeatureSet:
+def everyones_features(spark: SparkSession, data_dir: str, settings: Settings) -> FeatureSet:
     """The features of everyone in the log who has a session, with their exact fill values."""
-    return FeatureSet.from_events(clean_campaign_events(spark, data_dir))
+    return FeatureSet.from_events(clean_campaign_events(spark, data_dir), settings)
 
 
 def raw_subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,11 @@ def raw_subscriber_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_subscriber_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Turn the raw log into four filled features per subscriber, and export them.
 
@@ -62,7 +66,7 @@ def build_subscriber_features(
     ]
     in_passing = Observation()
     events = activity.project_events(decoded.observe(in_passing, *counts))
-    filled = publish_features(SUBSCRIBER_FEATURES, events, output)
+    filled = publish_features(SUBSCRIBER_FEATURES, events, output, settings)
     # Spark discards what it observed in a stage that turned out to have no output.
     figures = decoded.agg(*counts).first().asDict() if filled.isEmpty() else in_passing.get
     output.report("payloads", figures)
@@ -80,12 +84,12 @@ def build_sample_features(
     output = Output(spark, output_dir)
     sample = publish_sample(read_subscribers(spark, data_dir), output, settings)
     log = activity_for(read_activity_log(spark, data_dir), sample)
-    return publish_features(SAMPLE_FEATURES, activity.campaign_events(log), output)
+    return publish_features(SAMPLE_FEATURES, activity.campaign_events(log), output, settings)
 
 
-def publish_features(name: str, events: DataFrame, output: Output) -> DataFrame:
+def publish_features(name: str, events: DataFrame, output: Output, settings: Settings) -> DataFrame:
     """Save the filled features of campaign events as CSV, and report their fill values."""
-    features = FeatureSet.from_events(events)
+    features = FeatureSet.from_events(events, settings)
     filled = features.filled().select(*FEATURES.names)
     output.save_csv(name, filled)
     output.report(name, {"fill_values": asdict(features.fill)})
@@ -128,9 +132,11 @@ def clickers_without_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.filter_null_pattern(raw, [LATENCY], [CLICK_COUNT]).drop(LATENCY)
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Statistics of the four features before and after filling, to see what filling does."""
-    features = everyones_features(spark, data_dir)
+    features = everyones_features(spark, data_dir, settings)
     stages = {"raw": features.raw, "filled": features.filled()}
     raw, filled = (
         profiling.melt(df, FEATURE_NAMES, "feature").withColumn("stage", F.lit(stage))
@@ -141,9 +147,12 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("stage", "feature", *profiling.STATISTICS)
 
 
-def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A histogram of each filled feature, which shows the skew that scaling has to cope with."""
-    values = profiling.melt(everyones_features(spark, data_dir).filled(), FEATURE_NAMES, "feature")
+    filled = everyones_features(spark, data_dir, settings).filled()
+    values = profiling.melt(filled, FEATURE_NAMES, "feature")
     return profiling.histogram(values, "feature", dict.fromkeys(FEATURE_NAMES, HISTOGRAM_BINS))
 
 
@@ -151,7 +160,7 @@ def features_with_ctor(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Everyone's filled features with their click-to-open rate and tier, if they are listed."""
-    filled = everyones_features(spark, data_dir).filled().select(*FEATURES.names)
+    filled = everyones_features(spark, data_dir, settings).filled().select(*FEATURES.names)
     return attach_ctor(filled, read_subscribers(spark, data_dir), settings.ctor_cutoff)
 
 
@@ -176,5 +185,5 @@ def approx_filled_features(
     raw = materialize(raw_subscriber_features(spark, data_dir)).withColumns(
         {"latency_filled": F.isnull(LATENCY), "gap_filled": F.isnull(CLICK_GAP)}
     )
-    flagged = FeatureSet(raw, estimated_fill_values(raw)).flagged(settings.thresholds)
+    flagged = FeatureSet(raw, estimated_fill_values(raw, settings)).flagged(settings.thresholds)
     return flagged.select(*raw.columns, "rule_bot")

@@ -82,7 +82,7 @@ def refresh_features_incrementally(
     features = output.table("raw_features", STORED_FEATURES, key=["subscriber_id"])
     add_unseen_events(log, inputs.read_activity_pages(spark, data_dir))
     catch_up_features(features, log)
-    flagged = FeatureSet.from_stored(features.read()).flagged(settings.thresholds)
+    flagged = FeatureSet.from_stored(features.read(), settings).flagged(settings.thresholds)
     return flagged.select(*FEATURES.names, "rule_bot", "touched")
 
 

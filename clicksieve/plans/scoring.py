@@ -8,7 +8,7 @@ from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.aggregates import sum_if
 from clicksieve.functions.rates import percent_text, pooled_ctor
 from clicksieve.operators.features import FeatureSet, fill_features
-from clicksieve.operators.forest import Detector
+from clicksieve.operators.forest import Detector, Training
 from clicksieve.operators.labels import apply_rules
 from clicksieve.operators.sampling import short_tiers, stratified_sample
 from clicksieve.operators.subscribers import attach_ctor, is_eligible
@@ -17,8 +17,8 @@ from clicksieve.plans.features import everyones_features
 from clicksieve.plans.training import (
     SAMPLE_DETECTORS,
     report_metrics,
-    train_both,
     train_detectors,
+    train_on_consensus,
     train_on_rules,
 )
 from clicksieve.schemas import FEATURES, SCORES
@@ -28,6 +28,7 @@ from clicksieve.sources.output import Output
 from clicksieve.sources.scratch import materialize
 
 BOT_SCORES = "bot_scores"
+TRAINING_SAMPLE = "training_sample"
 
 
 def draw_training_sample(
@@ -39,7 +40,7 @@ def draw_training_sample(
 ) -> DataFrame:
     """Draw each tier's quota from everyone's filled features, and report tiers that fall short."""
     listed = read_subscribers(spark, data_dir)
-    _, sample = _rate_and_draw(everyones_features(spark, data_dir), listed, settings)
+    _, sample = _rate_and_draw(everyones_features(spark, data_dir, settings), listed, settings)
     _report_short_tiers(sample, Output(spark, output_dir), settings)
     return sample
 
@@ -64,23 +65,24 @@ def publish_scores(
     events: DataFrame, listed: DataFrame, output: Output, settings: Settings
 ) -> DataFrame:
     """Score everyone who has campaign events, and save the scores as a table and as CSV."""
-    features = FeatureSet.from_events(events)
+    features = FeatureSet.from_events(events, settings)
     everyone, sample = _rate_and_draw(features, listed, settings)
-    trainings = train_both("training_sample", sample, features.fill, output, settings)
 
-    def save_scores() -> DataFrame:
-        scored = trainings["B"].detector.score(everyone)
+    def train_and_score() -> tuple[Training, DataFrame]:
+        training = train_on_rules(sample, features.fill, settings)
+        scored = training.detector.score(everyone)
         scores = output.save_table(BOT_SCORES, scored.select(*SCORES.names))
         output.save_csv(BOT_SCORES, scores)
         output.report(BOT_SCORES, scores.agg(*_bot_rate()).first().asDict())
-        return scores
+        return training, scores
 
-    scores, *_ = run_concurrently(
+    (by_rules, scores), by_consensus, _ = run_concurrently(
         output.spark,
-        save_scores,
-        lambda: report_metrics("training_sample", trainings, output),
+        train_and_score,
+        lambda: train_on_consensus(TRAINING_SAMPLE, sample, features.fill, output, settings),
         lambda: _report_short_tiers(sample, output, settings),
     )
+    report_metrics(TRAINING_SAMPLE, {"A": by_consensus, "B": by_rules}, output)
     return scores
 
 
@@ -92,10 +94,12 @@ def bot_rate_report(
     ``reported_ctor`` is the eligible list's click-to-open rate; ``cleaned_ctor`` leaves the
     flagged out.
     """
-    listed, features = read_subscribers(spark, data_dir), everyones_features(spark, data_dir)
+    listed = read_subscribers(spark, data_dir)
+    features = everyones_features(spark, data_dir, settings)
     everyone, sample = _rate_and_draw(features, listed, settings)
     scores = train_on_rules(sample, features.fill, settings).detector.score(everyone)
-    both = scores.join(listed.where(is_eligible()), F.col("subscriber_id") == F.col("id"), "full")
+    eligible = listed.where(is_eligible(settings.min_sent))
+    both = scores.join(eligible, F.col("subscriber_id") == F.col("id"), "full")
 
     def rate(is_counted: Column) -> Column:
         return pooled_ctor(sum_if(is_counted, "clicks_count"), sum_if(is_counted, "opens_count"))
@@ -127,7 +131,7 @@ def score_with_saved_models(
         return load_detectors(output.models(SAMPLE_DETECTORS))
 
     detectors, features = run_concurrently(
-        spark, saved_detectors, lambda: everyones_features(spark, data_dir)
+        spark, saved_detectors, lambda: everyones_features(spark, data_dir, settings)
     )
     scored, added = features.raw, []
     for label_set, detector in sorted(detectors.items()):
@@ -149,7 +153,7 @@ def _rate_and_draw(
 
 
 def _report_short_tiers(sample: DataFrame, output: Output, settings: Settings) -> None:
-    output.report("training_sample", {"short_tiers": short_tiers(sample, "tier", settings.quotas)})
+    output.report(TRAINING_SAMPLE, {"short_tiers": short_tiers(sample, "tier", settings.quotas)})
 
 
 def _bot_rate() -> list[Column]:

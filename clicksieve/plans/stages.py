@@ -54,11 +54,11 @@ def run_all_stages(
             output,
         ),
         "4-sample-features": lambda: features.publish_features(
-            features.SAMPLE_FEATURES, events(exports.SAMPLE_ACTIVITY), output
+            features.SAMPLE_FEATURES, events(exports.SAMPLE_ACTIVITY), output, settings
         ),
         "5-detectors": lambda: training.publish_detectors(output, settings),
         "6a-full-log": lambda: exports.publish_eligible_activity(
-            activity_responses, active_list(), output
+            activity_responses, active_list(), output, settings
         ),
         "6b-scores": lambda: scoring.publish_scores(
             events(exports.ELIGIBLE_ACTIVITY), active_list(), output, settings

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators import profiling, subscribers
 from clicksieve.operators.sampling import short_tiers, stratified_sample
-from clicksieve.schemas import CLEAN_SUBSCRIBERS
+from clicksieve.schemas import CLEAN_SUBSCRIBERS, COUNTERS
 from clicksieve.sources.inputs import read_subscribers
 from clicksieve.sources.output import Output
 from clicksieve.sources.scratch import materialize
 
 SAMPLE = "subscriber_sample"
 
-COUNT_METRICS = ["sent", "opens_count", "clicks_count"]
 RATE_METRICS = ["open_rate", "click_rate", "ctor"]
-METRICS = COUNT_METRICS + RATE_METRICS
+METRICS = COUNTERS + RATE_METRICS
 HISTOGRAM_BINS = {"ctor": 60, "sent": 100}
 
 
@@ -25,12 +24,14 @@ def clean_subscribers(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """One subscriber per e-mail with a sending history, with click-to-open rate and tier."""
-    return subscribers.clean(read_subscribers(spark, data_dir), settings.ctor_cutoff)
+    return subscribers.clean(read_subscribers(spark, data_dir), settings)
 
 
-def eligible_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_subscribers(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The subscribers whose logs are worth fetching: they got mail and have a defined rate."""
-    return subscribers.eligible_ids(read_subscribers(spark, data_dir))
+    return subscribers.eligible_ids(read_subscribers(spark, data_dir), settings.min_sent)
 
 
 def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +39,13 @@ def duplicate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.dropped_duplicates(read_subscribers(spark, data_dir))
 
 
-def subscriber_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_cleaning_funnel(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many subscribers each cleaning step leaves and drops."""
     outcome = F.struct(
-        subscribers.was_sent_mail().alias("sent"), subscribers.is_eligible().alias("eligible")
+        subscribers.was_sent_mail(settings.min_sent).alias("sent"),
+        subscribers.is_eligible(settings.min_sent).alias("eligible"),
     )
     emails = read_subscribers(spark, data_dir).groupBy("email")
     emails = emails.agg(F.count("*").alias("listed"), F.min_by(outcome, "id").alias("kept"))
@@ -66,10 +70,13 @@ def high_ctor_subscribers(
     return cleaned.where(F.col("ctor") > settings.ctor_cutoff)
 
 
-def subscriber_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_metrics_long(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The three counts and three rates of each cleaned subscriber, one per row, for plotting."""
-    long = profiling.melt(clean_subscribers(spark, data_dir), METRICS, "variable", keep=["id"])
-    family = F.when(F.col("variable").isin(COUNT_METRICS), "count").otherwise("rate")
+    cleaned = clean_subscribers(spark, data_dir, settings=settings)
+    long = profiling.melt(cleaned, METRICS, "variable", keep=["id"])
+    family = F.when(F.col("variable").isin(COUNTERS), "count").otherwise("rate")
     return long.select(
         "id", "variable", family.alias("family"), F.col("value").alias("metric_value")
     )
@@ -89,20 +96,27 @@ def sample_metric_summary(
     return _describe_by_tier(_draw(read_subscribers(spark, data_dir), settings))
 
 
-def subscriber_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_box_stats(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What a box plot of each count and rate needs: quartiles, whiskers and outlier counts."""
-    metrics = materialize(clean_subscribers(spark, data_dir).select(*METRICS))
+    metrics = materialize(clean_subscribers(spark, data_dir, settings=settings).select(*METRICS))
     return profiling.box_stats(profiling.melt(metrics, METRICS, "variable"), "variable")
 
 
 def subscriber_histograms(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Histograms of click-to-open rates and send counts, from which to choose the tier cutoff.
 
     Infinite rates fit no bin; how many there are is reported.
     """
-    metrics = materialize(clean_subscribers(spark, data_dir).select(*HISTOGRAM_BINS))
+    cleaned = clean_subscribers(spark, data_dir, settings=settings)
+    metrics = materialize(cleaned.select(*HISTOGRAM_BINS))
     infinite = metrics.where(F.abs("ctor") == float("inf")).count()
     Output(spark, output_dir).report("subscriber_histograms", {"infinite_rates_left_out": infinite})
     values = profiling.melt(metrics, list(HISTOGRAM_BINS), "variable")
@@ -146,7 +160,7 @@ def publish_sample(listed: DataFrame, output: Output, settings: Settings) -> Dat
 
 
 def _draw(listed: DataFrame, settings: Settings) -> DataFrame:
-    candidates = subscribers.clean(listed, settings.ctor_cutoff)
+    candidates = materialize(subscribers.clean(listed, settings))
     return stratified_sample(candidates, "tier", settings.quotas, "id", settings.seed)
 
 

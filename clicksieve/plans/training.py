@@ -11,7 +11,7 @@ from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators import forest
 from clicksieve.operators.features import FillValues
 from clicksieve.operators.labels import LABEL_COLUMNS, apply_rules
-from clicksieve.plans.clusters import label_and_report
+from clicksieve.plans.clusters import report_labels, with_both_labels
 from clicksieve.plans.features import SAMPLE_FEATURES, build_sample_features, everyones_features
 from clicksieve.plans.verdicts import flag_bots_by_rules
 from clicksieve.schemas import FEATURES
@@ -28,7 +28,7 @@ def stratified_split(
 ) -> DataFrame:
     """Each subscriber's rule label and side of the split; both sides keep the class shares."""
     flags = flag_bots_by_rules(spark, data_dir, settings=settings)
-    rows = forest.training_frame(flags, "rule_bot", settings)
+    rows = forest.training_frame(flags, "rule_bot", settings).rows
     return rows.select("subscriber_id", "label", "split")
 
 
@@ -36,7 +36,8 @@ def balanced_class_weights(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The weights that let the few bots count as much in training as the many humans."""
-    weights = forest.balanced_weights(stratified_split(spark, data_dir, settings=settings))
+    flags = flag_bots_by_rules(spark, data_dir, settings=settings)
+    weights = forest.balanced_weights(forest.training_frame(flags, "rule_bot", settings).sizes)
     return small_table(spark, weights, forest.CLASS_WEIGHTS)
 
 
@@ -48,7 +49,7 @@ def train_forest_on_full_list(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Train and save a forest on everyone's rule labels, and predict both sides of the split."""
-    features = everyones_features(spark, data_dir)
+    features = everyones_features(spark, data_dir, settings)
     training = train_on_rules(features.filled(), features.fill, settings)
     save_detectors(Output(spark, output_dir).models(FULL_LIST_DETECTOR), {"B": training.detector})
     return training.predictions().select(
@@ -65,7 +66,7 @@ def evaluate_full_list_forests(
 ) -> DataFrame:
     """Compare the two label sets by the held-out metrics of forests trained on everyone."""
     output = Output(spark, output_dir)
-    features = everyones_features(spark, data_dir)
+    features = everyones_features(spark, data_dir, settings)
     trainings = train_both("list", features.filled(), features.fill, output, settings)
     return report_metrics("list", trainings, output)
 
@@ -102,17 +103,27 @@ def train_on_rules(filled: DataFrame, fill: FillValues, settings: Settings) -> f
     return forest.train_forest(apply_rules(filled, settings.thresholds), fill, "rule_bot", settings)
 
 
+def train_on_consensus(
+    population: str, filled: DataFrame, fill: FillValues, output: Output, settings: Settings
+) -> forest.Training:
+    """Train the forest of label set A, and meanwhile report the clusters and label counts."""
+    labelled = with_both_labels(filled, settings)
+    training, _ = run_concurrently(
+        output.spark,
+        lambda: forest.train_forest(labelled, fill, LABEL_COLUMNS["A"], settings),
+        lambda: report_labels(f"{population}_labels", labelled, output),
+    )
+    return training
+
+
 def train_both(
     population: str, filled: DataFrame, fill: FillValues, output: Output, settings: Settings
 ) -> dict[str, forest.Training]:
     """Train a forest per label set. Only A has to wait for the clustering."""
-
-    def train_on_consensus() -> forest.Training:
-        labelled = label_and_report(f"{population}_labels", filled, output, settings)
-        return forest.train_forest(labelled, fill, LABEL_COLUMNS["A"], settings)
-
     by_consensus, by_rules = run_concurrently(
-        output.spark, train_on_consensus, lambda: train_on_rules(filled, fill, settings)
+        output.spark,
+        lambda: train_on_consensus(population, filled, fill, output, settings),
+        lambda: train_on_rules(filled, fill, settings),
     )
     return {"A": by_consensus, "B": by_rules}
 

@@ -14,14 +14,15 @@ from clicksieve.operators.subscribers import attach_ctor, is_eligible
 from clicksieve.plans.features import everyones_features
 from clicksieve.schemas import CLICK_COUNT, CLICK_GAP
 from clicksieve.sources.inputs import read_activity_log, read_subscribers
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import workspace
 
 
 def flag_bots_by_rules(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which subscribers behave like link scanners, and which of the four rules caught them."""
-    return everyones_features(spark, data_dir).flagged(settings.thresholds).select(*FLAG_COLUMNS)
+    features = everyones_features(spark, data_dir, settings)
+    return features.flagged(settings.thresholds).select(*FLAG_COLUMNS)
 
 
 def rule_hit_counts(
@@ -92,7 +93,9 @@ def bot_rate_by_source(
     )
 
 
-def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_coverage(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many subscribers can be judged, by how they are listed and what their log holds."""
     log = read_activity_log(spark, data_dir)
     engagement_only = F.when(activity.is_engagement(), F.col("properties")).otherwise("{}")
@@ -103,7 +106,8 @@ def scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         (activity.is_campaign_event() & activity.is_click()).alias("clicked"),
     )
     listed = read_subscribers(spark, data_dir).select(
-        F.col("id").alias("subscriber_id"), is_eligible().eqNullSafe(True).alias("eligible")
+        F.col("id").alias("subscriber_id"),
+        is_eligible(settings.min_sent).eqNullSafe(True).alias("eligible"),
     )
     eligible = F.bool_or("eligible")
     listing = F.when(eligible, "eligible").when(~eligible, "ineligible").otherwise("unlisted")
@@ -130,14 +134,15 @@ def repeated_event_impact(
     A click that was fetched twice looks like two clicks in the same instant.
     """
     decoded = activity.decode_engagement(read_activity_log(spark, data_dir))
-    events = materialize(activity.project_events(decoded, keep=["id"]))
     shown = ["rule_bot", CLICK_GAP, CLICK_COUNT]
 
     def verdicts(rows: DataFrame) -> DataFrame:
-        flags = FeatureSet.from_events(rows).flagged(settings.thresholds)
+        flags = FeatureSet.from_events(rows, settings).flagged(settings.thresholds)
         return flags.select("subscriber_id", *shown)
 
-    as_fetched, once = map_concurrently(spark, verdicts, [events, events.distinct()])
+    with workspace(spark) as store:
+        events = store(activity.project_events(decoded, keep=["id"]))
+        as_fetched, once = map_concurrently(spark, verdicts, [events, events.distinct()])
     once = once.withColumnsRenamed({name: f"{name}_once" for name in shown})
     return as_fetched.join(once, "subscriber_id").where("rule_bot != rule_bot_once")
 

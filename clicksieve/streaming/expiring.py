@@ -3,42 +3,48 @@
 This gives up two things that the other jobs keep. A session closes once it has been idle, so a
 subscriber who returns to a campaign much later starts a new one. And events that arrive too late
 are set aside instead of counted.
+
+The stream's *progress* is the latest median time of a batch, so a few wrongly dated events can't
+move it. The *horizon* lies the allowed lateness behind that. Events since the horizon wait, as
+others may still come between them; older ones are folded into one row of fixed size per session.
 """
 
-from collections.abc import Iterator
+import json
+import math
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clicksieve.functions.timing import as_utc_instant, smallest_gap
+from clicksieve.functions.timing import minute_number
 from clicksieve.operators import sessions
 from clicksieve.operators.activity import campaign_events
-from clicksieve.schemas import BOOLEAN, EVENTS, LONG, SESSION_KEY, SESSIONS, TEXT, TIME, schema
+from clicksieve.operators.quantiles import OrderStatistics
+from clicksieve.schemas import EVENTS, LONG, SESSION_KEY, SESSIONS, TEXT, TIME, schema
+from clicksieve.small import small_table
 from clicksieve.sources.output import Output
-from clicksieve.streaming.queries import RoutedSink
+from clicksieve.sources.scratch import workspace
+from clicksieve.sources.versions import Versions
+from clicksieve.streaming import queries
 
 CLOSED_SESSIONS = schema(SESSIONS, open_counts=LONG, started_at=TIME, ended_at=TIME)
+NO_TIME, TOO_LATE, IN_THE_FUTURE = "no_time", "too_late", "in_the_future"
 
-_ON_TIME, _SET_ASIDE, _CLOSED = "on_time", "set_aside", "closed"
-# Watermarks begin in 1970, and pandas can hold no time beyond early 2262.
-_USABLE_YEARS = (1970, 2261)
-_GROUPS_PER_PARTITION = 16
+_NAME = "expiring_sessions"
+_OPEN_SESSIONS = schema(sessions.SLICES, started_at=TIME, ended_at=TIME)
+_HORIZON_FILE = "_horizon.json"
+_NO_HORIZON = -(2**62)
 
 
 class ExpiringSessions:
     """Append each session once it has closed.
 
-    Spark's aggregations drop late rows without a trace. So a first query sorts the events into
-    on time and too late, and a second builds sessions from those on time. The second has never
-    seen newer events than the first, so it finds none of them late.
-
     Args:
-        idle: A session ends when this long lies between the minutes of two of its events.
-        lateness: How far an event may lag behind the newest event of earlier batches.
+        idle: A session ends when more than this lies between the minutes of two of its events.
+        lateness: How far an event may lag behind the progress of earlier batches.
+        lead: How far an event may be ahead of the clock, in UTC, when it arrives. The default
+            covers every time zone.
     """
 
     def __init__(
@@ -46,79 +52,114 @@ class ExpiringSessions:
         output: Output,
         idle: timedelta = timedelta(days=14),
         lateness: timedelta = timedelta(days=7),
+        lead: timedelta = timedelta(days=1),
     ) -> None:
-        self._idle = f"{idle.total_seconds():f} seconds"
-        self._lateness = f"{lateness.total_seconds():f} seconds"
-        self._events = RoutedSink(output, "timed_events")
-        self._sessions = RoutedSink(output, "closed_sessions")
+        self._output = output
+        self._idle, self._lateness, self._lead = (
+            math.ceil(span / timedelta(minutes=1)) for span in (idle, lateness, lead)
+        )
+        self._closed = output.table(f"{_NAME}/closed", CLOSED_SESSIONS)
+        self._set_aside = output.table(f"{_NAME}/set_aside", schema(EVENTS, reason=TEXT))
+        self._state = Versions(output.folder / f"tables/{_NAME}/state")
 
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on a stream of the raw activity log."""
-        sorting = self._events.start(self._sort_by_lateness(campaign_events(log)), every)
-        if every is None:
-            sorting.awaitTermination()
-        on_time = self._events.read(_ON_TIME, EVENTS, as_stream=True)
-        return [sorting, self._sessions.start(self._close_sessions(on_time), every)]
+        # In a stream this is the batch's own start, which stays the same if the batch is repeated.
+        arrival = F.floor(F.unix_seconds(F.current_timestamp()) / 60)
+        writer = campaign_events(log).withColumn("arrival", arrival).writeStream
+        return [queries.start(writer.foreachBatch(self._on_batch), self._output, _NAME, every)]
 
     def current(self) -> DataFrame:
         """The sessions closed so far, with the times of their first and last event."""
-        return self._sessions.read(_CLOSED, CLOSED_SESSIONS)
+        return self._closed.read()
+
+    def unfinished(self) -> DataFrame:
+        """The other sessions, as they would close if no more events came."""
+        _, waiting, still_open = self._load_state()
+        return _finish(self._fold(waiting, still_open))
 
     def set_aside(self) -> DataFrame:
-        """The events that came too late or have no usable time."""
-        return self._events.read(_SET_ASIDE, EVENTS)
-
-    def _with_watermark(self, events: DataFrame) -> DataFrame:
-        time = F.col("event_time")
-        instant = F.when(F.year(time).between(*_USABLE_YEARS), as_utc_instant(time))
-        return events.withColumn("instant", instant).withWatermark("instant", self._lateness)
-
-    def _sort_by_lateness(self, events: DataFrame) -> DataFrame:
-        # Only a stateful function gets to see the watermark. This one keeps no state, so the
-        # groups can be whatever spreads the rows evenly.
-        def mark(
-            _: tuple, frames: Iterator[pd.DataFrame], state: GroupState
-        ) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                is_on_time = frame["micros"] > state.getCurrentWatermarkMs() * 1000
-                outcome = is_on_time.map({True: _ON_TIME, False: _SET_ASIDE})
-                yield frame[EVENTS.names].assign(outcome=outcome)
-
-        # The time travels as text, which survives pandas whatever its year.
-        rows = self._with_watermark(events).withColumns(
-            {
-                "event_time": F.col("event_time").cast(TEXT),
-                "micros": F.unix_micros("instant"),
-                "source": F.spark_partition_id(),
-                "share": F.pmod(F.hash(*EVENTS.names), F.lit(_GROUPS_PER_PARTITION)),
-            }
+        """The events that are in no session, each with its ``reason``."""
+        return self._set_aside.read()
+
+    def _on_batch(self, arrived: DataFrame, batch: int) -> None:
+        """The state is written last, so a batch that is repeated after a stop decides alike."""
+        earlier = self._state.published()[-1:]
+        if earlier and earlier[0].position == batch:
+            return
+        horizon, waiting, still_open = self._load_state()
+        minute = _minute("event_time")
+        reason = (
+            F.when(minute.isNull(), NO_TIME)
+            .when(minute < horizon, TOO_LATE)
+            .when(minute > F.col("arrival") + self._lead, IN_THE_FUTURE)
         )
-        marked = rows.groupBy("source", "share").applyInPandasWithState(
-            mark,
-            outputStructType=schema(rows.select(*EVENTS.names).schema, outcome=TEXT),
-            stateStructType=schema(unused=BOOLEAN),
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        with workspace(arrived.sparkSession) as store:
+            routed = store(arrived.withColumn("reason", reason))
+            on_time = routed.where("reason IS NULL").select(*EVENTS.names)
+            horizon = max([horizon, *(m - self._lateness for m in _median_minute(on_time))])
+            events = waiting.union(on_time)
+            folded = store(self._fold(events.where(minute < horizon), still_open))
+            is_over = _minute("ended_at") + self._idle < horizon
+
+            if self._set_aside.position() != batch:
+                self._set_aside.append(routed.where("reason IS NOT NULL"), batch)
+            if self._closed.position() != batch:
+                self._closed.append(_finish(folded.where(is_over)), batch)
+            with self._state.publish(position=batch) as folder:
+                events.where(minute >= horizon).write.parquet(f"{folder.path}/waiting")
+                folded.where(~is_over).write.parquet(f"{folder.path}/open")
+                folder.write_text(_HORIZON_FILE, json.dumps(horizon))
+        for version in earlier:
+            self._state.remove_own_before(version.number)
+
+    def _load_state(self) -> tuple[int, DataFrame, DataFrame]:
+        """The horizon's minute, the events since then, and the open sessions up to then."""
+        spark = self._output.spark
+        if not self._state.published():
+            return _NO_HORIZON, *(small_table(spark, [], own) for own in (EVENTS, _OPEN_SESSIONS))
+        folder = self._state.latest()
+        return (
+            json.loads(folder.read_text(_HORIZON_FILE)),
+            spark.read.schema(EVENTS).parquet(f"{folder.path}/waiting"),
+            spark.read.schema(_OPEN_SESSIONS).parquet(f"{folder.path}/open"),
         )
-        return marked.withColumn("event_time", F.col("event_time").cast(TIME))
 
-    def _close_sessions(self, events: DataFrame) -> DataFrame:
-        slices = (
-            self._with_watermark(events)
-            .groupBy(*SESSION_KEY, F.window("instant", "1 minute"))
+    def _fold(self, events: DataFrame, still_open: DataFrame) -> DataFrame:
+        """Extend the open sessions by later events, starting a new one after each idle spell."""
+        slices = events.groupBy(*SESSION_KEY, sessions.slice_of(F.col("event_time"))).agg(
+            *sessions.slice_aggregates(),
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+        )
+        in_order = Window.partitionBy(*SESSION_KEY).orderBy("started_at")
+        pause = _minute("started_at") - F.lag(_minute("ended_at")).over(in_order)
+        earlier = Window.partitionBy(*SESSION_KEY, "visit").orderBy("started_at")
+        last_click = F.max("last_clk_time").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            still_open.union(slices.select(*_OPEN_SESSIONS.names))
+            .withColumn("resumes", pause > self._idle)
+            .withColumn("visit", F.count_if("resumes").over(in_order))
+            .withColumn("gap_before", F.col("first_clk_time") - last_click)
+            .groupBy(*SESSION_KEY, "visit")
             .agg(
-                *sessions.slice_aggregates(),
-                F.min("event_time").alias("started_at"),
-                F.max("event_time").alias("ended_at"),
+                *sessions.joined_slices(),
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
             )
+            .select(*_OPEN_SESSIONS.names)
         )
-        span = F.when(F.isnotnull("first_clk_time"), F.struct("first_clk_time", "last_clk_time"))
-        spans = F.sort_array(F.collect_list(span))
-        across_slices = smallest_gap(spans.first_clk_time, spans.last_clk_time)
-        totals = slices.groupBy(*SESSION_KEY, F.session_window("window", self._idle)).agg(
-            *sessions.slice_totals(across_slices),
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-        )
-        closed = sessions.with_open_signals(totals)
-        return closed.select(*CLOSED_SESSIONS.names, F.lit(_CLOSED).alias("outcome"))
+
+
+def _minute(name: str) -> Column:
+    return minute_number(F.col(name))
+
+
+def _median_minute(events: DataFrame) -> list[int]:
+    """The lower median, or nothing without events."""
+    minutes = OrderStatistics(events.select(_minute("event_time").alias("minute")), "minute")
+    return list(minutes.values_at({(): [(minutes.counts.get((), 0) - 1) // 2]}).values())
+
+
+def _finish(folded: DataFrame) -> DataFrame:
+    return sessions.with_signals(folded).select(*CLOSED_SESSIONS.names)

@@ -46,9 +46,7 @@ class RoutedSink:
         writer = rows.writeStream.format("parquet").partitionBy("outcome")
         return start(writer.option("path", self._path), self._output, self._name, every)
 
-    def read(self, outcome: str, columns: StructType, *, as_stream: bool = False) -> DataFrame:
+    def read(self, outcome: str, columns: StructType) -> DataFrame:
         """The committed rows with one outcome."""
-        spark = self._output.spark
-        reader = spark.readStream if as_stream else spark.read
-        rows = reader.schema(schema(columns, outcome=TEXT)).parquet(self._path)
+        rows = self._output.spark.read.schema(schema(columns, outcome=TEXT)).parquet(self._path)
         return rows.where(F.col("outcome") == outcome).select(*columns.names)

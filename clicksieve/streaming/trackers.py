@@ -4,38 +4,49 @@ Each batch is condensed into sessions of its own, which are merged with the stor
 the rows that changed are written. That settles everything but one case: a late click that falls
 between two earlier ones. For its sake the click times are kept too, in a table and not in Spark's
 state store, where one busy session would be a single ever-growing value.
+
+Sessions and clicks are stored in buckets by campaign, because a batch is mostly about the few
+campaigns sent last. A subscriber's features are kept as sums, to which a batch adds what it
+changed in their sessions. So no batch reads the buckets of campaigns that it doesn't mention.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from clicksieve.config import DEFAULTS, Thresholds
+from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators.activity import campaign_events, is_click
-from clicksieve.operators.features import FeatureSet, subscriber_features
+from clicksieve.operators.features import SIGNAL_SUMS, FeatureSet, signal_sums, with_means
 from clicksieve.operators.forest import Detector
 from clicksieve.operators.labels import FLAG_COLUMNS
 from clicksieve.operators.sessions import build_sessions, detailed_sessions, merge_sessions
 from clicksieve.schemas import DOUBLE, EVENTS, FEATURES, INT, SESSION_KEY, SESSIONS, TIME, schema
+from clicksieve.sources.buckets import BucketedTable
 from clicksieve.sources.output import Output
-from clicksieve.sources.scratch import cached
+from clicksieve.sources.scratch import materialize, workspace
 from clicksieve.streaming import queries
 
-_SUBSCRIBER_KEY = ["subscriber_id"]
+BUCKETS = 16
+
+_BY_CAMPAIGN = ["email_id", "subscriber_id"]
 _STORED_SESSIONS = schema(SESSIONS, last_clk_time=TIME)
-# The clicks are read less often than they are written, so they are seldom worth rewriting.
-_MAX_CLICK_VERSIONS = 256
 
 
 class SessionTracker:
-    """Keep the table of sessions current. Sessions never close and nothing is too late."""
+    """Keep the table of sessions current. Sessions never close and nothing is too late.
+
+    Args:
+        buckets: Fixed for an output folder. Take several times as many as there are campaigns
+            in a usual batch.
+    """
 
     name = "live_sessions"
 
-    def __init__(self, output: Output) -> None:
-        self._output = output
-        self._clicks = output.table(f"{self.name}/clicks", EVENTS)
-        self._sessions = output.table(f"{self.name}/sessions", _STORED_SESSIONS, SESSION_KEY)
+    def __init__(self, output: Output, *, buckets: int = BUCKETS) -> None:
+        self._output, self._buckets = output, buckets
+        self._clicks = self._table("clicks", EVENTS, _BY_CAMPAIGN, unique=False)
+        self._sessions = self._table("sessions", _STORED_SESSIONS, _BY_CAMPAIGN, unique=True)
 
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start on a stream of the raw activity log."""
@@ -46,32 +57,39 @@ class SessionTracker:
         """The sessions as of the last batch."""
         return self._sessions.read().select(*SESSIONS.names)
 
-    def _on_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Spark repeats the last batch after a stop, so each table notes the last one it took."""
-        with cached(events), cached(detailed_sessions(events)) as added:
-            if self._clicks.position() != batch_id:
-                self._clicks.append(events.where(is_click()), batch_id)
-                self._clicks.compact(_MAX_CLICK_VERSIONS)
-            # Counting also fills the cache, from whose true size Spark then plans the joins.
-            if added.count():
-                self._take_in(added, batch_id)
-
-    def _take_in(self, added: DataFrame, batch_id: int) -> None:
-        if self._sessions.position() != batch_id:
-            stored = self._sessions.read_matching(added.select(*SESSION_KEY))
-            with cached(merge_sessions(stored, added)) as merged:
-                self._sessions.upsert(self._with_exact_gaps(merged), batch_id)
-
-    def _with_exact_gaps(self, merged: DataFrame) -> DataFrame:
-        unsure = merged.where("interleaved").select(*SESSION_KEY)
-        if unsure.isEmpty():
-            return merged
+    def _table(self, name: str, columns: StructType, key: list[str], unique: bool) -> BucketedTable:
+        folder = self._output.folder / f"tables/{self.name}/{name}"
+        return BucketedTable(folder, columns, key, self._buckets, unique=unique)
+
+    def _on_batch(self, events: DataFrame, batch: int) -> None:
+        """Spark repeats the last batch after a stop, so each table notes the last one it took.
+
+        The sessions are written last. Until then, a repeat finds them as they were before.
+        """
+        if self._sessions.position() == batch:
+            return
+        with workspace(events.sparkSession) as store:
+            events = store(events)
+            if self._clicks.position() != batch:
+                self._clicks.write(events.where(is_click()), batch)
+            added = store(detailed_sessions(events))
+            before = store(self._sessions.read_matching(added))
+            after = store(merge_sessions(before, added))
+            if not (unsure := after.where("interleaved")).isEmpty():
+                after = store(self._with_exact_gaps(after, unsure))
+            self._on_change(before, after, batch)
+            self._sessions.write(after, batch)
+
+    def _with_exact_gaps(self, merged: DataFrame, unsure: DataFrame) -> DataFrame:
         rebuilt = build_sessions(self._clicks.read_matching(unsure))
         exact = rebuilt.select(*SESSION_KEY, F.col("min_clk_time_gap").alias("exact_gap"))
         return merged.join(exact, SESSION_KEY, "left").withColumn(
             "min_clk_time_gap", F.coalesce("exact_gap", "min_clk_time_gap")
         )
 
+    def _on_change(self, before: DataFrame, after: DataFrame, batch: int) -> None:
+        """Gets the sessions that a batch touches, as they were and as they will be."""
+
 
 class FeatureTracker(SessionTracker):
     """Keep each subscriber's unfilled features current."""
@@ -79,21 +97,29 @@ class FeatureTracker(SessionTracker):
     name = "live_features"
     columns = FEATURES
 
-    def __init__(self, output: Output) -> None:
-        super().__init__(output)
-        self._subscribers = output.table(f"{self.name}/subscribers", self.columns, _SUBSCRIBER_KEY)
+    def __init__(self, output: Output, *, buckets: int = BUCKETS) -> None:
+        super().__init__(output, buckets=buckets)
+        stored = StructType([*self.columns, *SIGNAL_SUMS])
+        self._subscribers = self._table("subscribers", stored, ["subscriber_id"], unique=True)
 
     def current(self) -> DataFrame:
         """One row per subscriber with a session, as of the last batch."""
-        return self._subscribers.read()
-
-    def _take_in(self, added: DataFrame, batch_id: int) -> None:
-        super()._take_in(added, batch_id)
-        sessions = self._sessions.read_matching(added.select(*_SUBSCRIBER_KEY).distinct())
-        self._subscribers.upsert(self._summarise(sessions))
+        return self._subscribers.read().select(*self.columns.names)
+
+    def _on_change(self, before: DataFrame, after: DataFrame, batch: int) -> None:
+        if self._subscribers.position() == batch:
+            return
+        names = SIGNAL_SUMS.names
+        stored = self._subscribers.read_matching(after.select("subscriber_id").distinct())
+        taken_back = signal_sums(before).withColumns({name: -F.col(name) for name in names})
+        terms = stored.select("subscriber_id", *names).union(taken_back).union(signal_sums(after))
+        sums = terms.groupBy("subscriber_id").agg(
+            *[F.sum(field.name).cast(field.dataType).alias(field.name) for field in SIGNAL_SUMS]
+        )
+        self._subscribers.write(self._complete(with_means(sums)), batch)
 
-    def _summarise(self, sessions: DataFrame) -> DataFrame:
-        return subscriber_features(sessions)
+    def _complete(self, features: DataFrame) -> DataFrame:
+        return features
 
 
 class VerdictTracker(FeatureTracker):
@@ -101,17 +127,19 @@ class VerdictTracker(FeatureTracker):
 
     name = "live_verdicts"
 
-    def __init__(self, output: Output, thresholds: Thresholds = DEFAULTS.thresholds) -> None:
-        super().__init__(output)
-        self._thresholds = thresholds
+    def __init__(
+        self, output: Output, settings: Settings = DEFAULTS, *, buckets: int = BUCKETS
+    ) -> None:
+        super().__init__(output, buckets=buckets)
+        self._settings = settings
 
     def current(self) -> DataFrame:
         """Filled features, rule flags and verdicts as of the last batch.
 
         Every batch moves the fill values for everyone, so they are applied here and not stored.
         """
-        features = FeatureSet.from_stored(super().current())
-        return features.flagged(self._thresholds).select(*FLAG_COLUMNS)
+        features = FeatureSet.from_stored(materialize(super().current()), self._settings)
+        return features.flagged(self._settings.thresholds).select(*FLAG_COLUMNS)
 
 
 class ScoreTracker(FeatureTracker):
@@ -120,9 +148,9 @@ class ScoreTracker(FeatureTracker):
     name = "live_scores"
     columns = schema(FEATURES, bot_score=INT, bot_probability=DOUBLE)
 
-    def __init__(self, output: Output, detector: Detector) -> None:
-        super().__init__(output)
+    def __init__(self, output: Output, detector: Detector, *, buckets: int = BUCKETS) -> None:
+        super().__init__(output, buckets=buckets)
         self._detector = detector
 
-    def _summarise(self, sessions: DataFrame) -> DataFrame:
-        return self._detector.score(subscriber_features(sessions))
+    def _complete(self, features: DataFrame) -> DataFrame:
+        return self._detector.score(features)

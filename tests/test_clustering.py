@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from clicksieve.config import DEFAULTS
+from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators.clustering import (
     AXES,
     distinct_points,
@@ -11,7 +11,7 @@ from clicksieve.operators.clustering import (
 )
 from clicksieve.operators.kmeans import fit_kmeans
 from clicksieve.operators.silhouette import mean_silhouettes, select_k
-from clicksieve.plans import clusters, sql
+from clicksieve.plans import clusters, sql, training
 from clicksieve.schemas import DOUBLE, FEATURES, schema
 from tests import by_hand
 from tests.building import data_folder, session, subscriber, table
@@ -122,3 +122,25 @@ def test_the_samples_curve_covers_only_the_sample(spark, tmp_path):
     assert {row.k: row.inertia for row in curve} == pytest.approx({2: 2.5, 3: 0.5, 4: 0})
     assert [row.silhouette for row in curve] == pytest.approx(exact)
     assert [row.chosen for row in curve] == [score == max(exact) for score in exact]
+
+
+def test_a_fit_that_runs_out_of_passes_is_reported(spark, caplog):
+    points = stored_points(spark, SHAPES["no structure"].tolist())
+    assert len(fit_kmeans(points, [10], Settings(kmeans_iterations=1))[10].centers) == 10
+    assert "had not settled after 1 passes for k in [10]" in caplog.text
+
+
+def test_the_labelled_sample_is_what_the_forests_train_on(spark, small_data, output):
+    settings = Settings(trees=3)
+    rows = clusters.label_sample(spark, small_data, output.folder.path, settings=settings).collect()
+    for row in rows:
+        assert row.ver_b_bot == row.rule_bot == any(row[6:10])
+        assert row.ver_a_bot == (row.rule_bot if row.kmeans_bot == row.rule_bot else None)
+    uncertain = sum(row.ver_a_bot is None for row in rows)
+    assert 0 < uncertain == output.load_report("sample_labels")["labels"][0]["uncertain"]
+    assert output.load_report("sample_rule_hits")[0]["hits"] == sum(row.rule_bot for row in rows)
+    assert output.load_table(clusters.LABELLED_SAMPLE).count() == len(rows)
+
+    metrics = training.train_detectors(spark, small_data, settings=settings).collect()
+    used = {row.label_set: row.train_rows + row.test_rows for row in metrics}
+    assert used == {"A": len(rows) - uncertain, "B": len(rows)}

@@ -27,7 +27,7 @@ def draw(people, seed=42) -> set:
 
 
 def held_out(people) -> set:
-    rows = split_by_class(people, "label", "id", 0.2, 42)
+    rows = split_by_class(people, "label", "id", 0.2, 42).rows
     return set(rows.where("split = 'test'").drop("split").collect())
 
 

@@ -9,6 +9,7 @@ from clicksieve.operators.sessions import (
     click_gaps,
     detailed_sessions,
     merge_sessions,
+    slice_of,
 )
 from clicksieve.schemas import ACTIVITY, SESSIONS
 from tests import by_hand
@@ -61,3 +62,17 @@ def test_click_gaps_equal_brute_force(events):
             gap = (time - before).total_seconds() if before and time else None
             expected.append((*key, number, time, gap))
     assert_same_rows(click_gaps(events, copies_per_block=4), expected)
+
+
+def test_a_burst_within_one_minute_is_cut_into_slices(spark):
+    burst = spark.range(300_000).selectExpr(
+        "'clicks' AS subject_type",
+        "timestampadd(MICROSECOND, 200 * id + 193 * int(id = 4999), TIMESTAMP_NTZ '2025-01-01') "
+        "AS event_time",
+        "1L AS subscriber_id",
+        "'A' AS email_id",
+    )
+    sizes = burst.groupBy(slice_of(burst.event_time)).count().select("count")
+    assert_same_rows(sizes, [(5000,)] * 60)
+    signals = build_sessions(burst).select("click_counts", "min_clk_time_gap")
+    assert_same_rows(signals, [(300_000, 0.000007)])

@@ -5,9 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clicksieve.schemas import LONG, TEXT, SchemaError, conform, schema
+from clicksieve.sources import buckets
 from clicksieve.sources import table as table_module
+from clicksieve.sources.folder import Folder
 from clicksieve.sources.inputs import read_activity_log
-from clicksieve.sources.scratch import materialize, shared_root
+from clicksieve.sources.scratch import materialize, shared_root, workspace
 from clicksieve.sources.versions import Versions
 from tests.building import table
 from tests.comparing import assert_same_rows
@@ -84,3 +86,26 @@ def test_a_saved_table_is_checked_when_it_is_loaded(spark, output):
     output.save_table("notes", spark.range(1))
     with pytest.raises(SchemaError, match="text is missing"):
         output.load_table("notes", COLUMNS)
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with workspace(spark) as store:
+        file = Folder(spark, store(spark.range(3)).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
+def test_a_crowded_bucket_is_rewritten_alone(spark, output, monkeypatch):
+    def notes(count=64):
+        return buckets.BucketedTable(output.folder, COLUMNS, ["id"], count, unique=True)
+
+    monkeypatch.setattr(buckets, "MAX_PARTS", 3)
+    notes().write(table(spark, COLUMNS, [(1, "quiet"), (2, "0")]), 0)
+    first_files = set(notes().read().inputFiles())
+    for batch in (1, 2, 3):
+        notes().write(table(spark, COLUMNS, [(2, str(batch))]), batch)
+    files = set(notes().read().inputFiles())
+    assert (len(files), len(files & first_files), notes().position()) == (3, 1, 3)
+    assert_same_rows(notes().read(), [(1, "quiet"), (2, "3")])
+    with pytest.raises(ValueError, match="doesn't have 8 buckets"):
+        notes(8).read()

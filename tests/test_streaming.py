@@ -9,7 +9,9 @@ from clicksieve.operators.features import FeatureSet, subscriber_features
 from clicksieve.operators.labels import FLAG_COLUMNS
 from clicksieve.plans.training import train_on_rules
 from clicksieve.schemas import ACTIVITY, ACTIVITY_PAGES, SESSIONS
-from clicksieve.streaming import trackers
+from clicksieve.sources.buckets import BucketedTable
+from clicksieve.sources.versions import Versions
+from clicksieve.streaming import expiring, trackers
 from clicksieve.streaming.expiring import ExpiringSessions
 from clicksieve.streaming.ingest import EventCleaner, PageIngest
 from clicksieve.streaming.queries import read_landing
@@ -54,6 +56,13 @@ def test_events_of_landing_pages_are_stored_once(deliver, output):
     assert_same_rows(job.set_aside(), [(*failed.values(), "request_failed")])
 
 
+def test_seen_events_are_kept_off_the_heap_in_any_session(spark, deliver, output, tmp_path):
+    deliver(PageIngest(output), [activity_response(1, 1, [{"id": "1"}])], ACTIVITY_PAGES)
+    offsets = tmp_path / "output/checkpoints/ingested_activity/offsets/0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_clean_events_keep_repeats_and_set_malformed_rows_aside(deliver, output):
     click, untimed = event(1, "clicks", 500), event(1, "opens", None)
     # A payload that is cut off on purpose.
@@ -69,14 +78,17 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("failing_step", ["merge_sessions", "subscriber_features"])
+@pytest.mark.parametrize("unwritten", ["clicks", "subscribers", "sessions"])
 def test_a_stop_in_the_middle_of_a_batch_counts_nothing_twice(
-    spark, deliver, output, monkeypatch, failing_step
+    spark, deliver, output, monkeypatch, unwritten
 ):
+    def write_or_stop(own, rows, batch, write=BucketedTable.write):
+        return stop() if own._folder.path.endswith(unwritten) else write(own, rows, batch)
+
     log = random_log(seed=8, size=450)
     deliver(trackers.FeatureTracker(output), log[:150])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(trackers, failing_step, stop)
+        patch.setattr(BucketedTable, "write", write_or_stop)
         deliver(trackers.FeatureTracker(output), log[150:300])
     job = deliver(trackers.FeatureTracker(output), log[300:])
     expected = subscriber_features(table(spark, SESSIONS, by_hand.sessions(log)))
@@ -91,6 +103,31 @@ def test_events_in_order_never_need_the_stored_clicks(deliver, output, monkeypat
         assert_same_rows(job.current(), by_hand.sessions(log[:end]))
 
 
+def test_a_small_batch_neither_reads_nor_writes_other_buckets(spark, deliver, output, tmp_path):
+    def stored_files():
+        return set((tmp_path / "output/tables").rglob("*.parquet"))
+
+    def job():
+        return trackers.FeatureTracker(output, buckets=1024)
+
+    history, recent = random_log(seed=3, size=100), session(99, "Z", opens=[0], clicks=[10, 90])
+    deliver(job(), history)
+    # The history's files are spoilt on purpose, so that reading any of them would fail.
+    contents = {file: file.read_bytes() for file in stored_files()}
+    for file in contents:
+        file.write_bytes(b"spoilt")
+    in_between = [event(99, "clicks", 13, "Z")]
+    for rows in (recent, in_between):
+        deliver(job(), rows)
+
+    assert len(stored_files() - contents.keys()) == 2 * 3
+    for file, content in contents.items():
+        assert file.read_bytes() == b"spoilt"
+        file.write_bytes(content)
+    everything = table(spark, SESSIONS, by_hand.sessions(history + recent + in_between))
+    assert_same_rows(job().current(), subscriber_features(everything).collect())
+
+
 def test_late_events_clear_and_raise_verdicts(spark, deliver, output):
     early = [*session(1, "A", clicks=[50]), *session(2, "A", opens=[0], clicks=[60, 180])]
     early += [*session(2, "B", opens=[0]), *session(3, "A", opens=[0])]
@@ -130,5 +167,29 @@ def test_idle_sessions_close_and_late_events_are_set_aside(deliver, output):
     done = deliver(job(), too_late + session(2, "A", opens=[9 * HOUR]))
     closed = by_hand.sessions(first_visit + slightly_late) + by_hand.sessions(second_visit)
     assert_same_rows(done.current().select(*SESSIONS.names), closed)
-    set_aside = done.set_aside().select("event_time")
-    assert_same_rows(set_aside, [(row["created_at"],) for row in too_late])
+    reasons = ["no_time", "too_late", "too_late", "in_the_future"]
+    set_aside = done.set_aside().select("event_time", "reason")
+    assert_same_rows(set_aside, [(row["created_at"], why) for row, why in zip(too_late, reasons)])
+    assert_same_rows(done.unfinished().select("subscriber_id"), [(BASE_ID + 2,)])
+
+
+def test_wrong_dates_cost_only_themselves_and_a_busy_session_stays_one_row(
+    spark, deliver, output, monkeypatch
+):
+    def job():
+        return ExpiringSessions(output, idle=timedelta(hours=1), lateness=timedelta(minutes=10))
+
+    busy = session(1, "A", clicks=[minute * 60 + (minute == 70) / 4 for minute in range(300)])
+    next_month = event(2, "opens", 30 * 24 * HOUR)
+    deliver(job(), [*busy[:100], next_month, event(3, "opens", 0, created_at=datetime(2250, 1, 1))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(expiring, "_finish", stop)
+        deliver(job(), [*busy[100:200], event(4, "opens", None)])
+    done = deliver(job(), busy[200:])
+
+    assert_same_rows(done.set_aside().select("reason"), [("in_the_future",), ("no_time",)])
+    expected = by_hand.sessions([*busy, next_month])
+    assert_same_rows(done.unfinished().select(*SESSIONS.names), expected)
+    state = Versions(output.folder / "tables/expiring_sessions/state").latest().path
+    sizes = [spark.read.parquet(f"{state}/{part}").count() for part in ("open", "waiting")]
+    assert sizes == [1, 51 + 10 + 1]

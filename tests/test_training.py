@@ -43,13 +43,13 @@ def test_metrics_of_a_known_confusion_table(spark):
     )
 
 
-def test_weights_balance_the_training_rows(spark):
-    def weights(rows):
-        return forest.balanced_weights(table(spark, "label int, split string", rows))
+def test_weights_balance_the_training_rows():
+    assert forest.balanced_weights({0: (6, 0), 1: (2, 1)}) == [(0, 6, 0, 2 / 3), (1, 2, 1, 2)]
+    assert forest.balanced_weights({0: (0, 1), 1: (1, 0)}) == [(0, 0, 1, None), (1, 1, 0, 1)]
 
-    mixed = [(0, "train")] * 6 + [(1, "train")] * 2 + [(1, "test")]
-    assert weights(mixed) == [(0, 6, 0, 2 / 3), (1, 2, 1, 2)]
-    assert weights([(0, "test"), (1, "train")]) == [(0, 0, 1, None), (1, 1, 0, 1)]
+
+def test_a_leaf_may_be_as_light_as_one_row(trained):
+    assert trained.detector.forest.getMinWeightFractionPerNode() == 0
 
 
 def test_a_forest_learns_a_threshold(spark, trained):
