@@ -1,7 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +30,6 @@ def fingerprint(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    Spark shares no subexpressions between the branches of a condition or the steps of an array
-    function, so a text would otherwise be split again for each of its words.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def pack(df: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column can clash."""
     return df.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))

@@ -5,7 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.columns import ROW_KEY, WHITE_SPACE, bind, pack, row_key, text_or_empty, unpack
+from clicksieve.functions.arrays import bind
+from clicksieve.llm.columns import ROW_KEY, WHITE_SPACE, pack, row_key, text_or_empty, unpack
 from clicksieve.llm.skew import join_pieces, pieces_seen
 from clicksieve.operators.joins import join_lookup
 from clicksieve.sources.scratch import materialize, workspace

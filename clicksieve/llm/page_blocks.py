@@ -173,13 +173,14 @@ class Page(HTMLParser):
 def block_features(page: Page, *, anonymous: bool = False) -> list[list[str]]:
     """The names of the features that each block has.
 
-    Where a block's region has a name, its text matters less than where it has none, so the text
-    features are kept apart for the two cases.
+    How much a block's looks matter depends on its standing: whether it lies in a named region,
+    and if not, what else the page names. So its features are kept apart by standing.
 
     Args:
         anonymous: See the page as if nothing in it were named.
     """
-    names_content = not anonymous and any(CONTENT in own.regions for own in page.lineages)
+    named = set() if anonymous else {own.regions for own in page.lineages if own.regions}
+    elsewhere = "outside" if frozenset({CONTENT}) in named else "left_over" if named else "unnamed"
     features, past_title = [], False
     for (text, link_chars, element), own in zip(page.blocks, page.lineages, strict=True):
         regions = frozenset() if anonymous else own.regions
@@ -189,7 +190,7 @@ def block_features(page: Page, *, anonymous: bool = False) -> list[list[str]]:
         if regions - {CONTENT}:
             standing = "inset" if CONTENT in regions else "aside"
         else:
-            standing = "inside" if regions else "outside" if names_content else "unnamed"
+            standing = "inside" if regions else elsewhere
         looks = (
             f"leaf={leaf}",
             f"words={bisect.bisect(_WORD_STEPS, text.count(' ') + 1)}",
@@ -202,8 +203,8 @@ def block_features(page: Page, *, anonymous: bool = False) -> list[list[str]]:
         features.append(
             [
                 standing,
-                *[f"tag={tag}" for tag in tags],
-                *[f"region={region}" for region in regions],
+                *[f"{standing}:tag={tag}" for tag in tags],
+                *[f"{standing}:region={region}" for region in regions],
                 *[f"{standing}:{look}" for look in looks],
             ]
         )

@@ -93,7 +93,7 @@ class _Layout:
         fillings = {
             "menu": lists,
             "extras": lists,
-            "header": [f"<h1>{links[0]}</h1>", f"<div>{self._phrase()}</div>", *lists],
+            "header": [f"<h1>{links[0]}</h1>", f"<h1>{self._phrase()}</h1>", remark, *lists],
             "footer": [f"© {self._prose()}", f"<p>{self._prose()}</p>", *lists],
             "comments": [f"<h3>{self._phrase()}</h3>{thread}" for thread in remarks] + [remark],
         }.get(region, [self._prose(), remark, f"<h2>{self._phrase()}</h2>{lists[1]}"])

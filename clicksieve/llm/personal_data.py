@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.llm.columns import ROW_KEY, bind, row_key, text_or_empty
+from clicksieve.functions.arrays import bind, running_sums
+from clicksieve.llm.columns import ROW_KEY, row_key, text_or_empty
 from clicksieve.llm.skew import join_pieces, pieces_seen
 from clicksieve.sources.scratch import Store, materialize, workspace
 
@@ -137,7 +138,7 @@ def _mentions(text: Column, kind: str) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         located = F.transform(
-            _running_sums(steps),
+            running_sums(steps),
             lambda end, i: F.struct(
                 F.lit(kind).alias("kind"),
                 (end - F.length(values[i])).alias("start"),
@@ -158,21 +159,6 @@ def _mentions(text: Column, kind: str) -> Column:
     )
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Add to each number the one 1, 2, 4... places back. Appending sums would be quadratic."""
-
-    def add_earlier(sums: Column, power: Column) -> Column:
-        back = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - back), F.lit(0)))
-
-    return bind(
-        numbers.cast("array<long>"),
-        lambda own: F.aggregate(
-            F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, add_earlier
-        ),
-    )
-
-
 def _outside_seeds(mentions: DataFrame) -> DataFrame:
     """Drop the candidates that overlap a seed in their document."""
     is_seed = F.col("kind") != DISCOVERED

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.columns import WORD, bind, text_or_empty, words_of
+from clicksieve.functions.arrays import bind
+from clicksieve.llm.columns import WORD, text_or_empty, words_of
 from clicksieve.llm.sampling import bounded_sample
 from clicksieve.sources.scratch import cached
 

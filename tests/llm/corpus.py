@@ -48,4 +48,5 @@ def reworded(text, changes, seed):
 
 
 def runs_python(df):
-    return bool(re.search("Python|Pandas|Arrow", df._jdf.queryExecution().executedPlan().toString()))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|Arrow", plan))

@@ -42,7 +42,8 @@ def test_blocks(markup, blocks):
 
 def test_any_soup_of_tags_is_parsed():
     tags = "p b a div li td tr span noscript svg article".split()
-    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} hidden>", "<{}/>")]
+    forms = ("<{}>", "</{}>", "<{} hidden>", "<{}/>")
+    pieces = [form.format(tag) for tag in tags for form in forms]
     dice = random.Random(1)
     for _ in range(3000):
         soup = "".join(dice.choices([*pieces, "x", " ", "<", "&#", "<br>", "<hr>"], k=25))
@@ -94,7 +95,8 @@ def test_held_out_layouts(extractor):
 
 def test_given_labels_are_learnt(spark):
     rows = [(n, f"<nav>keep {n}</nav><article>drop {n}</article>", f"keep {n}") for n in range(20)]
-    pages = corpus.table(spark, [*rows, (99, "<p>x", None)], "page_id long, html string, gold string")
+    rows.append((99, "<p>x", None))
+    pages = corpus.table(spark, rows, "page_id long, html string, gold string")
     assert main_text(rows[0][1], train_extractor(pages, "gold", layouts=0)) == "keep 0"
 
 
