@@ -198,6 +198,7 @@ def block_features(page: Page, *, anonymous: bool = False) -> list[list[str]]:
             f"sentence={text[-1] in '.!?'}",
             f"copyright={'©' in text}",
             f"densest={own.in_densest}",
+            f"densest={own.in_densest},title={leaf == 'h1'},page={elsewhere}",
             f"past_title={past_title}",
         )
         features.append(
