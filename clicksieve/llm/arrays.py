@@ -8,27 +8,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
-STEM_CHARS = 4
 
 
 class Words(NamedTuple):
     """The words of several texts, one text after the other.
 
     Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``. ``starts`` and ``ends``
-    count code points from the beginning of a word's own text. ``stems`` hashes only a word's
-    first characters, which its inflected forms share.
+    count code points from the beginning of a word's own text. A word's hash is a sum over its
+    characters, and ``sums`` is the running sum over those of all words.
     """
 
     hashes: np.ndarray
-    stems: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    sums: np.ndarray
 
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def stems(self, chars: int) -> np.ndarray:
+        """A hash of each word's first characters, which its inflected forms share."""
+        lengths = self.ends - self.starts
+        firsts = np.cumsum(lengths) - lengths
+        return self.sums[firsts + lengths.clip(max=chars)] - self.sums[firsts] + chars
+
 
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_BYTES
@@ -113,11 +118,10 @@ def split_words(texts: Sequence[str], fold: Callable[[str], str]) -> Words:
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
     placed = scramble(symbols[inside] + (ranges(0, lengths) << 21))
-    sums, firsts = np.cumulative_sum(placed, include_initial=True), np.cumsum(lengths) - lengths
-    hashes = sums[firsts + lengths] - sums[firsts]
-    stems = ~(sums[firsts + lengths.clip(max=STEM_CHARS)] - sums[firsts])
+    sums = np.cumulative_sum(placed, include_initial=True)
+    hashes = np.diff(sums[np.cumulative_sum(lengths, include_initial=True)])
 
     origins = np.cumsum([0, *(len(text) + 1 for text in texts)])
     bounds = np.searchsorted(starts, origins)
     origin = np.repeat(origins[:-1], np.diff(bounds))
-    return Words(hashes, stems, starts - origin, ends - origin, bounds)
+    return Words(hashes, starts - origin, ends - origin, bounds, sums)

@@ -27,12 +27,14 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 4096
 MAX_GRADES = 100
 
+_STEM_CHARS = (4, 6)
+_USUAL_WORDS = 400
 _MIN_DOCUMENTS = 3
 _MIN_Z_SCORE = 4.0
 
 
 class Features(NamedTuple):
-    """A sparse matrix with a row per text: the logarithm of one plus each known word's count."""
+    """A sparse matrix with a row per text and a column per known word."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -123,11 +125,15 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def word_features(texts: Sequence[str], known: pd.Index) -> Features:
+    """Damped counts of the known words. A word weighs more in a short text than in a long one."""
     words = split_words(texts, letters_and_digits)
     columns = known.get_indexer(_terms(words).ravel())
     found = np.flatnonzero(columns >= 0)
-    cells, counts = np.unique(words.owners()[found // 2] << 32 | columns[found], return_counts=True)
-    return Features(cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts), len(texts))
+    owners = words.owners()[found // (1 + len(_STEM_CHARS))]
+    cells, counts = np.unique(owners << 32 | columns[found], return_counts=True)
+    rows, lengths = cells >> 32, np.diff(words.bounds)
+    values = np.log1p(counts * (1 + _USUAL_WORDS / lengths[rows]))
+    return Features(rows, cells & 0xFFFFFFFF, values, len(texts))
 
 
 def fit_ordinal(
@@ -159,8 +165,8 @@ def fit_ordinal(
 
 
 def _terms(words: Words) -> np.ndarray:
-    """Each word counts as itself and as its stem, so that unseen forms of it are known too."""
-    return np.column_stack([words.hashes, words.stems]).view(np.int64)
+    """Each word counts as itself and as its stems, so that unseen forms of it are known too."""
+    return np.column_stack([words.hashes, *map(words.stems, _STEM_CHARS)]).view(np.int64)
 
 
 def _telling_words(examples: DataFrame, most: int) -> pd.Index:
