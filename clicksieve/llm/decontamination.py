@@ -31,6 +31,7 @@ from clicksieve.operators.joins import join_lookup
 from clicksieve.sources.scratch import materialize, workspace
 
 _CLASS_RATIO = 1.25
+_SECTION_WORDS = 68
 _WINDOWS_AT_ONCE = 1024
 _LEAK = ("item_id", "edits", "start", "end")
 
@@ -90,14 +91,22 @@ def drop_contaminated(
 
 
 def index_items(items: Words, search: Search) -> list[LengthClass]:
-    lengths = np.diff(items.bounds)
-    usable = np.flatnonzero(lengths >= max(1, search.min_words))
-    numbers = (np.log(lengths[usable]) / math.log(_CLASS_RATIO)).astype(int)
-    return [_index_class(items, usable[numbers == n], search) for n in np.unique(numbers)]
+    """Index the items, a long one in even sections.
+
+    That keeps the walks short and misses nothing: a passage within the tolerance of a whole item
+    is within it for one of the sections too.
+    """
+    sizes = np.diff(items.bounds)
+    counts = np.where(sizes >= search.min_words, -(-sizes // _SECTION_WORDS), 0)
+    owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
+    begins, ends = ((numbers + edge) * sizes[owners] // counts[owners] for edge in (0, 1))
+    sections = np.array([owners, items.bounds[owners] + begins, ends - begins])
+    classes = (np.log(ends - begins) / math.log(_CLASS_RATIO)).astype(int)
+    return [_index_class(items, sections[:, classes == n], search) for n in np.unique(classes)]
 
 
-def _index_class(items: Words, members: np.ndarray, search: Search) -> LengthClass:
-    starts, lengths = items.bounds[members], np.diff(items.bounds)[members]
+def _index_class(items: Words, sections: np.ndarray, search: Search) -> LengthClass:
+    members, starts, lengths = sections
     edits = search.edits(lengths)
     scheme = scheme_for_recall(int(lengths.min()), int(edits.max()), search.recall)
     signatures = scheme.signatures(items.hashes, starts, starts + lengths).ravel()
@@ -197,7 +206,7 @@ def _verify(
 ) -> tuple[int, int, int] | None:
     """The edits, start and end of the item's closest passage, if that is close enough."""
     pattern = items.hashes[items.bounds[item] : items.bounds[item + 1]]
-    begin = max(words.bounds[row], near[0] - len(pattern))
+    begin = max(words.bounds[row], near[0] - 2 * len(pattern))
     stop = min(words.bounds[row + 1], near[1] + 3 * len(pattern))
     edits, start, end = closest_passage(pattern, words.hashes[begin:stop])
     if edits > search.edits(len(pattern)):

@@ -100,9 +100,9 @@ def mix_sources(
     block = F.pmod("draw", "blocks")
     with workspace(docs.sparkSession) as store:
         counts = store(rows.drop("row"))
-        quotas = F.broadcast(_quotas(counts, budget, target_entropy, max_epochs))
-        stops = _stops(counts.join(quotas, "source_key").withColumn("block", block), seed)
-        plan = materialize(quotas.join(stops, "source_key", "left"))
+        quotas = _quotas(counts, budget, target_entropy, max_epochs)
+        in_blocks = counts.join(F.broadcast(quotas), "source_key").withColumn("block", block)
+        plan = materialize(quotas.join(_stops(in_blocks, seed), "source_key", "left"))
 
     planned = rows.join(F.broadcast(plan), "source_key").withColumn("block", block)
     last_pass = F.struct(_turn(seed, "full_epochs").alias("turn"), "draw") <= F.col("stop")

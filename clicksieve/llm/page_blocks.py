@@ -45,6 +45,7 @@ _REGION_OF = {name: region for region, names in REGION_NAMES.items() for name in
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _WORD_STEPS = (2, 4, 8, 16, 32, 64)
 
 
@@ -89,9 +90,11 @@ class Page(HTMLParser):
         self._open: dict[str, list[Element]] = {"a": []}
         self._pieces: list[str] = []
         self._link_chars, self._holder = 0, None
-        # Browsers read "<![" as the start of a comment; this parser would refuse some of them.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        # The parser would refuse these two; browsers see a comment and an unknown character.
+        self.feed(_ENDLESS_NUMBER.sub("\ufffd", html.replace("<![", "<!-[")))
+        # What is left over is text, or else a tag or comment in which the page was cut off.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_block()
         self.lineages = self._trace()
 

@@ -83,7 +83,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def least_loaded_first(sizes: Iterable[int], loads: Sequence[float], turn: int = 0) -> list[int]:
-    """Give each size in turn to the least-loaded shard. Ties go round from shard ``turn``."""
+    """Give each size to the least-loaded shard; of equal ones, the next from shard ``turn``."""
     heap = [(load, (shard - turn) % len(loads), shard) for shard, load in enumerate(loads)]
     heapq.heapify(heap)
     chosen = []

@@ -1,7 +1,7 @@
 """Counting byte-level BPE tokens by merging many pre-tokens in step.
 
 A task cuts its texts into pre-tokens and lays the distinct ones end to end in one array of
-symbols. In each round every pre-token merges its own lowest-ranked pair, wherever that occurs in
+symbols. In each step every pre-token merges its own lowest-ranked pair, wherever that occurs in
 it, by a few operations on the whole array. Pre-tokens with nothing left to merge leave the array,
 and their surviving symbols are their tokens.
 """

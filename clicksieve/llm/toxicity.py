@@ -28,7 +28,6 @@ MAX_FEATURES = 4096
 MAX_GRADES = 100
 
 _STEM_CHARS = (4, 6)
-_USUAL_WORDS = 400
 _MIN_DOCUMENTS = 3
 _MIN_Z_SCORE = 4.0
 
@@ -45,17 +44,35 @@ class Features(NamedTuple):
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
 
-class SeverityModel(NamedTuple):
-    """Hashed words with their weights, and the thresholds between the rising ``grades``."""
+class Vocabulary(NamedTuple):
+    """The hashed words that a model knows, and the mean characters of its training texts."""
 
     words: pd.Index
+    usual_chars: float
+
+    def features(self, texts: Sequence[str]) -> Features:
+        """Damped counts. A short text's are scaled up, but abuse can't hide in a long one."""
+        words = split_words(texts, letters_and_digits)
+        columns = self.words.get_indexer(_terms(words).ravel())
+        found = np.flatnonzero(columns >= 0)
+        owners = words.owners()[found // (1 + len(_STEM_CHARS))]
+        cells, counts = np.unique(owners << 32 | columns[found], return_counts=True)
+        rows, lengths = cells >> 32, np.array([len(text) for text in texts])
+        values = np.log1p(counts * np.maximum(1, self.usual_chars / lengths[rows]))
+        return Features(rows, cells & 0xFFFFFFFF, values, len(texts))
+
+
+class SeverityModel(NamedTuple):
+    """A weight per known word, and the thresholds between the rising ``grades``."""
+
+    vocabulary: Vocabulary
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
 
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """A row per text and a column per grade."""
-        scores = word_features(texts, self.words).times(self.weights)
+        scores = self.vocabulary.features(texts).times(self.weights)
         above = _sigmoid(scores[:, None] - self.thresholds)
         return -np.diff(above, prepend=1, append=0)
 
@@ -86,17 +103,18 @@ def train_severity(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     with workspace(docs.sparkSession) as store:
         examples = store(texts.groupBy("text").agg(F.max("grade").cast("long").alias("grade")))
-        words = _telling_words(examples, max_features)
-        features, grades = _training_matrix(examples, words)
+        usual_chars = examples.agg(F.avg(F.length("text"))).first()[0] or 0.0
+        vocabulary = Vocabulary(_telling_words(examples, max_features), usual_chars)
+        features, grades = _training_matrix(examples, vocabulary)
+    width = len(vocabulary.words)
     if split_flags:
-        grades = _split_flags(features, grades > 0, len(words))
+        grades = _split_flags(features, grades > 0, width)
     levels, ranks = np.unique(grades, return_inverse=True)
     if len(levels) < 2:
         only = np.array([grades.max(initial=0)])
-        return SeverityModel(words, np.zeros(len(words)), np.zeros(0), only)
-    return SeverityModel(
-        words, *fit_ordinal(features, ranks, len(words), penalty, iterations), levels
-    )
+        return SeverityModel(vocabulary, np.zeros(width), np.zeros(0), only)
+    weights, thresholds = fit_ordinal(features, ranks, width, penalty, iterations)
+    return SeverityModel(vocabulary, weights, thresholds, levels)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -124,18 +142,6 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return scored.withColumn("toxic", F.col("p_toxic") > 0.5)
 
 
-def word_features(texts: Sequence[str], known: pd.Index) -> Features:
-    """Damped counts of the known words. A word weighs more in a short text than in a long one."""
-    words = split_words(texts, letters_and_digits)
-    columns = known.get_indexer(_terms(words).ravel())
-    found = np.flatnonzero(columns >= 0)
-    owners = words.owners()[found // (1 + len(_STEM_CHARS))]
-    cells, counts = np.unique(owners << 32 | columns[found], return_counts=True)
-    rows, lengths = cells >> 32, np.diff(words.bounds)
-    values = np.log1p(counts * (1 + _USUAL_WORDS / lengths[rows]))
-    return Features(rows, cells & 0xFFFFFFFF, values, len(texts))
-
-
 def fit_ordinal(
     features: Features, ranks: np.ndarray, width: int, penalty: float, iterations: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,12 +205,12 @@ def _telling_words(examples: DataFrame, most: int) -> pd.Index:
     return pd.Index([row.word for row in best], np.int64)
 
 
-def _training_matrix(examples: DataFrame, words: pd.Index) -> tuple[Features, np.ndarray]:
+def _training_matrix(examples: DataFrame, vocabulary: Vocabulary) -> tuple[Features, np.ndarray]:
     """Collect the sample's features and grades, in an order that partitioning doesn't change."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            features = word_features(chunk["text"].to_pylist(), words)
+            features = vocabulary.features(chunk["text"].to_pylist())
             bounds = np.searchsorted(features.rows, np.arange(len(chunk) + 1))
             yield (
                 chunk.select(["draw", "grade"])

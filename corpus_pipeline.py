@@ -4,14 +4,17 @@ Each stage takes the session, all that the stage before it kept, and the data fo
 last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve import build_session
 from clicksieve.llm.decontamination import drop_contaminated
 from clicksieve.llm.mixing import mix_sources
 from clicksieve.llm.near_dedup import drop_near_duplicates
 from clicksieve.llm.quality import filter_quality
 from clicksieve.llm.queries import SHARDS, read_table
-from clicksieve.llm.sharding import assign_shards
+from clicksieve.llm.sharding import assign_shards, write_shards
 from clicksieve.llm.shingles import Similarity
 from clicksieve.sources.scratch import materialize, workspace
 
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session(), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

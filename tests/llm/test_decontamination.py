@@ -50,10 +50,10 @@ def test_signatures_agree_less_as_edits_grow():
     assert same == 1 > one > several > unrelated == 0
 
 
-@pytest.mark.parametrize("block_bytes", [10**6, 4000])
+@pytest.mark.parametrize("block_bytes", [10**6, 40_000])
 def test_copies_at_the_tolerance_are_found_and_others_left_alone(spark, block_bytes):
     dice = random.Random(3)
-    items = [prose(dice.choice([8, 15, 24, 26, 60]), seed) for seed in range(40)]
+    items = [prose(dice.choice([8, 15, 24, 26, 60, 900]), seed) for seed in range(40)]
     near = [edited(item, len(item.split()) // 5, dice) for item in items * 10]
     far = [corpus.reworded(item, len(item.split()) // 5 + 1, 1) for item in items]
     texts = [

@@ -34,6 +34,8 @@ def extractor(spark, small_data):
         ("<b><p>x</b>y</p></i></div>z<![odd[ w ]]>", ["xy", "z"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         ("<p>a<noscript><div>b</div></noscript>c</p>", ["ac"]),
+        pytest.param("<p>a &#" + "9" * 5000 + "; R&D", ["a \ufffd R&D"], id="endless reference"),
+        pytest.param("<p>cut off" + "<a href " * 50_000, ["cut off"], id="endless tag"),
     ],
 )
 def test_blocks(markup, blocks):
