@@ -111,5 +111,6 @@ class BucketedTable:
 
     def _remove_replaced(self) -> None:
         """Called a batch after the rewrite, since a reader may still have been using them."""
-        if parts := self._parts():
-            self._versions.remove_own_before(min(part.version.number for part in parts))
+        for newest in self._versions.published()[-1:]:
+            in_use = {part.version for part in self._parts()}
+            self._versions.remove_own_before(newest.number, in_use)

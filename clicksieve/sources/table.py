@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ranking import first_per_key
 from clicksieve.schemas import conform
 from clicksieve.small import small_table
@@ -52,21 +51,6 @@ class Table:
         base, changes = self.read_versions(versions[:1]), self._numbered(versions[1:])
         return self._latest(changes).unionByName(base.join(changes, self.key, "left_anti"))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal one of the distinct rows of ``wanted`` in its columns.
-
-        With a key, those columns must be part of it. The other rows are dropped before versions
-        are merged.
-        """
-        versions = self.versions()
-        needs_merge = self.key and len(versions) > 1
-        rows = self._numbered(versions) if needs_merge else self.read_versions(versions)
-        if wanted.columns == self.key:
-            matching = rows.join(wanted, self.key, "left_semi")
-        else:
-            matching = join_lookup(rows, wanted, wanted.columns, "left_semi")
-        return self._latest(matching) if needs_merge else matching
-
     def read_versions(self, versions: Sequence[Version]) -> DataFrame:
         """The rows written with the given versions."""
         spark = self.folder.spark
@@ -86,13 +70,9 @@ class Table:
         self._write(rows, CHANGES, position)
 
     def upsert(self, rows: DataFrame, position: int | None = None) -> None:
-        """Insert or replace by key. ``rows`` holds each key once."""
+        """Insert or replace rows of distinct keys, and rewrite the table if versions pile up."""
         self.append(rows, position)
-        self.compact(MAX_VERSIONS)
-
-    def compact(self, max_versions: int) -> None:
-        """Rewrite the table as a single version, if more than so many have piled up."""
-        if len(self.versions()) > max_versions:
+        if len(self.versions()) > MAX_VERSIONS:
             self.replace(self.read(), self.position())
 
     def _numbered(self, versions: Sequence[Version]) -> DataFrame:

@@ -6,7 +6,7 @@ been put into it. A stopped job therefore leaves the previous version in force.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -61,9 +61,9 @@ class Versions:
         yield made
         made.write_text(MARKER, "")
 
-    def remove_own_before(self, number: int) -> None:
+    def remove_own_before(self, number: int, spared: Container[Version] = ()) -> None:
         """Remove older versions, but only those that this very object has written."""
-        for version in [version for version in self._made if version.number < number]:
+        for version in [own for own in self._made if own.number < number and own not in spared]:
             self._made.pop(version).remove()
             self._known_published.discard(version)
 

@@ -102,8 +102,10 @@ def test_a_crowded_bucket_is_rewritten_alone(spark, output, monkeypatch):
     monkeypatch.setattr(buckets, "MAX_PARTS", 3)
     notes().write(table(spark, COLUMNS, [(1, "quiet"), (2, "0")]), 0)
     first_files = set(notes().read().inputFiles())
+    writer = notes()
     for batch in (1, 2, 3):
-        notes().write(table(spark, COLUMNS, [(2, str(batch))]), batch)
+        writer.write(table(spark, COLUMNS, [(2, str(batch))]), batch)
+    assert [int(name[:6]) for name in output.folder.names()] == [1, 4, 5]
     files = set(notes().read().inputFiles())
     assert (len(files), len(files & first_files), notes().position()) == (3, 1, 3)
     assert_same_rows(notes().read(), [(1, "quiet"), (2, "3")])
