@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clicksieve.functions.arrays import bind
+
 # Drawn anew in every process, so that no input can hold it.
 _MARK = f"~{uuid.uuid4().hex[:12]}~"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -59,12 +61,24 @@ def as_json(value: Column) -> Column:
     unwrapped = F.regexp_replace(value, rf'"{_MARK}([-\w.+]++)"', "$1")
     in_array = F.to_json(F.array(as_scalar(value)))
     return (
-        F.when(_is_nested(value), as_scalar(unwrapped))
+        F.when(_is_nested(value), bind(as_scalar(unwrapped), _join_surrogates))
         .when(_is_bare(value), as_scalar(value))
         .when(value.isNotNull(), F.substring(in_array, 2, F.length(in_array) - 2))
     )
 
 
+def _join_surrogates(json_text: Column) -> Column:
+    """The parser writes a character beyond U+FFFF as two escapes, which only JSON reads as one."""
+    pieces = F.regexp_extract_all(json_text, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++"), 0)
+
+    def spelled(piece: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
+        return F.when(piece.startswith("\\uD"), character).otherwise(piece)
+
+    joined = F.array_join(F.transform(pieces, spelled), "")
+    return F.when(json_text.contains("\\uD"), joined).otherwise(json_text)
+
+
 def _is_nested(value: Column) -> Column:
     return value.startswith("{") | value.startswith("[")
 

@@ -13,7 +13,7 @@ from clicksieve.schemas import ACTIVITY, CLEAN_SUBSCRIBERS
 from clicksieve.sources import pages
 from clicksieve.sources.inputs import read_activity_pages, read_subscriber_pages, read_subscribers
 from clicksieve.sources.output import Output
-from clicksieve.sources.scratch import materialize, workspace
+from clicksieve.sources.scratch import cached, materialize
 
 ACTIVE_SUBSCRIBERS = "active_subscribers"
 SAMPLE_ACTIVITY = "sample_activity"
@@ -29,7 +29,7 @@ def flatten_activity_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """One typed event per entry of each log page; responses without a page are set aside."""
-    responses = pages.open_once(read_activity_pages(spark, data_dir), materialize)
+    responses = materialize(pages.open_for_reuse(read_activity_pages(spark, data_dir)))
     unusable = pages.unusable_responses(responses)
     Output(spark, output_dir).save_table("unusable_activity_responses", unusable)
     return pages.ingest_activity_pages(responses)
@@ -94,8 +94,7 @@ def export_eligible_activity(
 
 def publish_active_subscribers(responses: DataFrame, output: Output) -> DataFrame:
     """Save the active subscribers as a table and as CSV, and set unusable responses aside."""
-    with workspace(output.spark) as store:
-        opened = pages.open_once(responses, store)
+    with cached(pages.open_for_reuse(responses)) as opened:
         active = filter_status(pages.latest_subscriber_records(opened))
         unusable = pages.unusable_responses(opened)
         saved, _ = run_concurrently(
@@ -122,8 +121,7 @@ def publish_eligible_activity(
 ) -> DataFrame:
     """Save the log of a raw list's eligible subscribers, and the table of logs still owed."""
     eligible = eligible_ids(listed, settings.min_sent)
-    with workspace(output.spark) as store:
-        opened = pages.open_once(activity_for(responses, eligible), store)
+    with cached(pages.open_for_reuse(activity_for(responses, eligible))) as opened:
         log = _save_log(ELIGIBLE_ACTIVITY, opened, output)
         owed = output.save_table("owed_logs", paging.resume_plan(eligible, opened))
     gaps = owed.agg(

@@ -11,7 +11,7 @@ from clicksieve.operators.sampling import short_tiers, stratified_sample
 from clicksieve.schemas import CLEAN_SUBSCRIBERS, COUNTERS
 from clicksieve.sources.inputs import read_subscribers
 from clicksieve.sources.output import Output
-from clicksieve.sources.scratch import materialize
+from clicksieve.sources.scratch import cached, materialize
 
 SAMPLE = "subscriber_sample"
 
@@ -93,7 +93,8 @@ def sample_metric_summary(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Statistics of each count and rate in the sample, to check the tiers' sizes and ranges."""
-    return _describe_by_tier(_draw(read_subscribers(spark, data_dir), settings))
+    with cached(clean_subscribers(spark, data_dir, settings=settings)) as candidates:
+        return _describe_by_tier(_draw(candidates, settings))
 
 
 def subscriber_box_stats(
@@ -153,14 +154,14 @@ def build_subscriber_sample(
 
 def publish_sample(listed: DataFrame, output: Output, settings: Settings) -> DataFrame:
     """Draw the tiered sample from a raw list, and save it as a table and as CSV."""
-    sample = output.save_table(SAMPLE, _draw(listed, settings))
+    with cached(subscribers.clean(listed, settings)) as candidates:
+        sample = output.save_table(SAMPLE, _draw(candidates, settings))
     output.save_csv(SAMPLE, sample)
     output.report(SAMPLE, {"short_tiers": short_tiers(sample, "tier", settings.quotas)})
     return sample
 
 
-def _draw(listed: DataFrame, settings: Settings) -> DataFrame:
-    candidates = materialize(subscribers.clean(listed, settings))
+def _draw(candidates: DataFrame, settings: Settings) -> DataFrame:
     return stratified_sample(candidates, "tier", settings.quotas, "id", settings.seed)
 
 

@@ -15,7 +15,6 @@ from clicksieve.functions import exact_json
 from clicksieve.functions.parsing import parse_value
 from clicksieve.operators.ranking import first_per_key
 from clicksieve.schemas import ACTIVITY, DECODED_ACTIVITY, SUBSCRIBERS, TEXT, schema
-from clicksieve.sources.scratch import Store
 
 HTTP_OK = 200
 
@@ -51,9 +50,9 @@ def open_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def open_once(responses: DataFrame, store: Store) -> DataFrame:
-    """Store the opened responses for several uses. Only the unusable ones keep their body."""
-    return store(open_responses(responses).withColumn("body", F.when(~is_usable(), F.col("body"))))
+def open_for_reuse(responses: DataFrame) -> DataFrame:
+    """Opened responses that are worth storing: only the unusable ones keep their body."""
+    return open_responses(responses).withColumn("body", F.when(~is_usable(), F.col("body")))
 
 
 def is_usable() -> Column:

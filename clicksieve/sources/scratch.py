@@ -66,7 +66,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def _store(folder: OwnFolder, df: DataFrame) -> DataFrame:
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
