@@ -5,9 +5,10 @@ bucket is expanded into its pairs:
 
 1. Each document is tried against the most central member of each of its buckets. That joins a
    crowd of near copies with work in proportion to its size.
-2. Buckets that still hold several components are cut into tiles of bounded size, in which tasks
-   screen the sketches across components. Each document's closest partners are verified, and
-   this repeats with a growing allowance until no document has one left over.
+2. Buckets with mostly the same members are merged. Those that still hold several components are
+   cut into tiles of bounded size, in which tasks screen the sketches across components. Each
+   document's closest partners are verified, and this repeats with a growing allowance among the
+   documents that have any left over.
 
 Only documents that are in one bucket and yet not linked cost quadratic time, in the screen.
 """
@@ -21,7 +22,7 @@ from clicksieve.llm import shingles
 from clicksieve.llm.columns import fingerprint, pack, text_or_empty, unpack
 from clicksieve.llm.components import connected_components
 from clicksieve.llm.shingles import Similarity
-from clicksieve.llm.skew import join_pieces, pieces_seen, spread_join
+from clicksieve.llm.skew import join_pieces, pieces_seen
 from clicksieve.operators.joins import join_lookup
 from clicksieve.operators.ranking import first_per_key
 from clicksieve.sources.scratch import Store, materialize, workspace
@@ -106,11 +107,12 @@ class _Linker:
 
     def components(self, block_rows: int) -> DataFrame:
         """As :func:`connected_components` returns them, over all links."""
-        spokes = self._propose(_pair_seats(self._hub_pairs()), most=_FIRST_ALLOWANCE)
+        members = self._store(self._with_hubs())
+        spokes = self._propose(_pair_seats(members.where("id != partner")), _FIRST_ALLOWANCE)
         components = connected_components(self._verify(spokes), self._store)
-        allowance = _FIRST_ALLOWANCE
+        members, allowance = self._store(_merge_buckets(members)), _FIRST_ALLOWANCE
         while True:
-            seats = _tile_seats(self._members, components, block_rows)
+            seats = _tile_seats(members, components, block_rows)
             proposals = self._store(_closest(self._propose(seats, allowance + 1), allowance + 1))
             busiest = proposals.agg(F.max("place")).first()[0] or 0
             if busiest:
@@ -118,14 +120,17 @@ class _Linker:
                 components = connected_components(links, self._store)
             if busiest <= allowance:
                 return components
+            # A pair has been passed over only if both its documents had more partners than that.
+            busy = proposals.where(F.col("place") > allowance)
+            members = self._store(members.join(busy, "id", "left_semi"))
             allowance *= _ALLOWANCE_GROWTH
 
-    def _hub_pairs(self) -> DataFrame:
-        """A bucket's hub is the member whose buckets are fullest, which is often the original."""
+    def _with_hubs(self) -> DataFrame:
+        """Add as ``partner`` the bucket's member whose buckets are fullest, often the original."""
         ranked = self._members.join(self._centrality, "id")
         hub = F.min_by("id", F.struct(-F.col("centrality"), "id")).alias("partner")
         hubs = ranked.groupBy("bucket").agg(hub, pieces_seen("id"))
-        return join_pieces(self._members, hubs, ["bucket"], "id").where("id != partner")
+        return join_pieces(self._members, hubs, ["bucket"], "id")
 
     def _propose(self, seats: DataFrame, most: int) -> DataFrame:
         screen = functools.partial(shingles.propose_pairs, similarity=self._similarity, most=most)
@@ -138,7 +143,9 @@ class _Linker:
 
     def _gather(self, seats: DataFrame, per_id: DataFrame) -> DataFrame:
         """A row per tile, with the list of its seats and what ``per_id`` has for each."""
-        filled = spread_join(self._store(seats), per_id, ["id"], "tile")
+        seats = self._store(seats)
+        wanted = self._store(seats.groupBy("id").agg(pieces_seen("tile")))
+        filled = join_pieces(seats, join_lookup(per_id, wanted, ["id"]), ["id"], "tile")
         seat = F.struct(*filled.drop("tile").columns)
         return filled.groupBy("tile").agg(F.collect_list(seat).alias("seats"))
 
@@ -153,6 +160,22 @@ def _shared_buckets(sketched: DataFrame) -> DataFrame:
     return join_pieces(entries, sizes.where("crowd > 1"), ["bucket"], "id")
 
 
+def _merge_buckets(members: DataFrame) -> DataFrame:
+    """Make one bucket of those around a hub, if that has fewer pairs than they have together.
+
+    Near copies meet again in most bands, and would otherwise be screened once in each.
+    """
+    around_hubs = members.groupBy("partner").agg(
+        F.count_distinct("id").alias("together"),
+        F.sum(F.col("crowd").cast("double")).alias("pairs"),
+        pieces_seen("id"),
+    )
+    merged = around_hubs.where("pow(together, 2) <= pairs")
+    bucket = F.when(F.isnull("together"), F.col("bucket")).otherwise(F.xxhash64("partner"))
+    marked = join_pieces(members, merged, ["partner"], "id", "left")
+    return marked.select(bucket.alias("bucket"), "id").distinct()
+
+
 def _pair_seats(pairs: DataFrame) -> DataFrame:
     """A tile of two seats for each distinct pair."""
     ends = pairs.select(F.sort_array(F.array("id", "partner")).alias("ends")).distinct()
@@ -167,7 +190,7 @@ def _tile_seats(members: DataFrame, components: DataFrame, block_rows: int) -> D
     a block of the rest with itself, with another one, or with a block of the core.
     """
     labelled = members.join(components, "id", "left").select(
-        "bucket", "id", "crowd", F.coalesce("component", "id").alias("component")
+        "bucket", "id", F.coalesce("component", "id").alias("component")
     )
     shares = labelled.groupBy("bucket", "component").agg(
         F.count("*").alias("share"), pieces_seen("id")
@@ -175,9 +198,9 @@ def _tile_seats(members: DataFrame, components: DataFrame, block_rows: int) -> D
     cores = shares.groupBy("bucket").agg(
         F.max(F.struct("share", "component")).alias("core"),
         F.bit_or("pieces").alias("pieces"),
-        F.count("*").alias("components"),
+        F.sum("share").alias("crowd"),
     )
-    mixed = join_pieces(labelled, cores.where("components > 1"), ["bucket"], "id")
+    mixed = join_pieces(labelled, cores.where("crowd > core.share"), ["bucket"], "id")
 
     core_blocks = F.ceil(F.col("core.share") / block_rows)
     rest_blocks = F.ceil((F.col("crowd") - F.col("core.share")) / block_rows)
