@@ -24,7 +24,6 @@ from clicksieve.llm.components import connected_components
 from clicksieve.llm.shingles import Similarity
 from clicksieve.llm.skew import join_pieces, pieces_seen
 from clicksieve.operators.joins import join_lookup
-from clicksieve.operators.ranking import first_per_key
 from clicksieve.sources.scratch import Store, materialize, workspace
 
 BLOCK_ROWS = 512
@@ -41,8 +40,8 @@ def find_near_duplicates(
     Words are runs between ASCII white space with A-Z in lower case, and a text's set is all its
     distinct shingles. ``component_id`` is the smallest id that links lead to, and that document
     is the one kept. A null or wordless text is linked with nothing. Neither is a row without an
-    id: it is kept, with a null component. Rows with the same id are one document and each come
-    back. Other columns are ignored, and an empty table gives no rows.
+    id: it is kept, with a null component. Rows with the same id each come back, and share that
+    id's links. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         block_rows: About how many documents a side of a tile has.
@@ -75,15 +74,15 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, unchanged; of a repeated id, one row."""
-    verdicts = find_near_duplicates(docs, similarity).dropna(subset="doc_id")
-    per_id = verdicts.groupBy("doc_id", "kept").count()
-    affected = materialize(per_id.where("NOT kept OR count > 1").drop("count"))
-    rows = pack(docs, doc_id=F.col("doc_id").cast("long"))
+    """The rows whose id :func:`find_near_duplicates` keeps; of those equal in id and text, one."""
+    verdicts = find_near_duplicates(docs, similarity).dropna(subset="doc_id").groupBy("doc_id")
+    per_id = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    affected = materialize(per_id.where("NOT kept OR n > 1").drop("n"))
+    rows = pack(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
     kept = join_lookup(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
     if not (repeated := affected.where("kept").select("doc_id")).isEmpty():
         copies = join_lookup(rows, repeated, ["doc_id"], "left_semi")
-        kept = kept.unionByName(first_per_key(copies, ["doc_id"], [F.desc("row.text")]))
+        kept = kept.unionByName(copies.dropDuplicates(["doc_id", "text_hash"]))
     return unpack(kept)
 
 

@@ -100,9 +100,9 @@ def test_crowds_chains_and_odd_texts_match_a_full_comparison(spark):
 def test_one_row_of_each_class_stays(spark):
     text = prose(200, 1)
     rows = [(1, text), (None, text), (4, None), (5, None), (6, prose(200, 2))]
-    rows += [(1, text), (2, text), (3, reworded(text, 2, 1))]
+    rows += [(6, prose(200, 3)), (1, text), (2, text), (3, reworded(text, 2, 1))]
     docs = corpus.with_clashing_columns(corpus.table(spark, rows))
-    assert Counter(drop_near_duplicates(docs).collect()) == Counter(docs.collect()[:5])
+    assert Counter(drop_near_duplicates(docs).collect()) == Counter(docs.collect()[:6])
 
 
 def test_the_classes_of_a_table_match_a_full_comparison(spark, medium_data):
