@@ -3,7 +3,8 @@
 A source's weight is its share raised to an exponent between 1 (as found) and 0 (all equal). Its
 documents are hashed into blocks, and each pass over the source reads the blocks in a new seeded
 order until the source's part of the token budget is spent. The point where that happens is all
-that has to be known per source, so the texts themselves are never shuffled.
+that has to be known per source, so the texts are shuffled only if the sources are too many to
+broadcast.
 """
 
 import math
@@ -13,16 +14,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clicksieve.llm.columns import pack, text_or_empty, unpack, words_of
-from clicksieve.small import collect_small, small_table
+from clicksieve.operators.joins import MAX_BROADCAST_BYTES, join_lookup
 from clicksieve.sources.scratch import materialize, workspace
 
-MAX_SOURCES = 200_000
-
 _BISECTIONS = 60
-_QUOTAS = "source_key string, weight double, blocks long, full_epochs long, rest long"
 
 
 class Mixture(NamedTuple):
@@ -33,24 +30,30 @@ class Mixture(NamedTuple):
 
 
 def choose_mixture(
-    tokens: np.ndarray, budget: int, target_entropy: float | None, max_epochs: float
+    tokens: np.ndarray,
+    budget: int,
+    target_entropy: float | None,
+    max_epochs: float,
+    sources: np.ndarray | int = 1,
 ) -> Mixture:
     """Flatten just enough to reach the entropy, but not so far that a source repeats too often.
 
     Entropy and the repetition of the smallest source both rise as the exponent falls, so each
-    is met by bisection. See :func:`mix_sources` for the arguments.
+    is met by bisection. ``sources`` says how many sources have each of the ``tokens``; see
+    :func:`mix_sources` for the other arguments.
     """
-    shares = tokens / tokens.sum()
-    if budget > max_epochs * tokens.sum():
+    sources = np.broadcast_to(sources, tokens.shape)
+    shares = tokens / (sources @ tokens)
+    if budget > max_epochs * (sources @ tokens):
         raise ValueError(f"{budget} tokens take more than {max_epochs} passes over the corpus")
 
     def weights(exponent: float) -> np.ndarray:
-        return shares**exponent / (shares**exponent).sum()
+        return shares**exponent / (sources @ shares**exponent)
 
     def entropy(exponent: float) -> float:
-        return float(-(weights(exponent) * np.log(weights(exponent))).sum())
+        return float(-sources @ (weights(exponent) * np.log(weights(exponent))))
 
-    even = math.log(len(tokens))
+    even = math.log(sources.sum())
     target = (entropy(1) + even) / 2 if target_entropy is None else target_entropy * even
     for_entropy = _nearest(1, 0, lambda exponent: entropy(exponent) >= target)
     for_repetition = _nearest(
@@ -69,6 +72,7 @@ def mix_sources(
     tokens: Column | None = None,
     seed: int = 0,
     describe: bool = True,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per use of a document, so that each ``source`` has its weight in tokens.
 
@@ -79,8 +83,8 @@ def mix_sources(
 
     Rows without a source form a source of their own. A null or empty text has no tokens and
     goes along with its block, and a source without any tokens is passed on once with weight 0.
-    Rows with the same ``doc_id`` and text are drawn together. An empty table gives no rows, and
-    more than ``MAX_SOURCES`` sources are an error.
+    Rows with the same ``doc_id`` and text are drawn together. An empty table gives no rows.
+    There may be any number of sources, such as one per web domain.
 
     Args:
         budget: Tokens to draw; by default as many as the corpus has.
@@ -89,7 +93,13 @@ def mix_sources(
         max_epochs: How many times a source may be read. This goes before the entropy.
         tokens: A row's tokens, such as a column of ``count_tokens``; by default its words.
         describe: If false, no column is added or replaced.
+        max_broadcast_bytes: A larger table of sources meets the rows in a salted join.
     """
+
+    def attach(many: DataFrame, per_source: DataFrame, *also_on: str) -> DataFrame:
+        key = ["source_key", *also_on]
+        return join_lookup(many, per_source, key, max_broadcast_bytes=max_broadcast_bytes)
+
     tokens = F.size(words_of(text_or_empty())) if tokens is None else tokens
     rows = pack(
         docs,
@@ -100,11 +110,16 @@ def mix_sources(
     block = F.pmod("draw", "blocks")
     with workspace(docs.sparkSession) as store:
         counts = store(rows.drop("row"))
-        quotas = _quotas(counts, budget, target_entropy, max_epochs)
-        in_blocks = counts.join(F.broadcast(quotas), "source_key").withColumn("block", block)
-        plan = materialize(quotas.join(_stops(in_blocks, seed), "source_key", "left"))
-
-    planned = rows.join(F.broadcast(plan), "source_key").withColumn("block", block)
+        totals = counts.groupBy("source_key").agg(
+            F.count("*").alias("documents"), F.sum("n_tokens").alias("size")
+        )
+        quotas = _quotas(store(totals), budget, target_entropy, max_epochs)
+        unfinished = attach(counts, quotas.where("rest > 0")).withColumn("block", block)
+        turns = unfinished.withColumn("turn", _turn(seed, "full_epochs"))
+        in_last_block = attach(turns.drop("rest"), store(_last_blocks(turns)), "turn")
+        plan = materialize(quotas.join(_stops(in_last_block), "source_key", "left"))
+
+    planned = attach(rows, plan).withColumn("block", block)
     last_pass = F.struct(_turn(seed, "full_epochs").alias("turn"), "draw") <= F.col("stop")
     uses = (F.col("full_epochs") + F.when(last_pass, 1).otherwise(0)).cast("int")
     used = planned.withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
@@ -130,24 +145,30 @@ def _nearest(wanted: float, safe: float, holds: Callable[[float], bool]) -> floa
 
 
 def _quotas(
-    counts: DataFrame, budget: int | None, target_entropy: float | None, max_epochs: float
+    totals: DataFrame, budget: int | None, target_entropy: float | None, max_epochs: float
 ) -> DataFrame:
     """Per source: how many full passes its weight takes, and the tokens left for a last one.
 
-    A source of n documents gets the root of n blocks, so that neither its list of blocks nor
-    any one block is large.
+    The exponent depends only on how many sources have each size, and t tokens make fewer than
+    the root of 2t different sizes. A source of n documents gets the root of n blocks, so that
+    neither its list of blocks nor any one block is large.
     """
-    totals = counts.groupBy("source_key").agg(F.count("*"), F.sum("n_tokens"))
-    sources = sorted(collect_small(totals, MAX_SOURCES))
-    quotas = [(key, 0.0, 1, 1, 0) for key, _, size in sources if not size]
-    if filled := [source for source in sources if source[2]]:
-        sizes = np.array([size for _, _, size in filled])
-        budget = int(sizes.sum()) if budget is None else budget
-        weights = choose_mixture(sizes, budget, target_entropy, max_epochs).weights.tolist()
-        for (key, docs, size), weight in zip(filled, weights, strict=True):
-            passes = divmod(round(weight * budget), size)
-            quotas.append((key, weight, math.isqrt(docs), *passes))
-    return small_table(counts.sparkSession, quotas, StructType.fromDDL(_QUOTAS))
+    size = F.nullif("size", F.lit(0))
+    by_size = totals.where("size > 0").groupBy("size").count().toArrow().sort_by("size")
+    sizes, sources = by_size["size"].to_numpy(), by_size["count"].to_numpy()
+    budget = int(sources @ sizes) if budget is None else budget
+    weight = F.lit(0.0)
+    if len(sizes):
+        exponent, weights = choose_mixture(sizes, budget, target_entropy, max_epochs, sources)
+        weight = F.coalesce(F.pow(size / int(sizes[0]), exponent) * float(weights[0]), weight)
+    quota = F.rint(weight * budget).cast("long")
+    return totals.select(
+        "source_key",
+        weight.alias("weight"),
+        F.floor(F.sqrt("documents")).alias("blocks"),
+        F.coalesce(F.call_function("div", quota, size), F.lit(1)).alias("full_epochs"),
+        F.coalesce(quota % size, F.lit(0)).alias("rest"),
+    )
 
 
 def _turn(seed: int, epoch: str) -> Column:
@@ -160,16 +181,17 @@ def _fraction(turn: Column) -> Column:
     return turn / 2.0**64 + 0.5
 
 
-def _stops(counts: DataFrame, seed: int) -> DataFrame:
+def _last_blocks(turns: DataFrame) -> DataFrame:
+    """Per source, the block in which its unfinished pass ends, and the tokens left for it."""
+    return _spend(turns, ["turn"]).where("rest > 0 AND rest <= n_tokens").drop("n_tokens")
+
+
+def _stops(in_last_block: DataFrame) -> DataFrame:
     """Per source, the last block and document that its unfinished pass takes."""
-    turns = counts.where("rest > 0").withColumn("turn", _turn(seed, "full_epochs"))
-    blocks = _spend(turns, ["turn"])
-    last_block = blocks.where("rest > 0 AND rest <= n_tokens").drop("n_tokens")
-    inside = turns.drop("rest").join(F.broadcast(last_block), ["source_key", "turn"])
     taken = F.when(2 * F.col("rest") >= F.col("n_tokens"), F.col("draw"))
     # A null draw sorts first, and so stops the pass just before the block.
     return (
-        _spend(inside, ["turn", "draw"])
+        _spend(in_last_block, ["turn", "draw"])
         .groupBy("source_key")
         .agg(F.struct(F.max("turn").alias("turn"), F.max(taken).alias("draw")).alias("stop"))
     )

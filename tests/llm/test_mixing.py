@@ -27,6 +27,14 @@ def test_the_repetition_limit_goes_before_the_entropy():
         choose_mixture(TOKENS, 40_000, None, max_epochs=3)
 
 
+def test_sources_of_one_size_count_as_if_each_were_listed():
+    sources = np.array([1, 3, 40])
+    listed = choose_mixture(TOKENS.repeat(sources), 10_000, 0.8, 100)
+    counted = choose_mixture(TOKENS, 10_000, 0.8, 100, sources)
+    assert 0 < counted.exponent == pytest.approx(listed.exponent)
+    assert counted.weights.repeat(sources) == pytest.approx(listed.weights)
+
+
 def test_each_source_gets_its_tokens_and_is_spread_over_the_stream(spark):
     dice = random.Random(1)
     names = ["large"] * 5000 + ["middle"] * 900 + [None] * 100
@@ -46,6 +54,18 @@ def test_each_source_gets_its_tokens_and_is_spread_over_the_stream(spark):
     assert first != second and sorted(first) == sorted(second)
     again = mix_sources(docs.repartition(3), budget=80_000, target_entropy=0.8)
     assert set(again.collect()) == set(mixed)
+    salted = mix_sources(docs, budget=80_000, target_entropy=0.8, max_broadcast_bytes=0)
+    assert Counter(salted.collect()) == Counter(mixed)
+
+
+def test_a_source_per_domain_beside_one_with_a_third_of_the_rows(spark):
+    docs = spark.range(450_000).selectExpr(
+        "id AS doc_id", "'two words' AS text", "if(id % 3 = 0, 'crawl', string(id)) AS source"
+    )
+    # Equal weights and this budget give each of the 300,001 sources four tokens.
+    mixed = mix_sources(docs, budget=4 * 300_001, target_entropy=1.0)
+    uses = mixed.groupBy("source").agg(F.count("*").alias("uses"))
+    assert uses.groupBy("uses").count().collect() == [(2, 300_001)]
 
 
 def test_odd_rows_keep_their_columns(spark):
