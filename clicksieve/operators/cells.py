@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 import numpy as np
@@ -52,13 +52,8 @@ class Cells:
 
 def with_nearest_center(rows: DataFrame, dimensions: int) -> DataFrame:
     """Add ``cluster``: which of a row's ``centers`` is nearest to its ``point``, first on a tie."""
-
-    def square(center: Column) -> Column:
-        return reduce(add, [(F.col("point")[n] - center[n]) ** 2 for n in range(dimensions)])
-
-    squares = F.transform("centers", square)
-    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
-    return rows.withColumn("_squares", squares).select(*rows.columns, nearest.alias("cluster"))
+    squares, nearest = _assignment(dimensions)
+    return rows.withColumn("_squares", squares).select(*rows.columns, nearest)
 
 
 def condense(
@@ -72,23 +67,11 @@ def condense(
         {"layout": key, "centers": centers.tolist(), "core": _CORE_RADIUS * math.sqrt(square or 1)}
         for key, (centers, square) in layouts.items()
     ]
-    axes = range(len(described[0]["centers"][0]))
-    point, centers, weight = F.col("point"), F.col("centers"), F.col("weight")
-    offsets = [F.col(f"offset_{axis}") for axis in axes]
-    square = sum(offset * offset for offset in offsets)
-    radius = F.greatest(F.sqrt(square), "core")
+    dimensions = len(described[0]["centers"][0])
+    offsets, place, sums = _grid(dimensions)
     per_layout = points.select("*", F.inline(F.from_json(F.lit(json.dumps(described)), _LAYOUTS)))
-    cells = (
-        with_nearest_center(per_layout, len(axes))
-        .withColumns({f"offset_{n}": point[n] - centers[F.col("cluster")][n] for n in axes})
-        .groupBy(
-            "layout",
-            "cluster",
-            F.floor(F.log(radius / F.col("core")) * _SHELLS_PER_E),
-            *[F.rint(offset / radius * _DIRECTION_STEPS).cast("int") for offset in offsets],
-        )
-        .agg(F.array(*[F.sum(weight * term) for term in [1.0, square, *offsets]]).alias("sums"))
-    )
+    around_centers = with_nearest_center(per_layout, dimensions).withColumns(offsets)
+    cells = around_centers.groupBy("layout", "cluster", *place).agg(sums)
     most = _MAX_CELLS_PER_CENTER * sum(len(layout["centers"]) for layout in described)
     found = defaultdict(list)
     for cell in sorted(collect_small(cells, most)):
@@ -96,6 +79,31 @@ def condense(
     return {key: _from_sums(layouts[key][0], np.array(rows)) for key, rows in found.items()}
 
 
+@cache
+def _assignment(dimensions: int) -> tuple[Column, Column]:
+    """A point's squared distances to the centres, and the place of the least of ``_squares``."""
+
+    def square(center: Column) -> Column:
+        return reduce(add, [(F.col("point")[n] - center[n]) ** 2 for n in range(dimensions)])
+
+    nearest = F.array_position("_squares", F.array_min("_squares")).cast("int") - 1
+    return F.transform("centers", square), nearest.alias("cluster")
+
+
+@cache
+def _grid(dimensions: int) -> tuple[dict[str, Column], list[Column], Column]:
+    """A point's offsets from its centre, the shell and direction they give, and a cell's sums."""
+    point, center, weight = F.col("point"), F.col("centers")[F.col("cluster")], F.col("weight")
+    named = {f"offset_{axis}": point[axis] - center[axis] for axis in range(dimensions)}
+    offsets = [F.col(name) for name in named]
+    square = sum(offset * offset for offset in offsets)
+    radius = F.greatest(F.sqrt(square), "core")
+    shell = F.floor(F.log(radius / F.col("core")) * _SHELLS_PER_E)
+    direction = [F.rint(offset / radius * _DIRECTION_STEPS).cast("int") for offset in offsets]
+    sums = F.array(*[F.sum(weight * term) for term in [1.0, square, *offsets]])
+    return named, [shell, *direction], sums.alias("sums")
+
+
 def _from_sums(centers: np.ndarray, sums: np.ndarray) -> Cells:
     cluster, weight, squares = sums[:, 0].astype(int), sums[:, 1], sums[:, 2]
     offset = sums[:, 3:] / weight[:, None]

@@ -7,6 +7,8 @@ that finds the gaps across slice borders. Neither step grows without limit: a se
 million distinct times at most, and a year only so many seconds.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
@@ -86,33 +88,35 @@ def slice_of(time: Column) -> Column:
     return second_number(time).alias("slice")
 
 
-def slice_aggregates() -> list[Column]:
+@functools.cache
+def slice_aggregates() -> tuple[Column, ...]:
     """Aggregates that summarise the events of one slice. Copies collapse before the shuffle."""
     click_time = F.when(is_click(), F.col("event_time"))
     times = F.collect_set(click_time)
     gap = F.when(F.count(click_time) > F.size(times), F.expr("INTERVAL '0' SECOND")).when(
         F.size(times) > 1, smallest_gap(F.sort_array(times), F.sort_array(times))
     )
-    return [
+    return (
         F.min(click_time).alias("first_clk_time"),
         F.max(click_time).alias("last_clk_time"),
         F.min(F.when(is_open(), F.col("event_time"))).alias("first_opn_time"),
         F.count_if(is_open()).alias("opens"),
         F.count_if(is_click()).alias("clicks"),
         gap.alias("smallest_gap"),
-    ]
+    )
 
 
-def joined_slices() -> list[Column]:
+@functools.cache
+def joined_slices() -> tuple[Column, ...]:
     """Aggregates that make one summary of slices, each with the ``gap_before`` its first click."""
-    return [
+    return (
         F.min("first_clk_time").alias("first_clk_time"),
         F.max("last_clk_time").alias("last_clk_time"),
         F.min("first_opn_time").alias("first_opn_time"),
         F.sum("opens").alias("opens"),
         F.sum("clicks").alias("clicks"),
         F.min(F.least("smallest_gap", "gap_before")).alias("smallest_gap"),
-    ]
+    )
 
 
 def with_signals(summaries: DataFrame) -> DataFrame:

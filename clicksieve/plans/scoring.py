@@ -71,10 +71,7 @@ def publish_scores(
     def train_and_score() -> tuple[Training, DataFrame]:
         training = train_on_rules(sample, features.fill, settings)
         scored = training.detector.score(everyone)
-        scores = output.save_table(BOT_SCORES, scored.select(*SCORES.names))
-        output.save_csv(BOT_SCORES, scores)
-        output.report(BOT_SCORES, scores.agg(*_bot_rate()).first().asDict())
-        return training, scores
+        return training, output.save_table(BOT_SCORES, scored.select(*SCORES.names))
 
     (by_rules, scores), by_consensus, _ = run_concurrently(
         output.spark,
@@ -82,7 +79,12 @@ def publish_scores(
         lambda: train_on_consensus(TRAINING_SAMPLE, sample, features.fill, output, settings),
         lambda: _report_short_tiers(sample, output, settings),
     )
-    report_metrics(TRAINING_SAMPLE, {"A": by_consensus, "B": by_rules}, output)
+    run_concurrently(
+        output.spark,
+        lambda: output.save_csv(BOT_SCORES, scores),
+        lambda: output.report(BOT_SCORES, scores.agg(*_bot_rate()).first().asDict()),
+        lambda: report_metrics(TRAINING_SAMPLE, {"A": by_consensus, "B": by_rules}, output),
+    )
     return scores
 
 

@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Fits and streams run the same generated code again and again. Spark compiles it anew for
+    # each isolated session's class loader, and by default remembers only 100 classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Keeps streaming state on the executors' disks instead of their heaps.
