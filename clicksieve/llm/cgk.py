@@ -7,7 +7,6 @@ fall back in, so what they write differs in few places. Sampling some of those p
 similar sequences alike. The symbols here are hashed words.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,6 @@ from clicksieve.llm.arrays import scramble
 
 _SAMPLINGS_PER_WALK = 6
 _PLACES_PER_SAMPLING = 4
-_TRIALS = 300
 
 
 class Scheme(NamedTuple):
@@ -53,36 +51,6 @@ def draw_scheme(width: int, walks: int, random: np.random.Generator) -> Scheme:
     return Scheme(width, coins, (spread * len(coins)).astype(int))
 
 
-def scheme_for_recall(width: int, edits: int, recall: float, seed: int = 0) -> Scheme:
-    """Add walks until a share ``recall`` of sequences with that many random edits is found.
-
-    The embedding's proven bounds are far too loose to size an index by, so this measures. Like a
-    passage in a document, a copy is found if any window near its start shares a signature.
-    """
-    random = np.random.default_rng([seed, width])
-    originals = random.integers(1, 2**64, size=(_TRIALS, width), dtype=np.uint64)
-    room = width + 3 * edits
-    copies = random.integers(1, 2**64, size=(_TRIALS, room), dtype=np.uint64)
-    for original, copy in zip(originals, copies, strict=True):
-        edited = _edit(original.tolist(), edits, random)
-        copy[edits : edits + len(edited)] = edited
-    reach = math.ceil(math.sqrt(edits))
-    firsts = np.arange(_TRIALS) * width
-    starts = (np.arange(_TRIALS)[:, None] * room + edits + np.arange(-reach, reach + 1)).ravel()
-
-    scheme, found = draw_scheme(width, 0, random), np.zeros(_TRIALS, bool)
-    while found.mean() < recall:
-        if scheme.coins.shape[1] > 32 * width:
-            raise ValueError(f"{edits} edits in {width} words are too many for recall {recall}")
-        more = draw_scheme(width, 8, random)._replace(places=scheme.places)
-        windows = starts.reshape(_TRIALS, -1)[~found]
-        wanted = more.signatures(originals.ravel(), firsts[~found], firsts[~found] + width)
-        seen = more.signatures(copies.ravel(), windows.ravel(), windows.ravel() + width)
-        found[~found] = (seen.reshape(-1, *windows.shape) == wanted[:, :, None]).any(axis=(0, 2))
-        scheme = scheme._replace(coins=np.hstack([scheme.coins, more.coins]))
-    return scheme
-
-
 def closest_passage(pattern: np.ndarray, symbols: np.ndarray) -> tuple[int, int, int]:
     """The exact edit distance from ``pattern`` to its nearest run of symbols, and that run's ends.
 
@@ -99,10 +67,3 @@ def closest_passage(pattern: np.ndarray, symbols: np.ndarray) -> tuple[int, int,
         row = np.minimum.accumulate(row - insertions) + insertions
     end = int(row.argmin())
     return *divmod(int(row[end]), edit), end
-
-
-def _edit(symbols: list[int], edits: int, random: np.random.Generator) -> list[int]:
-    for place in sorted(random.choice(len(symbols), edits, replace=False), reverse=True):
-        fresh = int(random.integers(1, 2**63))
-        symbols[place : place + 1] = ([], [fresh], [fresh, symbols[place]])[random.integers(3)]
-    return symbols

@@ -1,15 +1,16 @@
 """Finding benchmark items inside documents, even with some words changed, added or left out.
 
-Items are classed by length, embedded by :mod:`clicksieve.llm.cgk` and indexed by their sampled
-signatures. Tasks slide item-sized windows over every word of every document, look up the windows'
-signatures, and confirm each hit by exact edit distance. A window is spared the embedding only
-when it has too few of the items' word n-grams to be within reach of any. The benchmark goes to
-the tasks in blocks of bounded size, and the corpus is never shuffled to be searched.
+An item is cut into one section more than it may have edits, so every copy within the tolerance
+keeps a section intact, wherever its edits lie. The sections are embedded by
+:mod:`clicksieve.llm.cgk` and indexed by their signatures. Tasks slide section-sized windows over
+every word of every document, look up the windows' signatures, and confirm each hit by exact edit
+distance. Work is spared only where word n-grams prove that no copy can be there. The benchmark
+goes to the tasks in blocks of bounded size, and the corpus is never shuffled to be searched.
 """
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,19 +21,22 @@ from pyspark.sql import functions as F
 from clicksieve.llm.arrays import (
     Words,
     chunks,
+    even_slices,
     gram_hashes,
     letters_and_digits,
     ranges,
+    scramble,
     split_words,
 )
-from clicksieve.llm.cgk import Scheme, closest_passage, scheme_for_recall
+from clicksieve.llm.cgk import Scheme, closest_passage, draw_scheme
 from clicksieve.llm.columns import ROW_KEY, pack, row_key, text_or_empty, unpack
 from clicksieve.operators.joins import join_lookup
 from clicksieve.sources.scratch import materialize, workspace
 
-_CLASS_RATIO = 1.25
-_SECTION_WORDS = 68
-_WINDOWS_AT_ONCE = 1024
+# A longer section is looked up by its first words, which are intact whenever it is.
+_SIGNED_WORDS = 8
+_WALKS = 4
+_WORDS_AT_ONCE = 1 << 20
 _LEAK = ("item_id", "edits", "start", "end")
 
 
@@ -41,13 +45,11 @@ class Search(NamedTuple):
 
     Attributes:
         tolerance: Word edits allowed per word of an item. Case and punctuation never count.
-        recall: The chance to find a copy with that many edits. An unedited one is always found.
         min_words: Shorter items turn up in any text by chance, and are no sign of a leak.
         block_bytes: About how much benchmark text is indexed for one pass over the corpus.
     """
 
     tolerance: float = 0.2
-    recall: float = 0.99
     min_words: int = 6
     block_bytes: int = 2 << 20
 
@@ -56,19 +58,25 @@ class Search(NamedTuple):
 
 
 class LengthClass(NamedTuple):
-    """Items of nearly one length: their sorted signatures, and the item behind each.
+    """Sections of one length: their sorted signatures, and each one's item and offset in it.
 
-    A passage within reach of one has at most ``span`` words, and at least ``shared`` of its
-    runs of ``gram`` words are marked in ``grams``, since an edit spoils at most ``gram`` runs.
+    ``grams`` marks the sections' hashes, so a window that isn't marked needs no embedding.
     """
 
     scheme: Scheme
     signatures: np.ndarray
     items: np.ndarray
-    gram: int
+    offsets: np.ndarray
     grams: np.ndarray
-    shared: int
-    span: int
+
+
+class Index(NamedTuple):
+    """The items' sections, each item's words and allowed edits, and marks for its word pairs."""
+
+    classes: list[LengthClass]
+    sizes: np.ndarray
+    edits: np.ndarray
+    pairs: np.ndarray
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -90,36 +98,47 @@ def drop_contaminated(
     return unpack(join_lookup(pack(docs, **row_key()), leaking, ROW_KEY, "left_anti"))
 
 
-def index_items(items: Words, search: Search) -> list[LengthClass]:
-    """Index the items, a long one in even sections.
-
-    That keeps the walks short and misses nothing: a passage within the tolerance of a whole item
-    is within it for one of the sections too.
-    """
+def index_items(items: Words, search: Search) -> Index:
+    """Index each item in even sections. An edit spoils at most one, and there is one to spare."""
+    if not 0 <= search.tolerance < 1:
+        raise ValueError("the tolerance must be at least 0 and below 1")
     sizes = np.diff(items.bounds)
-    counts = np.where(sizes >= search.min_words, -(-sizes // _SECTION_WORDS), 0)
+    edits = search.edits(sizes)
+    counts = np.where(sizes >= search.min_words, edits + 1, 0)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     begins, ends = ((numbers + edge) * sizes[owners] // counts[owners] for edge in (0, 1))
-    sections = np.array([owners, items.bounds[owners] + begins, ends - begins])
-    classes = (np.log(ends - begins) / math.log(_CLASS_RATIO)).astype(int)
-    return [_index_class(items, sections[:, classes == n], search) for n in np.unique(classes)]
+    widths = np.minimum(ends - begins, _SIGNED_WORDS)
+    classes = [
+        _index_class(items, owners[widths == width], begins[widths == width], width)
+        for width in np.unique(widths).tolist()
+    ]
+    pairs = gram_hashes(items.hashes, 2) + scramble(items.owners()[:-1])
+    return Index(classes, sizes, edits, _marks(pairs))
 
 
-def _index_class(items: Words, sections: np.ndarray, search: Search) -> LengthClass:
-    members, starts, lengths = sections
-    edits = search.edits(lengths)
-    scheme = scheme_for_recall(int(lengths.min()), int(edits.max()), search.recall)
-    signatures = scheme.signatures(items.hashes, starts, starts + lengths).ravel()
+def _index_class(items: Words, owners: np.ndarray, offsets: np.ndarray, width: int) -> LengthClass:
+    scheme = draw_scheme(width, _WALKS, np.random.default_rng(width))
+    starts = items.bounds[owners] + offsets
+    signatures = _sign(scheme, items, starts)
     order = np.argsort(signatures)
+    grams = _marks(gram_hashes(items.hashes, width)[starts])
+    return LengthClass(scheme, signatures[order], owners[order], offsets[order], grams)
+
+
+def _sign(scheme: Scheme, words: Words, starts: np.ndarray) -> np.ndarray:
+    """One signature per window, since an intact section agrees in every repetition."""
+    return scheme.signatures(words.hashes, starts, starts + scheme.width).sum(axis=0)
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    """A table in which :func:`_marked` finds all of these hashes, and few others."""
+    marks = np.zeros(32 << len(hashes).bit_length(), bool)
+    marks[hashes.view(np.int64) & (len(marks) - 1)] = True
+    return marks
+
 
-    intact = {gram: int((lengths + 1 - gram * (edits + 1)).min()) for gram in (1, 2, 3)}
-    gram = max((gram for gram, count in intact.items() if count > 0), default=1)
-    grams = np.zeros(64 << int(lengths.sum()).bit_length(), bool)
-    own = gram_hashes(items.hashes, gram)[ranges(starts, lengths - gram + 1)]
-    grams[own & (len(grams) - 1)] = True
-    owners = members[order % len(members)].astype(np.int32)
-    span = int((lengths + edits).max())
-    return LengthClass(scheme, signatures[order], owners, gram, grams, intact[gram], span)
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return marks[hashes.view(np.int64) & (len(marks) - 1)]
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
@@ -146,15 +165,14 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 def _search(texts: DataFrame, block: pa.Table, search: Search) -> DataFrame:
     items = split_words(block["text"].to_pylist(), letters_and_digits)
     item_ids = block["item_id"].to_pylist()
-    classes = index_items(items, search)
+    index = index_items(items, search)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             words = split_words(chunk["text"].to_pylist(), letters_and_digits)
             leaks = [
                 (row, item_ids[item], *passage)
-                for (row, item), near in _candidates(words, classes).items()
-                if (passage := _verify(words, row, near, items, item, search))
+                for (row, item), passage in _closest_passages(words, items, index).items()
             ]
             if leaks:
                 rows, *found = (pa.array(values, pa.int64()) for values in zip(*leaks, strict=True))
@@ -164,51 +182,57 @@ def _search(texts: DataFrame, block: pa.Table, search: Search) -> DataFrame:
     return texts.mapInArrow(scan, ", ".join(f"`{n}` long" for n in ("doc_id", *ROW_KEY, *_LEAK)))
 
 
-def _candidates(
-    words: Words, classes: Sequence[LengthClass]
-) -> dict[tuple[int, int], tuple[int, int]]:
-    """For each text and item that share a signature, the first and last window that does."""
-    near: dict[tuple[int, int], tuple[int, int]] = {}
-    grams = {size: gram_hashes(words.hashes, size) for size in {own.gram for own in classes}}
-    owners = words.owners()
-    for own in classes:
-        possible = _possible_windows(words, owners, grams[own.gram], own)
-        for at in range(0, len(possible), _WINDOWS_AT_ONCE):
-            starts = possible[at : at + _WINDOWS_AT_ONCE]
-            limits = words.bounds[owners[starts] + 1]
-            probes = own.scheme.signatures(words.hashes, starts, limits).ravel()
-            first = np.searchsorted(own.signatures, probes)
-            hits = np.flatnonzero(own.signatures.take(first, mode="clip") == probes)
-            counts = np.searchsorted(own.signatures, probes[hits], "right") - first[hits]
-            windows = np.repeat(starts[hits % len(starts)], counts)
-            for pair in np.unique(windows << 32 | own.items[ranges(first[hits], counts)]).tolist():
-                start, item = divmod(pair, 1 << 32)
-                key = (int(owners[start]), item)
-                near[key] = (near.get(key, (start,))[0], start)
-    return near
-
-
-def _possible_windows(
-    words: Words, owners: np.ndarray, grams: np.ndarray, own: LengthClass
-) -> np.ndarray:
-    """The words at which a window with enough of the class's n-grams starts, in order."""
-    marked = np.flatnonzero(own.grams[grams.view(np.int64) & (len(own.grams) - 1)])
-    marked = marked[owners[marked] == owners[marked + own.gram - 1]]
-    last = marked[own.shared - 1 :]
-    first = marked[: len(last)]
-    earliest = np.maximum(last + own.gram - own.span, words.bounds[owners[last]])
-    earliest[1:] = np.maximum(earliest[1:], first[:-1] + 1)
-    return ranges(earliest, np.maximum(first + 1 - earliest, 0))
-
-
-def _verify(
-    words: Words, row: int, near: tuple[int, int], items: Words, item: int, search: Search
-) -> tuple[int, int, int] | None:
-    """The edits, start and end of the item's closest passage, if that is close enough."""
-    pattern = items.hashes[items.bounds[item] : items.bounds[item + 1]]
-    begin = max(words.bounds[row], near[0] - 2 * len(pattern))
-    stop = min(words.bounds[row + 1], near[1] + 3 * len(pattern))
-    edits, start, end = closest_passage(pattern, words.hashes[begin:stop])
-    if edits > search.edits(len(pattern)):
-        return None
-    return edits, int(words.starts[begin + start]), int(words.ends[begin + end - 1])
+def _closest_passages(
+    words: Words, items: Words, index: Index
+) -> dict[tuple[int, int], tuple[int, int, int]]:
+    """For each text and item in it, the edits, start and end of the closest passage."""
+    closest: dict[tuple[int, int], tuple[int, int, int]] = {}
+    owners, pairs = words.owners(), gram_hashes(words.hashes, 2)
+    spans = np.empty((3, 0), np.int64)
+    for more in _candidates(words, owners, index):
+        spans = _merged(*np.hstack([spans, _within_reach(more, pairs, index)]))
+    for item, begin, stop in spans.T.tolist():
+        pattern = items.hashes[items.bounds[item] : items.bounds[item + 1]]
+        edits, start, end = closest_passage(pattern, words.hashes[begin:stop])
+        if edits <= index.edits[item]:
+            passage = edits, int(words.starts[begin + start]), int(words.ends[begin + end - 1])
+            key = (int(owners[begin]), item)
+            closest[key] = min(passage, closest.get(key, passage))
+    return closest
+
+
+def _candidates(words: Words, owners: np.ndarray, index: Index) -> Iterator[np.ndarray]:
+    """The words that a copy could cover around each section found: rows of item, begin and stop."""
+    for own in index.classes:
+        width = own.scheme.width
+        starts = np.flatnonzero(_marked(own.grams, gram_hashes(words.hashes, width)))
+        starts = starts[owners[starts] == owners[starts + width - 1]]
+        probes = _sign(own.scheme, words, starts)
+        first = np.searchsorted(own.signatures, probes)
+        counts = np.searchsorted(own.signatures, probes, "right") - first
+        for part in even_slices(counts * index.sizes.max(), _WORDS_AT_ONCE):
+            sections = ranges(first[part], counts[part])
+            windows, items = np.repeat(starts[part], counts[part]), own.items[sections]
+            rows, origins = owners[windows], windows - own.offsets[sections]
+            edits = index.edits[items]
+            begins = np.maximum(origins - edits, words.bounds[rows])
+            stops = np.minimum(origins + index.sizes[items] + edits, words.bounds[rows + 1])
+            yield _merged(items, begins, stops)
+
+
+def _merged(items: np.ndarray, begins: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Join the overlapping spans of each item. Those that only touch may lie in different texts."""
+    begins, stops = np.sort(items << 32 | begins), np.sort(items << 32 | stops)
+    opens = np.ones(len(begins), bool)
+    opens[1:] = begins[1:] >= stops[:-1]
+    return np.array([*np.divmod(begins[opens], 1 << 32), stops[np.roll(opens, -1)] % (1 << 32)])
+
+
+def _within_reach(spans: np.ndarray, pairs: np.ndarray, index: Index) -> np.ndarray:
+    """The spans with enough of their item's word pairs, of which an edit spoils at most two."""
+    items, begins, stops = spans
+    lengths = stops - begins - 1
+    own = pairs[ranges(begins, lengths)] + np.repeat(scramble(items), lengths)
+    running = np.cumulative_sum(_marked(index.pairs, own), include_initial=True)
+    shared = np.diff(running[np.cumulative_sum(lengths, include_initial=True)])
+    return spans[:, shared >= index.sizes[items] - 1 - 2 * index.edits[items]]

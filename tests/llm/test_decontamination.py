@@ -67,6 +67,38 @@ def test_copies_at_the_tolerance_are_found_and_others_left_alone(spark, block_by
     assert len(found) >= 0.98 * 400
 
 
+@pytest.mark.parametrize("shape", ["deleted", "inserted", "replaced", "head", "tail", "scattered"])
+def test_every_shape_of_edits_gives_the_leaks_of_a_full_comparison(spark, shape):
+    dice = random.Random(4)
+    items = [corpus.words(size, size) for size in (6, 10, 15, 24, 35, 55, 68, 140)]
+    texts = []
+    # Made-up copies, damaged on purpose: ten of each item at the tolerance, and two beyond it.
+    for number, item in enumerate(items * 12):
+        edits = len(item) // 5 + (number >= 80)
+        at, new = dice.randrange(1, len(item) - edits), [f"n{n}" for n in range(edits)]
+        lead, rest = corpus.words(20, 1000 + number), corpus.words(20, 2000 + number)
+        shapes = {
+            "deleted": lead + item[:at] + item[at + edits :] + rest,
+            "inserted": lead + item[:at] + new + item[at:] + rest,
+            "replaced": lead + item[:at] + new + item[at + edits :] + rest,
+            "head": item[edits:] + rest,
+            "tail": lead + item[:-edits],
+            "scattered": edited(" ".join(item), edits, dice).split(),
+        }
+        texts.append(shapes[shape])
+    expected = {
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (edits := closest_passage(np.array(item), np.array(text))[0]) <= len(item) // 5
+    }
+    benchmark = corpus.table(spark, enumerate(map(" ".join, items)), ITEMS)
+    leaks = find_leaks(corpus.documents(spark, map(" ".join, texts)), benchmark)
+    found = {row[:3] for row in leaks.collect()}
+    assert len(expected) >= 80
+    assert found == expected, f"found {len(found)} of {len(expected)}"
+
+
 def test_odd_rows_on_both_sides(spark):
     item, lead = prose(20, 1), f"😀 {prose(80_000, 2)}\n"
     shouted = item.upper().replace(" ", ",\n ")
