@@ -1,14 +1,12 @@
 """Shards of nearly equal size, by longest-processing-time scheduling.
 
 Groups of rows that must stay together are taken from the largest down, and each goes to the
-shard with the least load so far. The few groups that are large beside a shard are placed first,
-in one schedule. All others are dealt into slices of bounded size, which tasks schedule side by
-side. Each slice starts from its share of the large groups' loads, so together they fill the
-gaps that those left.
+shard with the least load so far. That order is cut into slices of bounded size, which tasks
+schedule side by side. The loads at which each slice starts follow from the number of groups of
+each size, so the shards come out as even as in one schedule of all groups.
 """
 
 import heapq
-import math
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -17,14 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.llm.columns import fingerprint, pack, text_or_empty, unpack
-from clicksieve.small import collect_small
+from clicksieve.operators.joins import join_lookup
 from clicksieve.sources.scratch import materialize, workspace
 
 GROUPS_PER_SLICE = 50_000
 
-# A group is large above this fraction of an even shard, so at most 64 per shard can be.
-_LARGE_FRACTION = 64
-_LARGE_SLICE = -1
 # A group's rows are numbered in up to this many pieces, so no task gets a crowded group whole.
 _PIECES = 1024
 _SCHEDULED = (
@@ -113,22 +108,17 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 def _schedule(groups: DataFrame, shards: int, groups_per_slice: int) -> DataFrame:
     """Each group's shard, and where its rows start among those of its slice in that shard."""
-    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    most_large = shards * _LARGE_FRACTION
-    is_large = F.col("size") > total // most_large
-    large_rows = collect_small(groups.where(is_large).select("size"), most_large)
-    large = sorted((row.size for row in large_rows), reverse=True)
-    large_loads = np.zeros(shards)
-    np.add.at(large_loads, least_loaded_first(large, [0] * shards, _LARGE_SLICE), large)
-    remaining = max(1, total - sum(large))
+    dealt = _deal_runs(groups, groups_per_slice)
+    # Distinct sizes are fewer than the root of twice their sum, so this stays small.
+    runs = dealt.groupBy("size", "run").count().toArrow()
+    runs = runs.sort_by([("size", "descending"), ("run", "ascending")])
+    numbers, first_loads = _cut_slices(runs, shards, groups_per_slice)
 
     def schedule_slice(key: tuple, table: pa.Table) -> pa.Table:
         number = key[0].as_py()
         table = table.sort_by([("size", "descending"), ("key", "ascending")])
         sizes, counts = table["size"].to_numpy(), table["rows"].to_numpy()
-        share = 0 if number == _LARGE_SLICE else sizes.sum() / remaining
-        loads = (large_loads * share).tolist()
-        chosen = least_loaded_first(sizes.tolist(), loads, number)
+        chosen = least_loaded_first(sizes.tolist(), first_loads[number].tolist(), number)
         filled, starts = [0] * shards, []
         for shard, rows in zip(chosen, counts.tolist(), strict=True):
             starts.append(filled[shard])
@@ -139,12 +129,55 @@ def _schedule(groups: DataFrame, shards: int, groups_per_slice: int) -> DataFram
             .append_column("start", pa.array(starts, pa.int64()))
         )
 
-    slices = max(1, math.ceil(count / groups_per_slice))
-    dealt = F.when(is_large, _LARGE_SLICE).otherwise(F.pmod(F.xxhash64("key"), F.lit(slices)))
-    by_slice = groups.withColumn("slice", dealt).groupBy("slice")
+    slices = runs.select(["size", "run"]).append_column("slice", pa.array(numbers))
+    lookup = groups.sparkSession.createDataFrame(slices)
+    by_slice = join_lookup(dealt, lookup, ["size", "run"], "inner").groupBy("slice")
     return by_slice.applyInArrow(schedule_slice, _SCHEDULED)
 
 
+def _deal_runs(groups: DataFrame, groups_per_slice: int) -> DataFrame:
+    """Add ``run``, which splits the groups of one size if they are too many for a slice."""
+    needed = F.ceil(F.count("*") / groups_per_slice)
+    crowded = groups.groupBy("size").agg(needed.alias("runs")).where("runs > 1")
+    run = F.pmod(F.xxhash64("key"), F.coalesce("runs", F.lit(1)))
+    return groups.join(F.broadcast(crowded), "size", "left").withColumn("run", run).drop("runs")
+
+
+def _cut_slices(
+    runs: pa.Table, shards: int, groups_per_slice: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The slice of each of the ordered runs, and the shards' loads at the start of each slice."""
+    loads, held = np.zeros(shards, np.int64), 0
+    numbers, first_loads = np.empty(len(runs), np.int64), [loads]
+    sizes, counts = runs["size"].to_numpy(), runs["count"].to_numpy()
+    for place, (size, count) in enumerate(zip(sizes, counts, strict=True)):
+        if held and held + count > groups_per_slice:
+            first_loads.append(loads)
+            held = 0
+        numbers[place] = len(first_loads) - 1
+        loads = _loads_after(loads, size, count, numbers[place])
+        held += count
+    return numbers, first_loads
+
+
+def _loads_after(loads: np.ndarray, size: int, count: int, turn: int) -> np.ndarray:
+    """The loads that :func:`least_loaded_first` leaves after ``count`` equal sizes, in one step.
+
+    Measured in whole sizes, the shards fill up to a common level. The groups left over are fewer
+    than the shards at that level, and go one each to the least loaded.
+    """
+    places, taken = np.arange(len(loads)), np.zeros_like(loads)
+    precedence = (places - turn) % len(loads)
+    if size <= 0:
+        taken[np.lexsort((precedence, loads))[0]] = count
+    else:
+        levels = loads // size
+        common = ((count + np.sort(levels).cumsum()) // (places + 1)).min()
+        taken += np.maximum(common - levels, 0)
+        taken[np.lexsort((precedence, loads + taken * size))[: count - taken.sum()]] += 1
+    return loads + taken * size
+
+
 def _first_slots(scheduled: DataFrame) -> DataFrame:
     """Lay the slices end to end in each shard, and give every piece its first slot."""
     runs = scheduled.groupBy("shard", "slice").agg(F.sum("rows").alias("rows"))

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.llm import queries
@@ -44,6 +45,24 @@ def test_slices_fill_the_gaps_beside_a_crowded_group(spark):
     assert sorted(assign_shards(docs.repartition(5), 8, **how).collect()) == sorted(placed)
 
 
+@pytest.mark.parametrize("shards", [16, 100])
+def test_many_slices_with_mid_sized_groups_are_as_even_as_one_schedule(spark, shards):
+    dice = random.Random(2)
+    sizes = [dice.randint(0, 200) for _ in range(35_000)] + [77] * 5000
+    sizes += [dice.randint(2000, 4000) for _ in range(200)]
+    docs = corpus.table(spark, enumerate(sizes), "doc_id long, size long")
+    how = {"group": F.col("doc_id"), "size": F.col("size"), "groups_per_slice": 200}
+    placed = assign_shards(docs, shards, **how).collect()
+
+    expected = [0] * shards
+    for size in sorted(sizes, reverse=True):
+        expected[expected.index(min(expected))] += size
+    found = loads(placed)
+    assert found == sorted(expected), f"loads from {found[0]} to {found[-1]}"
+    assert len(placed) == len(sizes)
+    assert_gapless(placed)
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, ""), (None, None), (4, "b" * 10**6)]
     docs = corpus.with_clashing_columns(corpus.table(spark, rows))
