@@ -101,20 +101,28 @@ def letters_and_digits(character: str) -> str:
     return character.casefold()[0] if character.isalnum() else ""
 
 
-def split_words(texts: Sequence[str], fold: Callable[[str], str]) -> Words:
+def split_words(
+    texts: Sequence[str], fold: Callable[[str], str], alone: Callable[[str], bool] | None = None
+) -> Words:
     """Find and hash the words of all ``texts`` in a few passes over their code points.
 
     Args:
         fold: Gives the character that another one counts as, or nothing if it separates words.
             A space must separate.
+        alone: Tells the characters that are each a word of their own.
     """
 
     def symbol(character: str) -> int:
         return ord(folded) + 1 if (folded := fold(character)) else 0
 
-    symbols = look_up(code_points(f" {' '.join(texts)} "), symbol)
+    points = code_points(f" {' '.join(texts)} ")
+    symbols = look_up(points, symbol)
     inside = symbols != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if alone:
+        single = look_up(points, alone) != 0
+        cuts = np.flatnonzero(inside[1:] & inside[:-1] & (single[1:] | single[:-1]))
+        edges = np.sort(np.concatenate([edges, cuts, cuts]), kind="stable")
     starts, ends = edges[::2], edges[1::2]
     lengths = ends - starts
     placed = scramble(symbols[inside] + (ranges(0, lengths) << 21))

@@ -10,7 +10,9 @@ goes to the tasks in blocks of bounded size, and the corpus is never shuffled to
 
 import functools
 import math
-from collections.abc import Iterator
+import re
+import unicodedata
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,11 @@ _SIGNED_WORDS = 8
 _WALKS = 4
 _WORDS_AT_ONCE = 1 << 20
 _LEAK = ("item_id", "edits", "start", "end")
+# How the Unicode names begin in scripts that put no spaces between words.
+_UNSPACED = re.compile(
+    r"(HALFWIDTH )?(CJK|IDEOGRAPHIC|HIRAGANA|KATAKANA|BOPOMOFO|YI|THAI|LAO|KHMER|MYANMAR"
+    r"|(NEW )?TAI|JAVANESE|BALINESE)\b"
+)
 
 
 class Search(NamedTuple):
@@ -45,16 +52,25 @@ class Search(NamedTuple):
 
     Attributes:
         tolerance: Word edits allowed per word of an item. Case and punctuation never count.
-        min_words: Shorter items turn up in any text by chance, and are no sign of a leak.
+        min_words: Items of fewer words may have no edits, and need ``min_letters``.
+        min_letters: An item short of both turns up in texts by chance, and is no sign of a leak.
+            Digits count as letters, and wide characters, such as Chinese ones, as two.
         block_bytes: About how much benchmark text is indexed for one pass over the corpus.
     """
 
     tolerance: float = 0.2
     min_words: int = 6
     block_bytes: int = 2 << 20
+    min_letters: int = 24
 
     def edits(self, words: np.ndarray | int) -> np.ndarray:
-        return np.floor(self.tolerance * words + 1e-9).astype(np.int64)
+        allowed = np.floor(self.tolerance * words + 1e-9).astype(np.int64)
+        return np.where(words >= self.min_words, allowed, 0)
+
+    def is_distinctive(self, item: str) -> bool:
+        runs = re.findall(r"[^\W_]+", item)
+        letters = (1 + (unicodedata.east_asian_width(c) == "W") for run in runs for c in run)
+        return bool(runs) and (len(runs) >= self.min_words or sum(letters) >= self.min_letters)
 
 
 class LengthClass(NamedTuple):
@@ -85,7 +101,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     The span is the closest passage, in code points with the end excluded. Texts are searched
     whole, and null or empty ones, on either side, match nothing. Items with equal texts are
     reported under their smallest id. Repeated rows are reported once and null ids as null; other
-    columns are ignored, and an empty table on either side gives no rows.
+    columns are ignored, and an empty table on either side gives no rows. In scripts written
+    without spaces, each character counts as a word.
     """
     return _leaks(docs, benchmark, search).drop(*ROW_KEY).distinct()
 
@@ -98,13 +115,13 @@ def drop_contaminated(
     return unpack(join_lookup(pack(docs, **row_key()), leaking, ROW_KEY, "left_anti"))
 
 
-def index_items(items: Words, search: Search) -> Index:
-    """Index each item in even sections. An edit spoils at most one, and there is one to spare."""
+def index_items(items: Words, wanted: Sequence[bool], search: Search) -> Index:
+    """Index the wanted items in even sections. An edit spoils at most one, and one is to spare."""
     if not 0 <= search.tolerance < 1:
         raise ValueError("the tolerance must be at least 0 and below 1")
     sizes = np.diff(items.bounds)
     edits = search.edits(sizes)
-    counts = np.where(sizes >= search.min_words, edits + 1, 0)
+    counts = np.where(wanted, edits + 1, 0)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
     begins, ends = ((numbers + edge) * sizes[owners] // counts[owners] for edge in (0, 1))
     widths = np.minimum(ends - begins, _SIGNED_WORDS)
@@ -162,14 +179,18 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
             yield items.where(F.pmod(F.xxhash64("text"), F.lit(count)) == number).toArrow()
 
 
+def _is_unspaced(character: str) -> bool:
+    return bool(_UNSPACED.match(unicodedata.name(character, "")))
+
+
 def _search(texts: DataFrame, block: pa.Table, search: Search) -> DataFrame:
-    items = split_words(block["text"].to_pylist(), letters_and_digits)
-    item_ids = block["item_id"].to_pylist()
-    index = index_items(items, search)
+    item_ids, item_texts = block["item_id"].to_pylist(), block["text"].to_pylist()
+    items = split_words(item_texts, letters_and_digits, _is_unspaced)
+    index = index_items(items, [search.is_distinctive(text) for text in item_texts], search)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            words = split_words(chunk["text"].to_pylist(), letters_and_digits)
+            words = split_words(chunk["text"].to_pylist(), letters_and_digits, _is_unspaced)
             leaks = [
                 (row, item_ids[item], *passage)
                 for (row, item), passage in _closest_passages(words, items, index).items()

@@ -99,6 +99,28 @@ def test_every_shape_of_edits_gives_the_leaks_of_a_full_comparison(spark, shape)
     assert found == expected, f"found {len(found)} of {len(expected)}"
 
 
+def test_items_of_few_words_or_without_spaces_are_found(spark):
+    # The questions and the texts around them are made up for the test.
+    chinese = "一列火车从甲地开往乙地，每小时行驶八十公里，三小时后到达，两地相距多少公里？"
+    thai = "รถไฟขบวนนี้ใช้เวลาเดินทางนานเท่าไร"
+    short, greeting = "Which enzyme phosphorylates cytoplasmic glucose", "สวัสดีครับ"
+    texts = [
+        f"请看题目{chinese}答案如下",
+        f"请看题目{chinese.replace('火车', '汽车').replace('行驶', '走')}",
+        f"คำถาม{thai}ตอบ",
+        f"Quiz: {short.upper()}?",
+        short.replace("enzyme", "protein"),
+        f"yes {greeting} 一列火车",
+    ]
+    benchmark = corpus.table(spark, enumerate([chinese, thai, short, greeting, "yes"]), ITEMS)
+    assert set(find_leaks(corpus.documents(spark, texts), benchmark).collect()) == {
+        (0, 0, 0, 4, 3 + len(chinese)),
+        (1, 0, 3, 4, 2 + len(chinese)),
+        (2, 1, 0, 5, 5 + len(thai)),
+        (3, 2, 0, 6, 6 + len(short)),
+    }
+
+
 def test_odd_rows_on_both_sides(spark):
     item, lead = prose(20, 1), f"😀 {prose(80_000, 2)}\n"
     shouted = item.upper().replace(" ", ",\n ")
