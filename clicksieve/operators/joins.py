@@ -1,6 +1,9 @@
 """Joining a large, skewed table to a table with one row per key."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql.types import ArrayType
 from clicksieve.schemas import TEXT
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+LOOKUP_BYTES_PER_TASK = 16 * 1024 * 1024
 ROWS_PER_PIECE = 2_000_000
 
 _BYTES_PER_ROW = 32
@@ -22,11 +26,14 @@ def join_lookup(
     how: str = "inner",
     *,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    lookup_bytes_per_task: int = LOOKUP_BYTES_PER_TASK,
     rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``lookup`` with each key once.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each crowded key is cut
+    The lookup is measured, and broadcast if it is small. Otherwise it is spread over enough tasks
+    for each to hold its share in a hash table. Either way ``rows`` only stream past it, unsorted,
+    so the memory of a task grows with neither table. Without a broadcast each crowded key is cut
     into pieces that go to different tasks, and only those keys' lookup rows are repeated.
     Adaptive execution can't be left to do this: it doesn't split a join that is fed by, or
     feeds, an aggregation on the same key.
@@ -36,15 +43,18 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _size_in_bytes(lookup) <= max_broadcast_bytes:
+    size = _size_in_bytes(lookup)
+    if size <= max_broadcast_bytes:
         joined = rows.join(F.broadcast(lookup), list(key), how)
     else:
-        joined = _salted_join(rows, lookup, list(key), how, rows_per_piece)
+        usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(usual_tasks, math.ceil(size / lookup_bytes_per_task))
+        joined = _salted_join(rows, lookup, list(key), how, rows_per_piece, tasks)
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, rows_per_piece: int
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, rows_per_piece: int, tasks: int
 ) -> DataFrame:
     sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
     # At most one key per ``rows_per_piece`` rows is crowded: half a million in a trillion rows.
@@ -52,14 +62,15 @@ def _salted_join(
     pieces = F.coalesce("_pieces", F.lit(1))
     # Exact copies can only be told apart by where they lie, so that is what picks the piece.
     salted = rows.withColumn("_source", F.spark_partition_id()).join(crowded, key, "left")
-    salted = salted.withColumn("_piece", F.pmod("_source", pieces))
+    # A null key matches nothing, so its rows may go to any task.
+    has_null = reduce(or_, map(F.isnull, key))
+    piece = F.when(has_null, F.col("_source")).otherwise(F.pmod("_source", pieces))
+    salted = salted.withColumn("_piece", piece)
     repeated = lookup.join(crowded, key, "left").withColumn(
         "_piece", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    joined = salted.drop("_source", "_pieces").join(
-        repeated.drop("_pieces").hint("merge"), [*key, "_piece"], how
-    )
-    return joined.drop("_piece")
+    shares = repeated.drop("_pieces").repartition(tasks, *key, "_piece").hint("shuffle_hash")
+    return salted.drop("_source", "_pieces").join(shares, [*key, "_piece"], how).drop("_piece")
 
 
 def _size_in_bytes(df: DataFrame) -> int:

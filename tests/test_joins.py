@@ -38,3 +38,32 @@ def test_a_crowded_key_is_spread_over_tasks(spark, rows, lookup):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 800
     assert max(sizes) <= 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_stream_past_a_large_lookup_unsorted(rows, lookup, how, capsys):
+    join_lookup(rows, lookup, ["key"], how, **SALTED).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "BuildLeft" not in plan
+    assert "Sort" not in plan
+
+
+@pytest.mark.parametrize("keys", [2000, 8000])
+def test_a_tasks_share_does_not_grow_with_the_lookup(spark, keys):
+    ids = spark.range(keys)
+    # A key is taken to need 40 bytes, which makes about 100 of them a task.
+    joined = join_lookup(ids, ids, ["id"], "left_semi", lookup_bytes_per_task=4000, **SALTED)
+    tasks = joined.select(F.spark_partition_id().alias("task")).groupBy("task")
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == keys
+    assert max(sizes) <= 150
+
+
+def test_null_keys_are_spread_over_tasks(spark, lookup):
+    keyless = spark.range(0, 800, 1, 8).selectExpr("if(id < 0, id, null) AS key")
+    joined = join_lookup(keyless, lookup, ["key"], "left", **SALTED)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) <= 400
