@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.aggregates import duplicate_count, mismatch_count, sum_if
 from clicksieve.operators import activity, profiling
+from clicksieve.operators.distinct import count_by_key
 from clicksieve.operators.subscribers import activity_for, eligible_ids
 from clicksieve.sources.inputs import read_activity_log, read_input, read_subscribers
 
@@ -56,14 +57,22 @@ def event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the log's keys repeat, and whether its two timestamps ever differ."""
-    mismatches = mismatch_count("created_at", "updated_at")
-    return read_activity_log(spark, data_dir).agg(
+    per_key = {
+        "id": duplicate_count("id").alias("repeated_ids"),
+        "subject_id": duplicate_count("subject_id").alias("repeated_subject_ids"),
+        "subscriber_id": F.count_distinct("subscriber_id").alias("subscribers"),
+    }
+    totals = [
         F.count("*").alias("row_count"),
-        duplicate_count("id").alias("repeated_ids"),
-        duplicate_count("subject_id").alias("repeated_subject_ids"),
-        F.count_distinct("subscriber_id").alias("subscribers"),
-        mismatches.alias("time_mismatches"),
-        (mismatches == 0).alias("times_identical"),
+        mismatch_count("created_at", "updated_at").alias("time_mismatches"),
+    ]
+    return count_by_key(read_activity_log(spark, data_dir), per_key, totals).select(
+        "row_count",
+        "repeated_ids",
+        "repeated_subject_ids",
+        "subscribers",
+        "time_mismatches",
+        (F.col("time_mismatches") == 0).alias("times_identical"),
     )
 
 

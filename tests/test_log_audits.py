@@ -1,5 +1,7 @@
 """Audits of a made-up log of nine rows, with every figure worked out by hand."""
 
+import re
+
 import pytest
 
 from clicksieve.plans import activity, loading
@@ -71,6 +73,14 @@ def test_a_drill_down_takes_the_lowest_of_the_busiest_unless_told(spark, data):
     assert_same_rows(chosen, [("subscriber", *seventh), ("subject", *seventh), ("subject", *fifth)])
 
 
+def test_each_audited_key_is_dealt_over_tasks_of_its_own(spark, data, capsys):
+    activity.log_key_audit(spark, data).explain()
+    plan = capsys.readouterr().out
+    dealt = re.findall(r"hashpartitioning\((\w+)#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert sorted(dealt) == ["id", "subject_id", "subscriber_id"]
+    assert "Expand" not in plan
+
+
 def test_each_csv_record_counts_under_its_first_fault(spark, tmp_path):
     header = ",".join(ACTIVITY.names)
     files = {
