@@ -15,14 +15,24 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# A gzip file can't be split between tasks, so the rows are spread over files of modest size.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 100_000,
+}
 _NOT_FINITE = ("inf", "-inf", "Infinity", "-Infinity", "NaN")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Add ``df`` to a folder as CSV files, each with a header. Nested columns become JSON."""
+def write_csv(df: DataFrame, path: str, *, compressed: bool = False) -> None:
+    """Add ``df`` to a folder as CSV files, each with a header. Nested columns become JSON.
+
+    With ``compressed`` they are ``.csv.gz`` files, which the readers here take like plain ones.
+    """
     nested = [f.name for f in df.schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
     flat = df.withColumns({name: F.to_json(name) for name in nested})
-    flat.write.mode("append").options(**_DIALECT, emptyValue="").csv(path)
+    storage = _COMPRESSED if compressed else {}
+    flat.write.mode("append").options(**_DIALECT, **storage, emptyValue="").csv(path)
 
 
 def read_stage(spark: SparkSession, path: str, columns: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The exports here are made up for the tests."""
 
 import csv
+import gzip
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,8 +10,9 @@ from clicksieve.plans import exports
 from clicksieve.plans.loading import import_exports
 from clicksieve.plans.subscribers import clean_subscribers
 from clicksieve.schemas import ACTIVITY, SUBSCRIBERS, SchemaError
+from clicksieve.sources.csv_files import read_export, write_csv
 from clicksieve.sources.versions import Versions
-from tests.building import BASE_ID, at, data_folder, event, listing_response, subscriber
+from tests.building import BASE_ID, at, data_folder, event, listing_response, subscriber, table
 from tests.comparing import assert_same_rows
 
 AWKWARD = ' é "a",\n\nb\\ '
@@ -67,3 +69,18 @@ def test_the_exported_list_can_serve_as_a_raw_list(spark, tmp_path, output):
     exported = Versions(output.folder / f"csv/{exports.ACTIVE_SUBSCRIBERS}").latest()
     (tmp_path / "subscribers_raw.csv").symlink_to(exported.path)
     assert_same_rows(clean_subscribers(spark, str(tmp_path)).select("source"), [(AWKWARD,)])
+
+
+@pytest.mark.parametrize("text", ["plain", AWKWARD, "a\r\nb\rc"])
+def test_a_compressed_export_keeps_every_value(spark, tmp_path, text):
+    rows = table(spark, SUBSCRIBERS, [subscriber(1, source=text, created_at=at(0.000001))])
+    write_csv(rows, str(tmp_path), compressed=True)
+    assert {"".join(file.suffixes) for file in tmp_path.glob("part-*")} == {".csv.gz"}
+    assert_same_rows(read_export(spark, str(tmp_path), SUBSCRIBERS), rows.collect())
+
+
+def test_a_long_compressed_export_has_several_files_with_a_header_each(spark, tmp_path):
+    write_csv(spark.range(0, 250_000, 1, 1), str(tmp_path), compressed=True)
+    files = [gzip.decompress(file.read_bytes()).split() for file in tmp_path.glob("part-*")]
+    assert [lines[0] for lines in files] == [b"id"] * 3
+    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(250_000))
